@@ -27,20 +27,35 @@ from slotwise.operators.joins import (
 PARTIALS = ["_min", "_max", "_sum", "_cnt", "_rows"]
 
 
-def partial_stats(df: DataFrame, keys: list, value: str = "temperature", weight: str | None = None) -> DataFrame:
-    """Partial statistics of ``value`` per ``keys``, each row weighted by ``weight``."""
-    v = F.col(value)
+def partial_stats(
+    df: DataFrame,
+    keys: list,
+    value: Column | None = None,
+    weight: str | None = None,
+    counts: dict | None = None,
+) -> DataFrame:
+    """Partial statistics of ``value`` per ``keys``, each row weighted by ``weight``.
+
+    ``counts`` maps output names to row predicates; each becomes a weighted
+    count of the rows where the predicate holds.
+    """
+    v = F.col("temperature") if value is None else value
     w = F.col(weight) if weight else F.lit(1).cast("long")
+    extra = [
+        F.sum(F.when(pred, w).otherwise(F.lit(0))).cast("long").alias(name)
+        for name, pred in (counts or {}).items()
+    ]
     return df.groupBy(*keys).agg(
         F.min(v).alias("_min"),
         F.max(v).alias("_max"),
         F.sum(v * w).alias("_sum"),
         F.sum(F.when(v.isNotNull(), w).otherwise(F.lit(0))).cast("long").alias("_cnt"),
         F.sum(w).cast("long").alias("_rows"),
+        *extra,
     )
 
 
-def merge_partials(df: DataFrame, keys: list, weight: str | None = None) -> DataFrame:
+def merge_partials(df: DataFrame, keys: list, weight: str | None = None, counts: tuple = ()) -> DataFrame:
     """Combine partial statistics per ``keys``, scaling the additive parts by ``weight``."""
     w = F.col(weight) if weight else F.lit(1).cast("long")
     return df.groupBy(*keys).agg(
@@ -49,6 +64,7 @@ def merge_partials(df: DataFrame, keys: list, weight: str | None = None) -> Data
         F.sum(F.col("_sum") * w).alias("_sum"),
         F.sum(F.col("_cnt") * w).cast("long").alias("_cnt"),
         F.sum(F.col("_rows") * w).cast("long").alias("_rows"),
+        *[F.sum(F.col(name) * w).cast("long").alias(name) for name in counts],
     )
 
 
@@ -57,31 +73,54 @@ def mean() -> Column:
     return F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt"))
 
 
+def counted_readings(readings: DataFrame, start_us: int, end_us: int, seconds: int) -> DataFrame:
+    """Readings strictly inside the bounds with both ids set, tagged with their slot."""
+    return keyed(time_range_filter(readings, start_us, end_us)).withColumn(
+        "slot", bucket_start("date", seconds)
+    )
+
+
 def located_partials(
     readings: DataFrame,
     registry: DataFrame,
     start_us: int,
     end_us: int,
     seconds: int,
-    by_location: bool = True,
+    value: Column | None = None,
+    counts: dict | None = None,
+    empty_for_null: bool = False,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Partial statistics per epoch-aligned slot of ``seconds`` and location.
 
     Counted readings are those strictly inside the bounds that match a
-    registry row; each counts once per matching registry row. Output columns:
-    ``slot``, ``location``, then the partial state.
+    registry row on sensor and channel; each counts once per matching
+    registry row. With ``empty_for_null`` a null location and '' are one
+    location, ''. Output columns: ``slot``, ``location``, the partial state and
+    the ``counts``.
+
+    Plan: when the registry passes its size check, readings are joined
+    map-side to the broadcast registry weights and aggregated once per slot
+    and location. Otherwise readings are first reduced per sensor, channel and
+    slot (a partial aggregate that collapses a hot sensor's rows in each task),
+    then shuffle-joined to the weights and merged.
     """
-    rows = (
-        keyed(time_range_filter(readings, start_us, end_us))
-        .select(*KEYS, bucket_start("date", seconds).alias("slot"), "temperature")
+    v = F.col("temperature") if value is None else value
+    rows = counted_readings(readings, start_us, end_us, seconds).select(
+        *KEYS, "slot", v.alias("_value"), *[pred.alias(f"_p_{name}") for name, pred in (counts or {}).items()]
     )
-    weights = registry_weights(registry)
-    group = ["slot", "location"] if by_location else ["slot"]
+    preds = {name: F.col(f"_p_{name}") for name in (counts or {})}
+    reg = registry
+    if empty_for_null:
+        reg = registry.withColumn("location", F.coalesce(F.col("location"), F.lit("")))
+    weights = registry_weights(reg)
+    group = ["slot", "location"]
     if small_enough_to_broadcast(registry, max_broadcast_rows):
-        return partial_stats(join_weights(rows, weights, broadcast=True), group, weight="m")
-    per_sensor = partial_stats(rows, [*KEYS, "slot"])
-    return merge_partials(join_weights(per_sensor, weights, broadcast=False), group, weight="m")
+        joined = join_weights(rows, weights, broadcast=True)
+        return partial_stats(joined, group, F.col("_value"), weight="m", counts=preds)
+    per_sensor = partial_stats(rows, [*KEYS, "slot"], F.col("_value"), counts=preds)
+    joined = join_weights(per_sensor, weights, broadcast=False)
+    return merge_partials(joined, group, weight="m", counts=tuple(preds))
 
 
 def slot_stats_columns() -> list:

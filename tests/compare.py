@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 TABLES = ["sensor_registry", "readings", "reading_lines", "registry_lines", "slot_lines"]
 
@@ -28,8 +28,8 @@ def _norm(v):
         return ("nan",) if math.isnan(v) else v
     if isinstance(v, datetime):
         if v.tzinfo is not None:
-            v = v.replace(tzinfo=None) - (v.utcoffset() or 0)
-        return v.replace(microsecond=v.microsecond)
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return v
     if isinstance(v, date):
         return v
     return v
