@@ -173,7 +173,8 @@ SENSOR_SLOT_STATS_SQL = "WITH r AS (" + _IN_RANGE + """)
 SELECT sensor_id, channel_id, time_bucket(INTERVAL 15 MINUTE, date) AS timeSlotStart,
        count(*) AS rows, count(temperature) AS tempCnt, min(temperature) AS tempMin,
        max(temperature) AS tempMax, avg(temperature) AS tempAvg
-FROM r WHERE (sensor_id, channel_id) IN (SELECT (sensor_id, channel_id) FROM sensor_registry)
+FROM r WHERE EXISTS (SELECT 1 FROM sensor_registry g
+              WHERE g.sensor_id = r.sensor_id AND g.channel_id = r.channel_id)
 GROUP BY 1, 2, 3
 """
 
