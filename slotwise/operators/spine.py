@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.timeutil import MICROS, floor_to, spine_size
-
-# A spine up to this many slots is broadcast for the anti-join; its size is
-# known from the bounds before anything runs.
-SPINE_BROADCAST_MAX = 2_000_000
-
+from slotwise.functions.timeutil import MICROS, floor_to
 
 def time_spine(spark: SparkSession, start_us: int, end_us: int, seconds: int, name: str = "timeSlotStart") -> DataFrame:
     """One row per slot from the slot holding ``start`` through the one holding ``end``.
@@ -24,23 +19,40 @@ def time_spine(spark: SparkSession, start_us: int, end_us: int, seconds: int, na
     return spark.range(lo, hi + step, step).select(F.timestamp_micros("id").alias(name))
 
 
-def placeholders(
-    spark: SparkSession,
-    filled: DataFrame,
-    start_us: int,
-    end_us: int,
-    seconds: int,
-    slot_col: str = "timeSlotStart",
-) -> DataFrame:
-    """Spine slots that hold no row of ``filled``.
-
-    Written as an anti-join of the spine against the distinct slots of
-    ``filled`` rather than a left join of the spine to every statistics row,
-    so the (large) statistics are never shuffled a second time; only their
-    distinct slot values are, and those are bounded by the spine's size.
+def gap_fill(data_rows: DataFrame, empty_rows: DataFrame, slot_keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """Every data row, plus the empty row of each slot that has no data row.
+
+    ``empty_rows`` holds one candidate placeholder per spine slot, with the
+    same columns as ``data_rows``. Both are unioned and a window over the slot
+    decides whether the slot has data, so the statistics are computed (and
+    their input scanned) once. When an ``order`` is asked for, the union is
+    range-partitioned by the slot: that one exchange serves both the window's
+    clustering and the final ordering, which then only sorts within
+    partitions. A slot's rows are its locations with data, so a window
+    partition is bounded by the number of locations.
     """
-    spine = time_spine(spark, start_us, end_us, seconds, slot_col)
-    used = filled.select(slot_col).distinct()
-    if spine_size(start_us, end_us, seconds) <= SPINE_BROADCAST_MAX:
-        used = F.broadcast(used)
-    return spine.join(used, slot_col, "left_anti")
+    marked = data_rows.withColumn("_data", F.lit(1)).unionByName(empty_rows.withColumn("_data", F.lit(0)))
+    if order:
+        marked = marked.repartitionByRange(*slot_keys)
+    window = Window.partitionBy(*slot_keys)
+    if order:
+        # Sorting each slot's rows in report order lets the final ordering reuse this sort.
+        window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_data = F.max("_data").over(window)
+    kept = marked.withColumn("_has", has_data).where((F.col("_data") == 1) | (F.col("_has") == 0))
+    kept = kept.drop("_data", "_has")
+    return kept.orderBy(*order) if order else kept
+
+
+def empty_slot_rows(spark: SparkSession, start_us: int, end_us: int, seconds: int) -> DataFrame:
+    """One placeholder row ``('', 0, 0, 0, 0, false, 0)`` per spine slot."""
+    return time_spine(spark, start_us, end_us, seconds).select(
+        "timeSlotStart",
+        F.lit("").alias("location"),
+        F.lit(0.0).alias("tempMin"),
+        F.lit(0.0).alias("tempMax"),
+        F.lit(0.0).alias("tempAvg"),
+        F.lit(0).cast("long").alias("tempCnt"),
+        F.lit(False).alias("presence"),
+        F.lit(0).alias("presenceCnt"),
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.functions.timeutil import DAY_SECONDS, HOUR_SECONDS
 from slotwise.operators.rollup import merge_slots
-from slotwise.plans.slot_report import slot_report
+from slotwise.plans import period
+from slotwise.plans.slot_report import compute_slot_report
+from slotwise.sources import tables
 
 
 def hourly_rollup_of(report: DataFrame, mean: str = "pairwise") -> DataFrame:
@@ -19,19 +21,25 @@ def daily_rollup_of(report: DataFrame) -> DataFrame:
     return merge_slots(report, DAY_SECONDS)
 
 
+def _unordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compute_slot_report(
+        tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US, ordered=False
+    )
+
+
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of the standard-period slot report, pairwise running average."""
-    return hourly_rollup_of(slot_report(spark, data_dir))
+    return hourly_rollup_of(_unordered_report(spark, data_dir))
 
 
 def hourly_rollup_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup whose average is the count-weighted mean of the slot means."""
-    return hourly_rollup_of(slot_report(spark, data_dir), mean="weighted")
+    return hourly_rollup_of(_unordered_report(spark, data_dir), mean="weighted")
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of the standard-period slot report."""
-    return daily_rollup_of(slot_report(spark, data_dir))
+    return daily_rollup_of(_unordered_report(spark, data_dir))
 
 
 _SLOTS_CTE = """

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.timeutil import SLOT_SECONDS, check_bounds, parse_instant
 from slotwise.operators.aggregates import located_partials, slot_stats_columns
-from slotwise.operators.spine import placeholders
+from slotwise.operators.spine import empty_slot_rows, gap_fill
 from slotwise.plans import period
 from slotwise.sources import tables
 
 REPORT_COLUMNS = ["timeSlotStart", "location", "tempMin", "tempMax", "tempAvg", "tempCnt", "presence", "presenceCnt"]
+REPORT_ORDER = ["timeSlotStart", "location"]
 
 
 def _bounds(start, end) -> tuple[int, int]:
@@ -38,9 +39,9 @@ def compute_slot_stats(
 
 
 def compute_slot_report(
-    readings: DataFrame, registry: DataFrame, start, end, seconds: int = SLOT_SECONDS
+    readings: DataFrame, registry: DataFrame, start, end, seconds: int = SLOT_SECONDS, ordered: bool = True
 ) -> DataFrame:
-    """Gap-filled slot report ordered by slot, then location."""
+    """Gap-filled slot report, ordered by slot, then location (unless ``ordered`` is false)."""
     start_us, end_us = _bounds(start, end)
     stats = compute_slot_stats(readings, registry, start_us, end_us, seconds)
     data_rows = stats.select(
@@ -53,17 +54,8 @@ def compute_slot_report(
         F.lit(True).alias("presence"),
         F.lit(1).alias("presenceCnt"),
     )
-    empty = placeholders(readings.sparkSession, stats, start_us, end_us, seconds).select(
-        "timeSlotStart",
-        F.lit("").alias("location"),
-        F.lit(0.0).alias("tempMin"),
-        F.lit(0.0).alias("tempMax"),
-        F.lit(0.0).alias("tempAvg"),
-        F.lit(0).cast("long").alias("tempCnt"),
-        F.lit(False).alias("presence"),
-        F.lit(0).alias("presenceCnt"),
-    )
-    return data_rows.unionByName(empty).orderBy("timeSlotStart", "location")
+    empty = empty_slot_rows(readings.sparkSession, start_us, end_us, seconds)
+    return gap_fill(data_rows, empty, ["timeSlotStart"], REPORT_ORDER if ordered else None)
 
 
 def slot_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeutil import SLOT_SECONDS, floor_to, instant, spine_size
 from slotwise.operators.aggregates import located_partials, mean, slot_stats_columns
 from slotwise.operators.filters import keyed, time_range_filter
-from slotwise.operators.spine import placeholders
+from slotwise.operators.spine import empty_slot_rows, gap_fill
 from slotwise.plans import period
 from slotwise.plans.slot_report import _bounds, compute_slot_report
 from slotwise.sources import tables
@@ -25,19 +25,6 @@ TEMPERATURE_CHANNEL = "100"
 PRESENCE_CHANNEL = "300"
 
 
-def _placeholder_rows(spark, stats, start_us, end_us, seconds):
-    return placeholders(spark, stats, start_us, end_us, seconds).select(
-        "timeSlotStart",
-        F.lit("").alias("location"),
-        F.lit(0.0).alias("tempMin"),
-        F.lit(0.0).alias("tempMax"),
-        F.lit(0.0).alias("tempAvg"),
-        F.lit(0).cast("long").alias("tempCnt"),
-        F.lit(False).alias("presence"),
-        F.lit(0).alias("presenceCnt"),
-    )
-
-
 def per_channel_report(readings: DataFrame, registry: DataFrame, start, end, seconds: int = SLOT_SECONDS) -> DataFrame:
     """Slot report whose statistics use only channel 100 and whose presence is
     the number of channel-300 readings above zero. Any counted reading makes
@@ -64,8 +51,8 @@ def per_channel_report(readings: DataFrame, registry: DataFrame, start, end, sec
         (F.col("_occupied") > 0).alias("presence"),
         F.col("_occupied").cast("int").alias("presenceCnt"),
     )
-    empty = _placeholder_rows(readings.sparkSession, stats, start_us, end_us, seconds)
-    return stats.unionByName(empty).orderBy("timeSlotStart", "location")
+    empty = empty_slot_rows(readings.sparkSession, start_us, end_us, seconds)
+    return gap_fill(stats, empty, ["timeSlotStart"], ["timeSlotStart", "location"])
 
 
 def _registry_locations(registry: DataFrame) -> DataFrame:
