@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotwise.functions.batch_helpers import location_forms
+
 
 @F.pandas_udf(T.StringType())
 def location_form(values: pd.Series) -> pd.Series:
@@ -16,4 +16,4 @@ def location_form(values: pd.Series) -> pd.Series:
     Spark has no Unicode normalization built in; this runs in Arrow batches
     and only over distinct location values.
     """
-    return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+    return location_forms(values)

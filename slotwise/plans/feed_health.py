@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from slotwise.functions.batch_helpers import running_max_before
 from slotwise.functions.timeutil import HOUR_SECONDS, MICROS, bucket_start, floor_to, instant, utc_day
 from slotwise.operators.filters import keyed, time_range_filter
 from slotwise.operators.joins import KEYS, small_enough_to_broadcast
@@ -186,3 +188,40 @@ SELECT s.sensor_id, CAST(744 - coalesce(heard, 0) AS INTEGER) AS silent_hours,
        first_heard, last_heard
 FROM sensors s LEFT JOIN per USING (sensor_id)
 """
+
+
+# A reading is late when its time is more than this far behind the latest
+# time received before it.
+LATE_AFTER_SECONDS = 600
+
+
+def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Readings whose time is more than ``late_after_seconds`` behind any reading received before.
+
+    Arrival order is the table's row order as Spark scans it (partition, then
+    position). The running maximum of earlier times is a distributed prefix
+    scan: each scan partition computes its own running maximum in Arrow
+    batches, and the maximum over all earlier partitions comes from a table
+    with one row per partition. Nothing is shuffled but that small table.
+    """
+    tagged = readings.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("arrival")
+    )
+    per_part = tagged.groupBy("_part").agg(F.max("date").alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_part.select("_part", F.max("_part_max").over(earlier).alias("_earlier_max"))
+    schema = T.StructType([*tagged.schema.fields, T.StructField("_local_before", T.TimestampType())])
+    local = tagged.mapInPandas(running_max_before, schema)
+    joined = local.join(F.broadcast(prefix), "_part", "left")
+    latest = F.greatest(F.col("_local_before"), F.col("_earlier_max"))
+    behind = (F.unix_micros(latest) - F.unix_micros("date")) / F.lit(MICROS)
+    return (
+        joined.withColumn("latest_before", latest)
+        .withColumn("behind_seconds", behind)
+        .where(F.col("behind_seconds") > late_after_seconds)
+        .select("arrival", "sensor_id", "channel_id", "date", "temperature", "latest_before", "behind_seconds")
+    )
+
+
+def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals(tables.readings(spark, data_dir))
