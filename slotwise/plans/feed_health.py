@@ -225,3 +225,58 @@ def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
 
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(tables.readings(spark, data_dir))
+
+
+# Fault values sensors send instead of a measurement: the power-on reset
+# reading of a temperature probe (85 on the temperature channel), the
+# "disconnected" code (-127 on any channel), and an uninitialized float
+# register (magnitude at or above 3.4e38).
+POWER_ON_RESET = 85.0
+DISCONNECTED = -127.0
+FLOAT_REGISTER_LIMIT = 3.4e38
+TEMPERATURE_CHANNEL = "100"
+
+
+def error_codes(readings: DataFrame) -> DataFrame:
+    """Per sensor, channel and UTC day with a fault value: readings and faults by kind.
+
+    All readings count, registered or not, so a faulty unknown device shows
+    too. One aggregate with map-side combine; nothing else is shuffled.
+    """
+    v = F.col("temperature")
+    reset = (F.col("channel_id") == TEMPERATURE_CHANNEL) & (v == POWER_ON_RESET)
+    disconnected = v == DISCONNECTED
+    overflow = ~F.isnan(v) & (F.abs(v) >= FLOAT_REGISTER_LIMIT)
+
+    def count(pred):
+        return F.sum(F.when(pred, 1).otherwise(0)).cast("long")
+
+    per_day = readings.groupBy("sensor_id", "channel_id", utc_day("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        count(reset).alias("power_on_resets"),
+        count(disconnected).alias("disconnects"),
+        count(overflow).alias("overflows"),
+    )
+    faults = F.col("power_on_resets") + F.col("disconnects") + F.col("overflows")
+    return per_day.withColumn("faults", faults).where(F.col("faults") > 0).select(
+        "sensor_id", "channel_id", "day", "readings", "faults", "power_on_resets", "disconnects", "overflows"
+    )
+
+
+def sensor_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_codes(tables.readings(spark, data_dir))
+
+
+# DuckDB statement of the fault-value report.
+SENSOR_ERROR_CODES_SQL = """
+WITH d AS (
+  SELECT sensor_id, channel_id, CAST(timezone('UTC', date) AS DATE) AS day, count(*) AS readings,
+         count(*) FILTER (WHERE channel_id = '100' AND temperature = 85) AS power_on_resets,
+         count(*) FILTER (WHERE temperature = -127) AS disconnects,
+         count(*) FILTER (WHERE NOT isnan(temperature) AND abs(temperature) >= 3.4e38) AS overflows
+  FROM readings GROUP BY 1, 2, 3
+)
+SELECT sensor_id, channel_id, day, readings, power_on_resets + disconnects + overflows AS faults,
+       power_on_resets, disconnects, overflows
+FROM d WHERE power_on_resets + disconnects + overflows > 0
+"""

@@ -29,6 +29,7 @@ CASES = [
     (feed_health.dropped_readings_report, feed_health.DROPPED_READINGS_SQL),
     (feed_health.sensor_daily_volume, feed_health.SENSOR_DAILY_VOLUME_SQL),
     (feed_health.sensor_silence, feed_health.SENSOR_SILENCE_SQL),
+    (feed_health.sensor_error_codes, feed_health.SENSOR_ERROR_CODES_SQL),
 ]
 
 
