@@ -197,3 +197,15 @@ FROM r JOIN sensor_registry g ON r.sensor_id = g.sensor_id AND r.channel_id = g.
 WHERE r.channel_id = '300'
 GROUP BY 1, 2
 """
+
+
+def readings_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings strictly inside the standard period (both bounds exclusive, null dates out)."""
+    return time_range_filter(tables.readings(spark, data_dir), period.START_US, period.END_US)
+
+
+# DuckDB statement of the readings strictly inside the standard period.
+READINGS_IN_RANGE_SQL = """
+SELECT * FROM readings
+WHERE date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""

@@ -17,6 +17,7 @@ CASES = [
     (rollups.hourly_rollup_weighted_mean, rollups.HOURLY_ROLLUP_WEIGHTED_MEAN_SQL),
     (rollups.daily_rollup, rollups.DAILY_ROLLUP_SQL),
     (reading_reports.enriched_readings, reading_reports.ENRICHED_READINGS_SQL),
+    (reading_reports.readings_in_range, reading_reports.READINGS_IN_RANGE_SQL),
     (reading_reports.sensor_slot_stats, reading_reports.SENSOR_SLOT_STATS_SQL),
     (reading_reports.hourly_stats_direct, reading_reports.HOURLY_STATS_DIRECT_SQL),
     (reading_reports.occupancy_hourly, reading_reports.OCCUPANCY_HOURLY_SQL),
