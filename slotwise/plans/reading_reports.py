@@ -163,7 +163,7 @@ _IN_RANGE = """
 
 # DuckDB statement of the enriched readings.
 ENRICHED_READINGS_SQL = """
-SELECT r.sensor_id, r.channel_id, r.date, r.temperature, g.channel_type, g.location
+SELECT r.sensor_id, r.channel_id, timezone('UTC', r.date) AS date, r.temperature, g.channel_type, g.location
 FROM readings r JOIN sensor_registry g ON r.sensor_id = g.sensor_id AND r.channel_id = g.channel_id
 WHERE r.date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND r.date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 """
@@ -206,6 +206,6 @@ def readings_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statement of the readings strictly inside the standard period.
 READINGS_IN_RANGE_SQL = """
-SELECT * FROM readings
+SELECT sensor_id, channel_id, timezone('UTC', date) AS date, temperature FROM readings
 WHERE date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 """
