@@ -17,7 +17,7 @@ in ``run_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.timeutil import epoch_micros
@@ -40,8 +40,10 @@ def merge_runs(lines: DataFrame) -> DataFrame:
     if has_at_most(eligible, RUNS_BROADCAST_MAX):
         eligible = F.broadcast(eligible)
     recs = slot_json.records(judged).join(eligible, "run_id")
-    winners = recs.groupBy("timeSlotStart").agg(F.max("run_seq").alias("run_seq"))
-    rows = recs.join(winners, ["timeSlotStart", "run_seq"]).dropDuplicates(["run_id", *SLOT_FIELDS])
+    # The newest eligible run per slot; a slot's rows are its runs times its locations.
+    newest = F.max("run_seq").over(Window.partitionBy("timeSlotStart"))
+    rows = recs.withColumn("_newest", newest).where(F.col("run_seq") == F.col("_newest"))
+    rows = rows.dropDuplicates(["run_id", *SLOT_FIELDS])
     ntz = rows.schema["timeSlotStart"].dataType
     return rows.orderBy("timeSlotStart", "location").select(
         F.timestamp_micros(epoch_micros("timeSlotStart", ntz)).alias("timeSlotStart"),
