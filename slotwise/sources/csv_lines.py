@@ -128,3 +128,26 @@ def good_readings(lines: DataFrame) -> DataFrame:
         F.col("_date").alias("date"),
         F.col("_value").alias("temperature"),
     )
+
+
+def judged_readings(lines: DataFrame) -> DataFrame:
+    """Every readings line with its typed fields and a ``quarantined`` flag (one parse)."""
+    judged = _judge_readings(lines)
+    return judged.select(
+        *lines.columns,
+        F.col("_f.sensor_id").alias("sensor_id"),
+        F.col("_f.channel_id").alias("channel_id"),
+        F.col("_date").alias("date"),
+        F.col("_value").alias("temperature"),
+        F.col("_bad").alias("quarantined"),
+    )
+
+
+def judged_registry(lines: DataFrame) -> DataFrame:
+    """Every registry line with its fields and a ``quarantined`` flag (one parse)."""
+    judged = _judge_registry(lines)
+    return judged.select(
+        *lines.columns,
+        *[F.col(f"_f.{n}").alias(n) for n in REGISTRY_FIELDS],
+        F.col("_bad").alias("quarantined"),
+    )
