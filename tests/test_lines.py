@@ -199,3 +199,19 @@ def test_slot_lines_match_brute_force(spark, folder):
         assert rec.location == obj.get("location")
         assert _same((rec.tempMin,), (brute.slot_number(obj.get("tempMin")),))
         assert rec.presence == bool(obj.get("presence", False))
+
+
+def test_ingest_writes_loaded_and_quarantined_sides(spark, sf001, scratch_dir):
+    from slotwise.plans.ingest import ingest_readings_lines, ingest_slot_lines
+    from slotwise.sources.tables import table
+
+    lines = table(spark, sf001, "reading_lines")
+    loaded, bad = ingest_readings_lines(lines, os.path.join(scratch_dir, "readings"))
+    strict_good = csv_lines.good_readings(lines)
+    assert loaded.exceptAll(strict_good).count() == 0 and strict_good.exceptAll(loaded).count() == 0
+    assert bad.count() + loaded.count() == lines.count()
+    assert sorted(bad.columns) == sorted(lines.columns)
+    slot = table(spark, sf001, "slot_lines")
+    records, quarantined = ingest_slot_lines(slot, os.path.join(scratch_dir, "slots"))
+    assert records.count() + quarantined.count() == slot.count()
+    assert {r.line_id for r in quarantined.collect()} == {r.line_id for r in slot_json.quarantine(slot).collect()}

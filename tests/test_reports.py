@@ -197,3 +197,33 @@ def test_late_arrivals_match_running_maximum(spark, sf001):
     behind = (pdf["date"].cummax().ffill().shift(1) - pdf["date"]).dt.total_seconds()
     assert len(got) == int((behind > feed_health.LATE_AFTER_SECONDS).sum())
     assert sorted(got.behind_seconds.round(3)) == sorted(behind[behind > feed_health.LATE_AFTER_SECONDS].round(3))
+
+
+def test_slot_store_matches_brute_force(spark, sf001):
+    import json
+
+    from slotwise.plans import slot_store
+    from tests import brute
+
+    got = sorted(
+        ((str(r.timeSlotStart), r.location if r.location is not None else "~", r.run_id, r.tempCnt)
+         for r in slot_store.slot_store_upsert(spark, sf001).collect()),
+        key=str,
+    )
+    pdf = pd.read_parquet(f"{sf001}/slot_lines.parquet")
+    pdf["good"] = pdf.line.map(brute.good_slot_line)
+    runs = pdf.groupby("run_id").agg(seq=("line_id", "max"), bad=("good", lambda g: int((~g).sum())))
+    eligible = runs[runs.bad == 0].seq.to_dict()
+    recs = []
+    for r in pdf[pdf.run_id.isin(list(eligible))].itertuples():
+        obj = json.loads(r.line)
+        recs.append((obj["timeSlotStart"].replace("T", " "), obj.get("location"), r.run_id, eligible[r.run_id],
+                     obj.get("tempCnt"), r.line))
+    df = pd.DataFrame(recs, columns=["ts", "loc", "run", "seq", "cnt", "line"])
+    df = df[df.seq == df.groupby("ts").seq.transform("max")].drop_duplicates(["run", "line"])
+    expected = sorted(
+        ((r.ts, r.loc if isinstance(r.loc, str) else "~", r.run, None if pd.isna(r.cnt) else int(r.cnt))
+         for r in df.itertuples()),
+        key=str,
+    )
+    assert got == expected
