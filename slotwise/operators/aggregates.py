@@ -24,9 +24,6 @@ from slotwise.operators.joins import (
     small_enough_to_broadcast,
 )
 
-PARTIALS = ["_min", "_max", "_sum", "_cnt", "_rows"]
-
-
 def partial_stats(
     df: DataFrame,
     keys: list,

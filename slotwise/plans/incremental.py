@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeutil import DAY_SECONDS, MICROS, SLOT_SECONDS, floor_to, utc_day
 from slotwise.operators.aggregates import located_partials, mean
 from slotwise.operators.spine import gap_fill, time_spine
-from slotwise.plans.slot_report import REPORT_ORDER, _bounds
+from slotwise.plans.slot_report import _bounds
 
 STATE = ["_min", "_max", "_sum", "_cnt", "_rows"]
 
@@ -122,5 +122,3 @@ class SlotReportTable:
             data.cast("int").alias("presenceCnt"),
         )
 
-
-__all__ = ["SlotReportTable", "REPORT_ORDER"]

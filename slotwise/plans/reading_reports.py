@@ -81,10 +81,10 @@ def hourly_occupancy(readings: DataFrame, registry: DataFrame, start_us: int, en
     )
 
 
-def _hourly_matches(readings: DataFrame, registry: DataFrame, start_us: int, end_us: int) -> DataFrame:
+def _hourly_matches(readings: DataFrame, registry: DataFrame, start_us: int, end_us: int) -> tuple:
+    """Counted readings tagged with their UTC hour (as ``slot``), and the registry weights."""
     rows = counted_readings(readings, start_us, end_us, HOUR_SECONDS)
-    weights = registry_weights(registry)
-    return rows, weights
+    return rows, registry_weights(registry)
 
 
 def approx_sensors_per_hour(

@@ -18,7 +18,6 @@ from slotwise.operators.spine import empty_slot_rows, gap_fill
 from slotwise.plans import period
 from slotwise.sources import tables
 
-REPORT_COLUMNS = ["timeSlotStart", "location", "tempMin", "tempMax", "tempAvg", "tempCnt", "presence", "presenceCnt"]
 REPORT_ORDER = ["timeSlotStart", "location"]
 
 

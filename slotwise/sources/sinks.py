@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.functions.timeutil import epoch_micros, wallclock_text
@@ -101,9 +100,3 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Records of a committed JSON-lines folder, read with a fixed schema."""
     require_committed(spark, path)
     return spark.read.schema(schema).json(path)
-
-
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a committed folder, as ``(file_name, line)``."""
-    require_committed(spark, path)
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
