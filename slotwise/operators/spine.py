@@ -19,7 +19,13 @@ def time_spine(spark: SparkSession, start_us: int, end_us: int, seconds: int, na
     return spark.range(lo, hi + step, step).select(F.timestamp_micros("id").alias(name))
 
 
-def gap_fill(data_rows: DataFrame, empty_rows: DataFrame, slot_keys: list[str], order: list[str] | None = None) -> DataFrame:
+def gap_fill(
+    data_rows: DataFrame,
+    empty_rows: DataFrame,
+    slot_keys: list[str],
+    order: list[str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
     """Every data row, plus the empty row of each slot that has no data row.
 
     ``empty_rows`` holds one candidate placeholder per spine slot, with the
@@ -30,11 +36,17 @@ def gap_fill(data_rows: DataFrame, empty_rows: DataFrame, slot_keys: list[str],
     clustering and the final ordering, which then only sorts within
     partitions. A slot's rows are its locations with data, so a window
     partition is bounded by the number of locations.
+
+    ``cluster_by`` names coarser keys (such as the hour of the slot) to
+    hash-partition by instead; the window then runs per coarse key and slot,
+    and a following aggregate on the coarse key needs no further exchange.
     """
     marked = data_rows.withColumn("_data", F.lit(1)).unionByName(empty_rows.withColumn("_data", F.lit(0)))
     if order:
         marked = marked.repartitionByRange(*slot_keys)
-    window = Window.partitionBy(*slot_keys)
+    elif cluster_by:
+        marked = marked.repartition(*cluster_by)
+    window = Window.partitionBy(*(cluster_by or []), *slot_keys)
     if order:
         # Sorting each slot's rows in report order lets the final ordering reuse this sort.
         window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -21,25 +21,31 @@ def daily_rollup_of(report: DataFrame) -> DataFrame:
     return merge_slots(report, DAY_SECONDS)
 
 
-def _unordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _report_for(spark: SparkSession, data_dir: str, bucket_seconds: int) -> DataFrame:
+    """The standard-period slot report, partitioned by the rollup bucket it is merged into."""
     return compute_slot_report(
-        tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US, ordered=False
+        tables.readings(spark, data_dir),
+        tables.registry(spark, data_dir),
+        period.START_US,
+        period.END_US,
+        ordered=False,
+        bucket_seconds=bucket_seconds,
     )
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of the standard-period slot report, pairwise running average."""
-    return hourly_rollup_of(_unordered_report(spark, data_dir))
+    return hourly_rollup_of(_report_for(spark, data_dir, HOUR_SECONDS))
 
 
 def hourly_rollup_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup whose average is the count-weighted mean of the slot means."""
-    return hourly_rollup_of(_unordered_report(spark, data_dir), mean="weighted")
+    return hourly_rollup_of(_report_for(spark, data_dir, HOUR_SECONDS), mean="weighted")
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of the standard-period slot report."""
-    return daily_rollup_of(_unordered_report(spark, data_dir))
+    return daily_rollup_of(_report_for(spark, data_dir, DAY_SECONDS))
 
 
 _SLOTS_CTE = """
