@@ -14,6 +14,7 @@ from slotwise.plans.incremental import SlotReportTable
 from slotwise.schemas import READINGS_SCHEMA, REGISTRY_SCHEMA
 from slotwise.streaming import dedup
 from slotwise.streaming import slot_stats as ss
+from tests.compare import rows_equal
 
 
 def _registry(spark):
@@ -159,9 +160,10 @@ def test_stream_equals_batch_and_restarts(spark, sf0001, scratch_dir):
     ss.start_slot_stats(ss.readings_stream(spark, source, 1), registry, period.START_US, period.END_US, paths).awaitTermination()
     parts[2].write.mode("append").parquet(source)
     rows = ss.run_to_end(spark, source, registry, period.START_US, period.END_US, paths, files_per_batch=1)
-    got = sorted(map(tuple, ss.as_slot_stats(rows).collect()), key=str)
-    expected = sorted(map(tuple, slot_report.compute_slot_stats(readings, registry, period.START_US, period.END_US).collect()), key=str)
-    assert str(got) == str(expected)
+    got = [tuple(r) for r in ss.as_slot_stats(rows).collect()]
+    expected = [tuple(r) for r in slot_report.compute_slot_stats(readings, registry, period.START_US, period.END_US).collect()]
+    ok, message = rows_equal(got, expected)
+    assert ok, message
 
 
 def test_stream_dedup_keeps_first_of_each_repeat(spark, sf0001, scratch_dir):
@@ -188,7 +190,8 @@ def test_incremental_table_matches_report_after_each_batch(spark, sf0001, scratc
         table.apply(part)
         applied = part if applied is None else applied.unionByName(part)
         expected = slot_report.compute_slot_report(applied, registry, start, end).collect()
-        assert str([tuple(r) for r in table.report().collect()]) == str([tuple(r) for r in expected])
+        ok, message = rows_equal([tuple(r) for r in table.report().collect()], [tuple(r) for r in expected], ordered=True)
+        assert ok, message
 
 
 def test_late_arrivals_match_running_maximum(spark, sf001):
