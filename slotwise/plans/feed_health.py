@@ -280,3 +280,66 @@ SELECT sensor_id, channel_id, day, readings, power_on_resets + disconnects + ove
        power_on_resets, disconnects, overflows
 FROM d WHERE power_on_resets + disconnects + overflows > 0
 """
+
+
+# Battery channel, the valid range of its values (percent), and the level
+# below which a sensor's battery counts as low.
+BATTERY_CHANNEL = "200"
+BATTERY_MIN, BATTERY_MAX = 0.0, 100.0
+LOW_BATTERY = 20.0
+
+
+def battery_health(
+    readings: DataFrame, registry: DataFrame, start_us: int, end_us: int, low: float = LOW_BATTERY
+) -> DataFrame:
+    """Battery levels per registered sensor and UTC day.
+
+    Counted battery readings (inside the bounds, sensor and channel 200
+    registered; each reading once) are reduced per sensor and day: readings,
+    invalid values (null, NaN or outside 0..100, such as fault codes),
+    minimum and latest valid level, and whether the minimum fell below
+    ``low``. The latest level is the value with the greatest time (ties by
+    value), taken as the maximum of a (time, value) struct, so it merges
+    map-side like the other aggregates.
+    """
+    v = F.col("temperature")
+    valid = v.isNotNull() & ~F.isnan(v) & (v >= BATTERY_MIN) & (v <= BATTERY_MAX)
+    rows = keyed(time_range_filter(readings.where(F.col("channel_id") == BATTERY_CHANNEL), start_us, end_us))
+    rows = rows.join(_registered_keys(registry.where(F.col("channel_id") == BATTERY_CHANNEL)), KEYS, "left_semi")
+    per_day = rows.groupBy("sensor_id", utc_day("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.when(valid, 0).otherwise(1)).cast("long").alias("invalid_values"),
+        F.min(F.when(valid, v)).alias("min_level"),
+        F.max(F.when(valid, F.struct(F.col("date").alias("d"), v.alias("v")))).alias("_last"),
+    )
+    return per_day.select(
+        "sensor_id",
+        "day",
+        "readings",
+        "invalid_values",
+        "min_level",
+        F.col("_last.v").alias("last_level"),
+        F.coalesce(F.col("min_level") < F.lit(low), F.lit(False)).alias("low"),
+    )
+
+
+def battery_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return battery_health(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
+
+
+# DuckDB statement of the daily battery health.
+BATTERY_HEALTH_DAILY_SQL = """
+WITH keys AS (SELECT DISTINCT sensor_id, channel_id FROM sensor_registry WHERE channel_id = '200'),
+r AS (
+  SELECT r.sensor_id, timezone('UTC', r.date) AS date, r.temperature AS v,
+         r.temperature IS NOT NULL AND NOT isnan(r.temperature) AND r.temperature BETWEEN 0 AND 100 AS valid
+  FROM readings r JOIN keys k ON r.sensor_id = k.sensor_id AND r.channel_id = k.channel_id
+  WHERE r.date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND r.date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+)
+SELECT sensor_id, CAST(date AS DATE) AS day, count(*) AS readings,
+       CAST(sum(CASE WHEN valid THEN 0 ELSE 1 END) AS BIGINT) AS invalid_values,
+       min(v) FILTER (WHERE valid) AS min_level,
+       (max({'d': date, 'v': v}) FILTER (WHERE valid)).v AS last_level,
+       coalesce(min(v) FILTER (WHERE valid) < 20, false) AS low
+FROM r GROUP BY 1, 2
+"""

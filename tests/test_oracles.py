@@ -31,6 +31,7 @@ CASES = [
     (feed_health.sensor_daily_volume, feed_health.SENSOR_DAILY_VOLUME_SQL),
     (feed_health.sensor_silence, feed_health.SENSOR_SILENCE_SQL),
     (feed_health.sensor_error_codes, feed_health.SENSOR_ERROR_CODES_SQL),
+    (feed_health.battery_health_daily, feed_health.BATTERY_HEALTH_DAILY_SQL),
 ]
 
 
