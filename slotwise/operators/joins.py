@@ -53,14 +53,16 @@ def enrich(readings: DataFrame, registry: DataFrame, max_rows: int = BROADCAST_M
     """One row per reading and matching registry row, with location and channel type.
 
     This is the literal join: a reading matching two registry rows appears
-    twice. The registry is broadcast only when its size check passes; otherwise
-    Spark's sort-merge join runs, with adaptive skew-join splitting a hot
-    sensor's partitions.
+    twice. Copies of a registry row are folded into a multiplicity before the
+    join and the matches are repeated after it, so a block of copies never
+    forms one huge key group inside the join. The registry is broadcast only
+    when its size check passes; otherwise Spark's sort-merge join runs, with
+    adaptive skew-join splitting a hot sensor's partitions.
     """
-    reg = registry.where(F.col("sensor_id").isNotNull() & F.col("channel_id").isNotNull()).select(
-        *KEYS, "channel_type", "location"
-    )
-    right = F.broadcast(reg) if small_enough_to_broadcast(registry, max_rows) else reg
-    return readings.join(right, KEYS, "inner").select(
-        "sensor_id", "channel_id", "date", "temperature", "channel_type", "location"
-    )
+    weights = registry_weights(registry, extra=("channel_type", "location"))
+    right = F.broadcast(weights) if small_enough_to_broadcast(registry, max_rows) else weights
+    joined = readings.join(right, KEYS, "inner")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("m"))).alias("_copy")
+    return joined.select(
+        "sensor_id", "channel_id", "date", "temperature", "channel_type", "location", copies
+    ).drop("_copy")

@@ -168,3 +168,15 @@ def test_both_join_plans_agree(spark):
     pairs = list(zip(sorted(small, key=key), sorted(large, key=key)))
     assert len(small) == len(large) == len(pairs)
     assert all(all(_same(a, b) for a, b in zip(x, y)) for x, y in pairs)
+
+
+def test_literal_join_plans_agree(spark):
+    """The enriched rows are the same through the broadcast and the shuffle join."""
+    from slotwise.operators.joins import enrich
+
+    readings, registry = _edge_inputs(spark)
+    small = enrich(readings, registry).collect()
+    large = enrich(readings, registry, max_rows=0).collect()
+    assert sorted(map(str, small)) == sorted(map(str, large))
+    yard = [r for r in small if r.location == "Yard"]
+    assert len(yard) == 2
