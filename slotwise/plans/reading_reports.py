@@ -107,15 +107,24 @@ def approx_quantiles_per_hour(
 ) -> DataFrame:
     """Approximate median and 95th percentile of counted values per UTC hour and location.
 
-    Each reading counts once per matching registry row, so a row is repeated
-    by its registry multiplicity before entering the mergeable quantile
-    sketch; NaN and null values are not values.
+    NaN and null values are not values. Each reading counts once per
+    matching registry row. Readings are first reduced to counts per sensor,
+    channel, hour and value (a map-side combine that collapses a hot sensor's
+    repeated values), joined to the registry weights, and only then repeated
+    by count times multiplicity -- inside the task that feeds the mergeable
+    quantile sketch, so the repeated rows are never shuffled.
     """
     rows, weights = _hourly_matches(readings, registry, start_us, end_us)
     v = F.col("temperature")
-    values = rows.where(v.isNotNull() & ~F.isnan(v)).select(*KEYS, F.col("slot").alias("hour"), v)
-    joined = join_weights(values, weights, broadcast=small_enough_to_broadcast(registry))
-    expanded = joined.select("hour", "location", F.explode(F.array_repeat(v, F.col("m").cast("int"))).alias("v"))
+    counted = (
+        rows.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*KEYS, F.col("slot").alias("hour"), v.alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    joined = join_weights(counted, weights, broadcast=small_enough_to_broadcast(registry))
+    expanded = joined.select(
+        "hour", "location", "v", F.explode(F.sequence(F.lit(1).cast("long"), F.col("c") * F.col("m"))).alias("_i")
+    )
     q = F.percentile_approx("v", [0.5, 0.95], accuracy)
     return expanded.groupBy("hour", "location").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "hour", "location", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
