@@ -30,10 +30,17 @@ def parse_instant(text: str) -> int:
     return (delta.days * 86_400 + delta.seconds) * MICROS + delta.microseconds
 
 
+def iso_text(us: int) -> str:
+    """ISO text (UTC, no offset) of epoch microseconds."""
+    from datetime import timedelta
+
+    return (_EPOCH + timedelta(microseconds=us)).replace(tzinfo=None).isoformat()
+
+
 def check_bounds(start_us: int, end_us: int) -> None:
     """Reject a range whose start is later than its end."""
     if start_us > end_us:
-        raise ValueError(f"start ({start_us} us) is later than end ({end_us} us)")
+        raise ValueError(f"start {iso_text(start_us)} is later than end {iso_text(end_us)}")
 
 
 def instant(us: int) -> Column:

@@ -180,3 +180,24 @@ def test_literal_join_plans_agree(spark):
     assert sorted(map(str, small)) == sorted(map(str, large))
     yard = [r for r in small if r.location == "Yard"]
     assert len(yard) == 2
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    """Slots, hours and printed times are UTC whatever the session zone."""
+    readings, registry = _edge_inputs(spark)
+    bounds = ("2020-01-01T00:00:00", "2020-01-01T02:00:00")
+
+    def run():
+        report = compute_slot_report(readings, registry, *bounds)
+        slots = report.selectExpr("unix_micros(timeSlotStart) AS at", "location", "tempMin", "tempMax", "tempAvg", "tempCnt")
+        return [tuple(r) for r in slots.collect()], [tuple(r) for r in hourly_rollup_of(report).collect()]
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert str(in_utc) == str(elsewhere)
