@@ -132,3 +132,39 @@ GROUP BY 1, 2
 
 # DuckDB statement of the slot report with one-hour slots.
 HOURLY_SLOT_REPORT_SQL = SLOT_REPORT_SQL.replace("INTERVAL 15 MINUTE", "INTERVAL 1 HOUR")
+
+
+def spanned_spine(readings: DataFrame, start, end, seconds: int = SLOT_SECONDS) -> DataFrame:
+    """The slots from the first to the last reading strictly inside the bounds.
+
+    The first and last times come from one distributed aggregate; the spine
+    between their slots is then generated with ``range``.
+    """
+    from slotwise.operators.filters import time_range_filter
+    from slotwise.operators.spine import time_spine
+
+    start_us, end_us = _bounds(start, end)
+    span = time_range_filter(readings, start_us, end_us).agg(
+        F.min(F.unix_micros("date")).alias("lo"), F.max(F.unix_micros("date")).alias("hi")
+    ).first()
+    spark = readings.sparkSession
+    if span["lo"] is None:
+        return spark.range(0).select(F.timestamp_micros("id").alias("timeSlotStart"))
+    return time_spine(spark, span["lo"], span["hi"], seconds)
+
+
+def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15-minute slots spanned by the readings of the standard period."""
+    return spanned_spine(tables.readings(spark, data_dir), period.START_US, period.END_US)
+
+
+# DuckDB statement of the slots spanned by the readings of the standard period.
+TIME_SPINE_SQL = """
+WITH r AS (
+  SELECT min(timezone('UTC', date)) AS lo, max(timezone('UTC', date)) AS hi FROM readings
+  WHERE date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+)
+SELECT s AS timeSlotStart
+FROM r, generate_series(time_bucket(INTERVAL 15 MINUTE, r.lo), time_bucket(INTERVAL 15 MINUTE, r.hi),
+                        INTERVAL 15 MINUTE) AS g(s)
+"""

@@ -13,6 +13,7 @@ CASES = [
     (slot_report.slot_report, slot_report.SLOT_REPORT_SQL),
     (slot_report.slot_stats, slot_report.SLOT_STATS_SQL),
     (slot_report.hourly_slot_report, slot_report.HOURLY_SLOT_REPORT_SQL),
+    (slot_report.time_spine, slot_report.TIME_SPINE_SQL),
     (rollups.hourly_rollup, rollups.HOURLY_ROLLUP_SQL),
     (rollups.hourly_rollup_weighted_mean, rollups.HOURLY_ROLLUP_WEIGHTED_MEAN_SQL),
     (rollups.daily_rollup, rollups.DAILY_ROLLUP_SQL),

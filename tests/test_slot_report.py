@@ -201,3 +201,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert str(in_utc) == str(elsewhere)
+
+
+def test_rollup_does_not_depend_on_input_partitioning(spark):
+    """The pairwise fold is ordered by time, so shuffling its input changes nothing."""
+    readings, registry = _edge_inputs(spark)
+    report = compute_slot_report(readings, registry, "2020-01-01T00:00:00", "2020-01-01T02:00:00")
+    base = [tuple(r) for r in hourly_rollup_of(report).collect()]
+    for parts in (1, 3, 7):
+        shuffled = [tuple(r) for r in hourly_rollup_of(report.repartition(parts)).collect()]
+        assert str(shuffled) == str(base)
