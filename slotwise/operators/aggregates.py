@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeutil import bucket_start
 from slotwise.operators.filters import keyed, time_range_filter
 from slotwise.operators.joins import (
-    BROADCAST_MAX_ROWS,
     KEYS,
     join_weights,
     registry_weights,
@@ -86,7 +85,7 @@ def located_partials(
     value: Column | None = None,
     counts: dict | None = None,
     empty_for_null: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Partial statistics per epoch-aligned slot of ``seconds`` and location.
 

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest registry (in raw rows) that is broadcast to every task. Raw rows
-# bound the deduplicated weights table from above.
+# bound the deduplicated weights table from above. A session can change it
+# with the setting below.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS_SETTING = "slotwise.registry.broadcastMaxRows"
 
 KEYS = ["sensor_id", "channel_id"]
 
@@ -38,8 +40,15 @@ def registry_weights(registry: DataFrame, extra: tuple[str, ...] = ("location",)
     )
 
 
-def small_enough_to_broadcast(registry: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether the registry passes the size check for a broadcast join."""
+def small_enough_to_broadcast(registry: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the registry passes the size check for a broadcast join.
+
+    The bound is ``max_rows`` when given, else the session setting
+    ``slotwise.registry.broadcastMaxRows``, else 500,000 rows.
+    """
+    if max_rows is None:
+        setting = registry.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, None)
+        max_rows = int(setting) if setting else BROADCAST_MAX_ROWS
     return has_at_most(registry.select(*KEYS), max_rows)
 
 
@@ -49,7 +58,7 @@ def join_weights(readings: DataFrame, weights: DataFrame, broadcast: bool) -> Da
     return readings.join(right, KEYS, "inner")
 
 
-def enrich(readings: DataFrame, registry: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(readings: DataFrame, registry: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One row per reading and matching registry row, with location and channel type.
 
     This is the literal join: a reading matching two registry rows appears
