@@ -23,6 +23,7 @@ from slotwise.operators.joins import (
     small_enough_to_broadcast,
 )
 
+
 def partial_stats(
     df: DataFrame,
     keys: list,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.timeutil import MICROS, floor_to
 
+
 def time_spine(spark: SparkSession, start_us: int, end_us: int, seconds: int, name: str = "timeSlotStart") -> DataFrame:
     """One row per slot from the slot holding ``start`` through the one holding ``end``.
 
