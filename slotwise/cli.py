@@ -51,8 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "hourly":
             jobs.hourly_rollup_job(spark, args.slots, args.out)
         else:
-            registry = csv_lines.parse_registry(csv_lines.read_lines(spark, args.registry)).drop("file_name")
-            readings = csv_lines.parse_readings(csv_lines.read_lines(spark, args.readings)).drop("file_name")
+            registry = csv_lines.read_registry_csv(spark, args.registry)
+            readings = csv_lines.read_readings_csv(spark, args.readings)
             written = jobs.backfill_slot_report_by_day(
                 readings, registry, date.fromisoformat(args.first_day), date.fromisoformat(args.last_day), args.out
             )

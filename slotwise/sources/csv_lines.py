@@ -151,3 +151,18 @@ def judged_registry(lines: DataFrame) -> DataFrame:
         *[F.col(f"_f.{n}").alias(n) for n in REGISTRY_FIELDS],
         F.col("_bad").alias("quarantined"),
     )
+
+
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Registry rows of the header-less CSV files under ``path`` (four string columns)."""
+    return parse_registry(read_lines(spark, path)).drop("file_name")
+
+
+def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed readings of the header-less CSV files under ``path``; bad fields become null."""
+    return parse_readings(read_lines(spark, path)).drop("file_name")
+
+
+def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files under ``path`` as string columns ``_c0`` to ``_c3``."""
+    return parse_untyped(read_lines(spark, path))
