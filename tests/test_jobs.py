@@ -151,3 +151,17 @@ def test_backfill_by_day_resumes(spark, csv_dirs):
     day1 = [r for r in rows.collect() if r.day == date(2020, 1, 1)]
     single = compute_slot_report(readings, registry, "2020-01-01T00:00:00", "2020-01-02T00:00:00").collect()
     assert str(sorted(map(tuple, single), key=str)) == str(sorted((tuple(r)[1:] for r in day1), key=str))
+
+
+def test_command_line_jobs(spark, csv_dirs):
+    from slotwise import cli
+
+    reg, rd, scratch = csv_dirs
+    slots, hours = os.path.join(scratch, "cli-slots"), os.path.join(scratch, "cli-hours")
+    assert cli.main(["slot-report", reg, rd, START, END, slots]) == 0
+    assert cli.main(["hourly", slots, hours]) == 0
+    hourly = sinks.read_json_lines(spark, hours, sinks.HOURLY_JSON_SCHEMA)
+    expected = hourly_rollup_of(_in_memory(spark, reg, rd))
+    assert str(sorted(map(tuple, hourly.collect()), key=str)) == str(sorted(map(tuple, expected.collect()), key=str))
+    assert cli.main(["slot-report", reg, rd, END, START, os.path.join(scratch, "never")]) == 1
+    assert not os.path.exists(os.path.join(scratch, "never"))
