@@ -97,3 +97,77 @@ SELECT strftime(date_trunc('day', timeSlotStart), '%Y-%m-%dT%H:%M') AS timeSlotS
        CAST(sum(presenceCnt) AS DOUBLE) AS presenceCnt
 FROM slots GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def rollup_consistency(readings, registry, start, end) -> DataFrame:
+    """The hourly rollup beside true hourly statistics, per hour and printed location.
+
+    The rollup merges slot rows (placeholders included, null location printed
+    ''); the direct side aggregates the same counted readings per hour, with
+    null and '' as one location. Per row: both counts and whether they agree,
+    the rollup's pairwise running average, the true mean, and their gap
+    (rollup minus mean), which shows how far the published average drifts.
+    Hours and locations present on one side only appear with the other side
+    null (an hour without data has only the rollup's placeholder row).
+    """
+    from pyspark.sql import functions as F
+
+    from slotwise.functions.timeutil import wallclock_text
+    from slotwise.operators.aggregates import located_partials, mean
+    from slotwise.plans.slot_report import _bounds
+
+    start_us, end_us = _bounds(start, end)
+    report = compute_slot_report(readings, registry, start_us, end_us, ordered=False, bucket_seconds=HOUR_SECONDS)
+    rollup = merge_slots(report, HOUR_SECONDS).select(
+        F.col("timeSlotStart").alias("hour"),
+        "location",
+        F.col("tempCnt").alias("rollup_count"),
+        F.col("tempAvg").alias("rollup_avg"),
+    )
+    parts = located_partials(readings, registry, start_us, end_us, HOUR_SECONDS, empty_for_null=True)
+    direct = parts.select(
+        wallclock_text(F.unix_micros("slot"), seconds=False).alias("hour"),
+        "location",
+        F.col("_cnt").alias("direct_count"),
+        mean().alias("direct_mean"),
+    )
+    joined = rollup.join(direct, ["hour", "location"], "full")
+    return joined.orderBy("hour", "location").select(
+        "hour",
+        "location",
+        "rollup_count",
+        "direct_count",
+        (F.coalesce(F.col("rollup_count"), F.lit(0.0)) == F.coalesce(F.col("direct_count"), F.lit(0)).cast("double")).alias(
+            "counts_agree"
+        ),
+        "rollup_avg",
+        "direct_mean",
+        (F.col("rollup_avg") - F.col("direct_mean")).alias("avg_gap"),
+    )
+
+
+def slot_report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rollup against direct hourly statistics for the standard period."""
+    return rollup_consistency(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
+
+
+# DuckDB statement of the rollup consistency report.
+SLOT_REPORT_CONSISTENCY_SQL = _SLOTS_CTE + """
+, rollup AS (
+  SELECT strftime(date_trunc('hour', timeSlotStart), '%Y-%m-%dT%H:%M') AS hour, location,
+         CAST(sum(tempCnt) AS DOUBLE) AS rollup_count,
+         list_reduce(list(tempAvg ORDER BY timeSlotStart, tempAvg), lambda a, b: (a + b) / 2) AS rollup_avg
+  FROM slots GROUP BY 1, 2
+), direct AS (
+  SELECT strftime(time_bucket(INTERVAL 1 HOUR, r.date), '%Y-%m-%dT%H:%M') AS hour,
+         coalesce(g.location, '') AS location, count(temperature) AS direct_count,
+         avg(temperature) AS direct_mean
+  FROM r JOIN sensor_registry g ON r.sensor_id = g.sensor_id AND r.channel_id = g.channel_id
+  GROUP BY 1, 2
+)
+SELECT hour, location, rollup_count, direct_count,
+       coalesce(rollup_count, 0) = CAST(coalesce(direct_count, 0) AS DOUBLE) AS counts_agree,
+       rollup_avg, direct_mean, rollup_avg - direct_mean AS avg_gap
+FROM rollup FULL OUTER JOIN direct USING (hour, location)
+ORDER BY 1, 2
+"""

@@ -17,6 +17,7 @@ CASES = [
     (rollups.hourly_rollup, rollups.HOURLY_ROLLUP_SQL),
     (rollups.hourly_rollup_weighted_mean, rollups.HOURLY_ROLLUP_WEIGHTED_MEAN_SQL),
     (rollups.daily_rollup, rollups.DAILY_ROLLUP_SQL),
+    (rollups.slot_report_consistency, rollups.SLOT_REPORT_CONSISTENCY_SQL),
     (reading_reports.enriched_readings, reading_reports.ENRICHED_READINGS_SQL),
     (reading_reports.readings_in_range, reading_reports.READINGS_IN_RANGE_SQL),
     (reading_reports.sensor_slot_stats, reading_reports.SENSOR_SLOT_STATS_SQL),
@@ -63,3 +64,9 @@ def test_hourly_total_count_equals_slot_total(spark, sf001):
     hourly = rollups.hourly_rollup(spark, sf001)
     assert hourly.agg(F.sum("tempCnt")).first()[0] == float(slot_total)
     assert hourly.select("timeSlotStart").distinct().count() == 745
+
+
+def test_rollup_counts_agree_with_direct_counts(spark, sf001):
+    report = rollups.slot_report_consistency(spark, sf001)
+    assert report.where("NOT counts_agree").count() == 0
+    assert report.where("avg_gap IS NOT NULL AND abs(avg_gap) > 0").count() > 0
