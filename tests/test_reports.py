@@ -230,3 +230,17 @@ def test_slot_store_matches_brute_force(spark, sf001):
         key=str,
     )
     assert got == expected
+
+
+def test_slot_store_upserts_equal_one_merge(spark, sf001, scratch_dir):
+    from slotwise.plans.slot_store import SlotStore, merge_runs
+    from slotwise.sources.tables import table
+
+    lines = table(spark, sf001, "slot_lines")
+    runs = sorted(r.run_id for r in lines.select("run_id").distinct().collect())
+    store = SlotStore(spark, os.path.join(scratch_dir, "store"))
+    half = len(runs) // 2
+    for batch in (runs[:half], runs[half:]):
+        store.upsert(lines.where(F.col("run_id").isin(batch)))
+    ok, message = rows_equal([tuple(r) for r in store.table().collect()], [tuple(r) for r in merge_runs(lines).collect()])
+    assert ok, message
