@@ -34,14 +34,14 @@ RUNS_BROADCAST_MAX = 1_000_000
 
 def _eligible_records(lines: DataFrame) -> DataFrame:
     """Records of the runs in ``lines`` whose every line is good, with the run's ``run_seq``."""
-    judged = slot_json.judge(lines)
-    runs = judged.groupBy("run_id").agg(
+    checked = slot_json.check_lines(lines)
+    runs = checked.groupBy("run_id").agg(
         F.max("line_id").alias("run_seq"), F.sum((~F.col("_good")).cast("long")).alias("_bad")
     )
     eligible = runs.where(F.col("_bad") == 0).select("run_id", "run_seq")
     if has_at_most(eligible, RUNS_BROADCAST_MAX):
         eligible = F.broadcast(eligible)
-    return slot_json.records(judged).join(eligible, "run_id")
+    return slot_json.records(checked).join(eligible, "run_id")
 
 
 def _winners(recs: DataFrame) -> DataFrame:

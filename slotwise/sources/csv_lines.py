@@ -86,42 +86,42 @@ def _bad_shape(text: Column, f: Column) -> Column:
     )
 
 
-def _judge_registry(lines: DataFrame) -> DataFrame:
-    judged = _clean(lines).withColumn("_f", fields(F.col("_text"), REGISTRY_FIELDS))
-    return judged.withColumn("_bad", _bad_shape(F.col("_text"), F.col("_f")))
+def _check_registry(lines: DataFrame) -> DataFrame:
+    checked = _clean(lines).withColumn("_f", fields(F.col("_text"), REGISTRY_FIELDS))
+    return checked.withColumn("_bad", _bad_shape(F.col("_text"), F.col("_f")))
 
 
-def _judge_readings(lines: DataFrame) -> DataFrame:
-    judged = _clean(lines).withColumn("_f", fields(F.col("_text"), READINGS_FIELDS))
+def _check_readings(lines: DataFrame) -> DataFrame:
+    checked = _clean(lines).withColumn("_f", fields(F.col("_text"), READINGS_FIELDS))
     f = F.col("_f")
-    judged = judged.withColumn("_date", parse_time(f["date"])).withColumn("_value", parse_number(f["temperature"]))
+    checked = checked.withColumn("_date", parse_time(f["date"])).withColumn("_value", parse_number(f["temperature"]))
     bad_value = f["temperature"].isNotNull() & F.col("_value").isNull()
     bad = _bad_shape(F.col("_text"), f) | F.col("_date").isNull() | bad_value
-    return judged.withColumn("_bad", bad)
+    return checked.withColumn("_bad", bad)
 
 
 def registry_quarantine(lines: DataFrame) -> DataFrame:
     """Registry lines that are blank, lack or exceed four fields, or have an empty id."""
-    return _judge_registry(lines).where(F.col("_bad")).select(*lines.columns)
+    return _check_registry(lines).where(F.col("_bad")).select(*lines.columns)
 
 
 def readings_quarantine(lines: DataFrame) -> DataFrame:
     """Readings lines a strict reader rejects: bad shape, empty id, unparsable
     time (e.g. ``01/03/2026 00:14`` or a header), or a value that is neither
     empty, a number nor NaN (e.g. ``n/a``)."""
-    return _judge_readings(lines).where(F.col("_bad")).select(*lines.columns)
+    return _check_readings(lines).where(F.col("_bad")).select(*lines.columns)
 
 
 def good_registry(lines: DataFrame) -> DataFrame:
     """Registry rows of the lines that pass the quarantine rule."""
-    judged = _judge_registry(lines).where(~F.col("_bad"))
-    return judged.select(*_position(lines), *[F.col(f"_f.{n}").alias(n) for n in REGISTRY_FIELDS])
+    checked = _check_registry(lines).where(~F.col("_bad"))
+    return checked.select(*_position(lines), *[F.col(f"_f.{n}").alias(n) for n in REGISTRY_FIELDS])
 
 
 def good_readings(lines: DataFrame) -> DataFrame:
     """Typed readings of the lines that pass the quarantine rule."""
-    judged = _judge_readings(lines).where(~F.col("_bad"))
-    return judged.select(
+    checked = _check_readings(lines).where(~F.col("_bad"))
+    return checked.select(
         *_position(lines),
         F.col("_f.sensor_id").alias("sensor_id"),
         F.col("_f.channel_id").alias("channel_id"),
@@ -130,10 +130,10 @@ def good_readings(lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_readings(lines: DataFrame) -> DataFrame:
+def checked_readings(lines: DataFrame) -> DataFrame:
     """Every readings line with its typed fields and a ``quarantined`` flag (one parse)."""
-    judged = _judge_readings(lines)
-    return judged.select(
+    checked = _check_readings(lines)
+    return checked.select(
         *lines.columns,
         F.col("_f.sensor_id").alias("sensor_id"),
         F.col("_f.channel_id").alias("channel_id"),
@@ -143,10 +143,10 @@ def judged_readings(lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_registry(lines: DataFrame) -> DataFrame:
+def checked_registry(lines: DataFrame) -> DataFrame:
     """Every registry line with its fields and a ``quarantined`` flag (one parse)."""
-    judged = _judge_registry(lines)
-    return judged.select(
+    checked = _check_registry(lines)
+    return checked.select(
         *lines.columns,
         *[F.col(f"_f.{n}").alias(n) for n in REGISTRY_FIELDS],
         F.col("_bad").alias("quarantined"),

@@ -1,6 +1,6 @@
 """Routing slot-report JSON lines as they arrive: records on, bad lines aside.
 
-Each line is judged alone (the quarantine rule of the batch reader), so the
+Each line is checked alone (the quarantine rule of the batch reader), so the
 stream holds no state. Every micro-batch writes its records and its bad lines
 into folders named by the batch id, replacing them, so a batch replayed after
 a restart rewrites the same folders and no line is written twice.
@@ -34,9 +34,9 @@ def start_routing(stream: DataFrame, checkpoint: str, records_dir: str, quaranti
     """Start routing; records and quarantined lines land under ``batch=<id>`` folders."""
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = slot_json.judge(batch)
-        slot_json.records(judged).write.mode("overwrite").parquet(f"{records_dir}/batch={batch_id}")
-        bad = judged.where("NOT _good").select("line_id", "run_id", "line")
+        checked = slot_json.check_lines(batch)
+        slot_json.records(checked).write.mode("overwrite").parquet(f"{records_dir}/batch={batch_id}")
+        bad = checked.where("NOT _good").select("line_id", "run_id", "line")
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
 
     return (
