@@ -38,7 +38,8 @@ def _eligible_records(lines: DataFrame) -> DataFrame:
     runs = checked.groupBy("run_id").agg(
         F.max("line_id").alias("run_seq"), F.sum((~F.col("_good")).cast("long")).alias("_bad")
     )
-    eligible = runs.where(F.col("_bad") == 0).select("run_id", "run_seq")
+    # One row per run: materialized once so sizing and joining it share one pass over the lines.
+    eligible = runs.where(F.col("_bad") == 0).select("run_id", "run_seq").checkpoint()
     if has_at_most(eligible, RUNS_BROADCAST_MAX):
         eligible = F.broadcast(eligible)
     return slot_json.records(checked).join(eligible, "run_id")
