@@ -244,3 +244,28 @@ def test_slot_store_upserts_equal_one_merge(spark, sf001, scratch_dir):
         store.upsert(lines.where(F.col("run_id").isin(batch)))
     ok, message = rows_equal([tuple(r) for r in store.table().collect()], [tuple(r) for r in merge_runs(lines).collect()])
     assert ok, message
+
+
+def test_line_routing_survives_a_restart(spark, sf0001, scratch_dir):
+    """Stopping the routing stream mid-way and restarting loses and repeats no line."""
+    import time as clock
+
+    from slotwise.sources import slot_json
+    from slotwise.streaming import slot_lines
+
+    lines = spark.read.parquet(f"{sf0001}/slot_lines.parquet")
+    source = os.path.join(scratch_dir, "lines")
+    for part in lines.randomSplit([1.0, 1.0, 1.0], seed=5):
+        part.write.mode("append").parquet(source)
+    ckpt, records, bad = (os.path.join(scratch_dir, n) for n in ("ckpt", "records", "bad"))
+    query = slot_lines.start_routing(slot_lines.lines_stream(spark, source, 1), ckpt, records, bad)
+    deadline = clock.time() + 60
+    while not query.recentProgress and clock.time() < deadline:
+        clock.sleep(0.1)
+    query.stop()
+    slot_lines.start_routing(slot_lines.lines_stream(spark, source, 1), ckpt, records, bad).awaitTermination()
+    got_bad = slot_lines.read_routed(spark, bad)
+    got_records = slot_lines.read_routed(spark, records)
+    assert got_bad.count() + got_records.count() == lines.count()
+    assert sorted(r.line_id for r in got_bad.collect()) == sorted(r.line_id for r in slot_json.quarantine(lines).collect())
+    assert got_records.select("line_id").distinct().count() == got_records.count()
