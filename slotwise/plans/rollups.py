@@ -103,33 +103,42 @@ def rollup_consistency(readings, registry, start, end) -> DataFrame:
     """The hourly rollup beside true hourly statistics, per hour and printed location.
 
     The rollup merges slot rows (placeholders included, null location printed
-    ''); the direct side aggregates the same counted readings per hour, with
-    null and '' as one location. Per row: both counts and whether they agree,
-    the rollup's pairwise running average, the true mean, and their gap
+    ''); the direct side merges the same slots' partial statistics per hour,
+    with null and '' as one location. Per row: both counts and whether they
+    agree, the rollup's pairwise running average, the true mean, and their gap
     (rollup minus mean), which shows how far the published average drifts.
     Hours and locations present on one side only appear with the other side
     null (an hour without data has only the rollup's placeholder row).
+
+    Both sides are built from one set of 15-minute partial statistics using
+    the same columns, so Spark computes it once and reuses its exchange.
     """
     from pyspark.sql import functions as F
 
-    from slotwise.functions.timeutil import wallclock_text
-    from slotwise.operators.aggregates import located_partials, mean
-    from slotwise.plans.slot_report import _bounds
+    from slotwise.functions.timeutil import SLOT_SECONDS, bucket_micros, wallclock_text
+    from slotwise.operators.aggregates import located_partials, mean, slot_stats_columns
+    from slotwise.plans.slot_report import _bounds, report_from_stats
 
     start_us, end_us = _bounds(start, end)
-    report = compute_slot_report(readings, registry, start_us, end_us, ordered=False, bucket_seconds=HOUR_SECONDS)
+    parts = located_partials(readings, registry, start_us, end_us, SLOT_SECONDS)
+    stats = parts.select(F.col("slot").alias("timeSlotStart"), "location", *slot_stats_columns())
+    report = report_from_stats(readings.sparkSession, stats, start_us, end_us, ordered=False, bucket_seconds=HOUR_SECONDS)
     rollup = merge_slots(report, HOUR_SECONDS).select(
         F.col("timeSlotStart").alias("hour"),
         "location",
         F.col("tempCnt").alias("rollup_count"),
         F.col("tempAvg").alias("rollup_avg"),
     )
-    parts = located_partials(readings, registry, start_us, end_us, HOUR_SECONDS, empty_for_null=True)
-    direct = parts.select(
-        wallclock_text(F.unix_micros("slot"), seconds=False).alias("hour"),
-        "location",
-        F.col("_cnt").alias("direct_count"),
-        mean().alias("direct_mean"),
+    hour = bucket_micros(F.unix_micros("slot"), HOUR_SECONDS)
+    direct = (
+        parts.groupBy(hour.alias("_hour"), F.coalesce(F.col("location"), F.lit("")).alias("location"))
+        .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"), F.min("_min").alias("_lo"), F.max("_max").alias("_hi"))
+        .select(
+            wallclock_text(F.col("_hour"), seconds=False).alias("hour"),
+            "location",
+            F.col("_cnt").alias("direct_count"),
+            mean().alias("direct_mean"),
+        )
     )
     joined = rollup.join(direct, ["hour", "location"], "full")
     return joined.orderBy("hour", "location").select(

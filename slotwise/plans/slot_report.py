@@ -54,6 +54,19 @@ def compute_slot_report(
     """
     start_us, end_us = _bounds(start, end)
     stats = compute_slot_stats(readings, registry, start_us, end_us, seconds)
+    return report_from_stats(readings.sparkSession, stats, start_us, end_us, seconds, ordered, bucket_seconds)
+
+
+def report_from_stats(
+    spark: SparkSession,
+    stats: DataFrame,
+    start_us: int,
+    end_us: int,
+    seconds: int = SLOT_SECONDS,
+    ordered: bool = True,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """The gap-filled report from slot statistics (as :func:`compute_slot_stats` gives them)."""
     data_rows = stats.select(
         "timeSlotStart",
         F.coalesce(F.col("location"), F.lit("")).alias("location"),
@@ -64,7 +77,7 @@ def compute_slot_report(
         F.lit(True).alias("presence"),
         F.lit(1).alias("presenceCnt"),
     )
-    empty = empty_slot_rows(readings.sparkSession, start_us, end_us, seconds)
+    empty = empty_slot_rows(spark, start_us, end_us, seconds)
     if bucket_seconds and not ordered:
         def bucket(df):
             return df.withColumn("_bucket", bucket_micros(F.unix_micros("timeSlotStart"), bucket_seconds))
