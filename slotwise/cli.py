@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command-line job; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"slotwise-{args.job}").getOrCreate()
     try:

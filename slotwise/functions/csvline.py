@@ -35,6 +35,7 @@ def is_blank(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
+    """Number of fields of a CSV line (commas outside double quotes, plus one)."""
     return F.size(F.split(line, FIELD_COMMA, -1))
 
 

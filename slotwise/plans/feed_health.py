@@ -123,16 +123,19 @@ def silence(readings: DataFrame, registry: DataFrame, start_us: int, end_us: int
 
 
 def dropped_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of the table accounted for by the first reason the slot report drops it, for the standard period."""
     return account_readings(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def sensor_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, null values and repeated rows per sensor and UTC day, over all readings."""
     return daily_volume(tables.readings(spark, data_dir))
 
 
 def sensor_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silent hours and longest silent stretch per registered sensor in the standard period."""
     return silence(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 
@@ -224,6 +227,7 @@ def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
 
 
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings more than 10 minutes behind the latest time received before them."""
     return late_arrivals(tables.readings(spark, data_dir))
 
 
@@ -264,6 +268,7 @@ def error_codes(readings: DataFrame) -> DataFrame:
 
 
 def sensor_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor fault values per sensor, channel and UTC day, over all readings."""
     return error_codes(tables.readings(spark, data_dir))
 
 
@@ -324,6 +329,7 @@ def battery_health(
 
 
 def battery_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery levels per registered sensor and UTC day in the standard period."""
     return battery_health(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 

@@ -132,34 +132,40 @@ def approx_quantiles_per_hour(
 
 
 def enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted readings of the standard period with their registry location and channel type."""
     return enriched(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 
 def sensor_slot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics per registered sensor, channel and 15-minute slot in the standard period."""
     return per_sensor_slot_stats(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def hourly_stats_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True statistics per UTC hour and location, straight from the readings of the standard period."""
     return direct_hourly_stats(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of presence readings showing occupancy per UTC hour and location in the standard period."""
     return hourly_occupancy(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def approx_distinct_sensors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of reporting sensors per UTC hour and location in the standard period."""
     return approx_sensors_per_hour(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of counted values per UTC hour and location."""
     return approx_quantiles_per_hour(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )

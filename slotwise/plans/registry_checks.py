@@ -58,14 +58,17 @@ def find_registry_conflicts(registry: DataFrame) -> DataFrame:
 
 
 def missing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors and the standard channels they have no registry row for."""
     return find_missing_channels(tables.registry(spark, data_dir))
 
 
 def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry locations that differ only in case, outer white space or Unicode form."""
     return find_location_variants(tables.registry(spark, data_dir))
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-channel pairs listed more than once in the registry, and whether their listings disagree."""
     return find_registry_conflicts(tables.registry(spark, data_dir))
 
 

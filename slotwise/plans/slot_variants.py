@@ -118,20 +118,24 @@ def coverage(readings: DataFrame, registry: DataFrame, start, end, seconds: int
 
 
 def slot_report_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel slot report for the standard period."""
     return per_channel_report(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 
 def slot_report_per_location_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot report with a row for every slot and registry location, for the standard period."""
     return per_location_fill_report(
         tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US
     )
 
 
 def slot_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot report over distinct readings and distinct registry rows, for the standard period."""
     return dedup_report(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 
 def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the standard period's slots with data, per registry location."""
     return coverage(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
 
 

@@ -57,6 +57,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def require_committed(spark: SparkSession, path: str) -> None:
+    """Raise :class:`IncompleteOutput` unless ``path`` holds a committed output."""
     if not is_committed(spark, path):
         raise IncompleteOutput(f"{path} has no commit marker; its run is missing or did not finish")
 

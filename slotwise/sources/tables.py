@@ -13,8 +13,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``sensor_registry`` table."""
     return table(spark, data_dir, "sensor_registry")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``readings`` table."""
     return table(spark, data_dir, "readings")

@@ -24,6 +24,7 @@ SLOT_LINES_SCHEMA = T.StructType(
 
 
 def lines_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Slot-report lines ``(line_id, run_id, line)`` arriving as Parquet files under ``source``."""
     reader = spark.readStream.schema(SLOT_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,4 +49,5 @@ def start_routing(stream: DataFrame, checkpoint: str, records_dir: str, quaranti
 
 
 def read_routed(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows routed to ``folder`` so far (records or quarantined lines)."""
     return spark.read.parquet(folder).drop("batch")
