@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from slotwise.plans import feed_health, reading_reports, registry_checks, rollups, slot_report, slot_variants
+from slotwise.plans import feed_health, reading_reports, registry_audit, rollups, slot_report, slot_variants
 from tests.compare import assert_matches
 
 CASES = [
@@ -27,8 +27,8 @@ CASES = [
     (slot_variants.slot_report_per_location_fill, slot_variants.SLOT_REPORT_PER_LOCATION_FILL_SQL),
     (slot_variants.slot_report_dedup, slot_variants.SLOT_REPORT_DEDUP_SQL),
     (slot_variants.location_coverage, slot_variants.LOCATION_COVERAGE_SQL),
-    (registry_checks.missing_channels, registry_checks.MISSING_CHANNELS_SQL),
-    (registry_checks.registry_conflicts, registry_checks.REGISTRY_CONFLICTS_SQL),
+    (registry_audit.missing_channels, registry_audit.MISSING_CHANNELS_SQL),
+    (registry_audit.registry_conflicts, registry_audit.REGISTRY_CONFLICTS_SQL),
     (feed_health.dropped_readings_report, feed_health.DROPPED_READINGS_SQL),
     (feed_health.sensor_daily_volume, feed_health.SENSOR_DAILY_VOLUME_SQL),
     (feed_health.sensor_silence, feed_health.SENSOR_SILENCE_SQL),

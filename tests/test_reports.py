@@ -9,7 +9,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import functions as F
 
-from slotwise.plans import feed_health, reading_reports, registry_checks, slot_report
+from slotwise.plans import feed_health, reading_reports, registry_audit, slot_report
 from slotwise.plans.incremental import SlotReportTable
 from slotwise.schemas import READINGS_SCHEMA, REGISTRY_SCHEMA
 from slotwise.streaming import dedup
@@ -38,7 +38,7 @@ def _registry(spark):
 
 
 def test_missing_channels(spark):
-    got = sorted(tuple(r) for r in registry_checks.find_missing_channels(_registry(spark)).collect())
+    got = sorted(tuple(r) for r in registry_audit.find_missing_channels(_registry(spark)).collect())
     assert got == [
         ("S1", "300"), ("S2", "200"), ("S3 ", "200"), ("S3 ", "300"),
         ("S4", "100"), ("S4", "200"), ("S4", "300"), ("S5", "200"), ("S5", "300"),
@@ -46,13 +46,13 @@ def test_missing_channels(spark):
 
 
 def test_location_variants(spark):
-    got = {r.form: (r.variants, r.sensors) for r in registry_checks.find_location_variants(_registry(spark)).collect()}
+    got = {r.form: (r.variants, r.sensors) for r in registry_audit.find_location_variants(_registry(spark)).collect()}
     assert got == {"hall": (2, 2), "kühlraum": (2, 2)}
 
 
 def test_registry_conflicts(spark):
     got = {(r.sensor_id, r.channel_id): (r.rows, r.locations, r.conflicting)
-           for r in registry_checks.find_registry_conflicts(_registry(spark)).collect()}
+           for r in registry_audit.find_registry_conflicts(_registry(spark)).collect()}
     assert got == {("S1", "100"): (2, 1, False), ("S2", "300"): (2, 1, True), ("S3 ", "100"): (2, 2, True)}
 
 
