@@ -58,6 +58,53 @@ def join_weights(readings: DataFrame, weights: DataFrame, broadcast: bool) -> Da
     return readings.join(right, KEYS, "inner")
 
 
+# Hot-key splitting for the shuffle join: a key holding at least HOT_SHARE of
+# a sample of the readings is spread over HOT_SPLITS join keys.
+HOT_SAMPLE = 0.01
+HOT_SHARE = 0.01
+HOT_SPLITS = 32
+
+
+def hot_keys(readings: DataFrame, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE, seed: int = 17) -> list:
+    """``(sensor_id, channel_id)`` pairs holding at least ``share`` of a sample of the readings.
+
+    At most ``1 / share`` pairs can qualify, so the list brought to the
+    driver has a fixed bound whatever the data size.
+    """
+    sample = readings.select(*KEYS).sample(fraction=fraction, seed=seed).where(
+        F.col("sensor_id").isNotNull() & F.col("channel_id").isNotNull()
+    )
+    total = sample.count()
+    if total == 0:
+        return []
+    hot = sample.groupBy(*KEYS).count().where(F.col("count") >= F.lit(share * total))
+    return [(r["sensor_id"], r["channel_id"]) for r in hot.select(*KEYS).limit(int(1 / share) + 1).collect()]
+
+
+def split_hot_join(readings: DataFrame, weights: DataFrame, hot: list, splits: int = HOT_SPLITS) -> DataFrame:
+    """Shuffle join of readings to weights with each hot key spread over ``splits`` keys.
+
+    Rows of a hot key take a salt from a hash of their time and value; the
+    hot keys' weight rows (a handful each) are repeated once per salt. Other
+    keys keep salt 0, so their join is unchanged.
+    """
+    if not hot:
+        return readings.join(weights, KEYS, "inner")
+    spark = readings.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, "sensor_id string, channel_id string").withColumn("_hot", F.lit(True)))
+    salted = readings.join(hot_df, KEYS, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64("date", "temperature"), F.lit(splits))).otherwise(F.lit(0)),
+    )
+    spread = weights.join(hot_df, KEYS, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))).otherwise(
+            F.array(F.lit(0).cast("long"))
+        )),
+    )
+    return salted.drop("_hot").join(spread.drop("_hot"), [*KEYS, "_salt"], "inner").drop("_salt")
+
+
 def enrich(readings: DataFrame, registry: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One row per reading and matching registry row, with location and channel type.
 
@@ -65,12 +112,15 @@ def enrich(readings: DataFrame, registry: DataFrame, max_rows: int | None = None
     twice. Copies of a registry row are folded into a multiplicity before the
     join and the matches are repeated after it, so a block of copies never
     forms one huge key group inside the join. The registry is broadcast only
-    when its size check passes; otherwise Spark's sort-merge join runs, with
-    adaptive skew-join splitting a hot sensor's partitions.
+    when its size check passes; otherwise the shuffle join spreads each hot
+    sensor-channel key (found in a sample of the readings) over several join
+    keys, so no task receives a hot key's readings alone.
     """
     weights = registry_weights(registry, extra=("channel_type", "location"))
-    right = F.broadcast(weights) if small_enough_to_broadcast(registry, max_rows) else weights
-    joined = readings.join(right, KEYS, "inner")
+    if small_enough_to_broadcast(registry, max_rows):
+        joined = readings.join(F.broadcast(weights), KEYS, "inner")
+    else:
+        joined = split_hot_join(readings, weights, hot_keys(readings))
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("m"))).alias("_copy")
     return joined.select(
         "sensor_id", "channel_id", "date", "temperature", "channel_type", "location", copies

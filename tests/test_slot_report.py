@@ -211,3 +211,24 @@ def test_rollup_does_not_depend_on_input_partitioning(spark):
     for parts in (1, 3, 7):
         shuffled = [tuple(r) for r in hourly_rollup_of(report.repartition(parts)).collect()]
         assert str(shuffled) == str(base)
+
+
+def test_hot_key_split_join_keeps_every_match(spark, sf001):
+    """Spreading hot keys over salted join keys changes no row of the literal join."""
+    from pyspark.sql import functions as F
+
+    from slotwise.operators.joins import KEYS, hot_keys, registry_weights, split_hot_join
+
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    registry = spark.read.parquet(f"{sf001}/sensor_registry.parquet")
+    hot = hot_keys(readings, share=0.02, fraction=0.5)
+    assert ("GW-0001", "100") in hot
+    weights = registry_weights(registry, extra=("channel_type", "location"))
+    split = split_hot_join(readings, weights, hot, splits=7)
+    plain = readings.join(weights, KEYS, "inner")
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain.select(*split.columns)).count() == 0
+    per_salt = readings.where(F.col("sensor_id") == "GW-0001").select(
+        F.pmod(F.xxhash64("date", "temperature"), F.lit(7)).alias("s")
+    ).distinct().count()
+    assert per_salt == 7
