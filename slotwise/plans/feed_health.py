@@ -300,7 +300,8 @@ def battery_health(
     """Battery levels per registered sensor and UTC day.
 
     Counted battery readings (inside the bounds, sensor and channel 200
-    registered; each reading once) are reduced per sensor and day: readings,
+    registered; each reading once) are reduced per sensor and day, before the
+    registry check, so a busy sensor is combined map-side: readings,
     invalid values (null, NaN or outside 0..100, such as fault codes),
     minimum and latest valid level, and whether the minimum fell below
     ``low``. The latest level is the value with the greatest time (ties by
@@ -310,13 +311,14 @@ def battery_health(
     v = F.col("temperature")
     valid = v.isNotNull() & ~F.isnan(v) & (v >= BATTERY_MIN) & (v <= BATTERY_MAX)
     rows = keyed(time_range_filter(readings.where(F.col("channel_id") == BATTERY_CHANNEL), start_us, end_us))
-    rows = rows.join(_registered_keys(registry.where(F.col("channel_id") == BATTERY_CHANNEL)), KEYS, "left_semi")
-    per_day = rows.groupBy("sensor_id", utc_day("date").alias("day")).agg(
+    # Reduce per sensor and day first (map-side), then keep registered sensors.
+    per_day = rows.groupBy(*KEYS, utc_day("date").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(F.when(valid, 0).otherwise(1)).cast("long").alias("invalid_values"),
         F.min(F.when(valid, v)).alias("min_level"),
         F.max(F.when(valid, F.struct(F.col("date").alias("d"), v.alias("v")))).alias("_last"),
     )
+    per_day = per_day.join(_registered_keys(registry.where(F.col("channel_id") == BATTERY_CHANNEL)), KEYS, "left_semi")
     return per_day.select(
         "sensor_id",
         "day",
