@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotwise.functions.batch_helpers import running_max_before
+from slotwise.functions.batch_helpers import run_summaries, running_max_in_runs
 from slotwise.functions.timeutil import HOUR_SECONDS, MICROS, bucket_start, floor_to, instant, utc_day
 from slotwise.operators.filters import keyed, time_range_filter
 from slotwise.operators.joins import KEYS, small_enough_to_broadcast
@@ -201,28 +201,51 @@ LATE_AFTER_SECONDS = 600
 def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Readings whose time is more than ``late_after_seconds`` behind any reading received before.
 
-    Arrival order is the table's row order as Spark scans it (partition, then
-    position). The running maximum of earlier times is a distributed prefix
-    scan: each scan partition computes its own running maximum in Arrow
-    batches, and the maximum over all earlier partitions comes from a table
-    with one row per partition. Nothing is shuffled but that small table.
+    Arrival order is the table's own order: files by name, rows by their
+    position in the file (``_metadata.file_name`` and ``row_index``), so it
+    does not depend on how Spark splits, packs or orders the files for a
+    scan. The running maximum of earlier times is a distributed prefix scan
+    without a shuffle of the readings: a first pass summarizes each run of
+    consecutive rows of one file within a scan partition (one small row
+    per run), a window over those summaries gives the maximum of all earlier
+    runs, and a second pass adds the running maximum within each run.
     """
     tagged = readings.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("arrival")
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    per_part = tagged.groupBy("_part").agg(F.max("date").alias("_part_max"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_part.select("_part", F.max("_part_max").over(earlier).alias("_earlier_max"))
-    schema = T.StructType([*tagged.schema.fields, T.StructField("_local_before", T.TimestampType())])
-    local = tagged.mapInPandas(running_max_before, schema)
-    joined = local.join(F.broadcast(prefix), "_part", "left")
+    summary_schema = "file string, first_row long, last_row long, max_date timestamp"
+    runs = tagged.select("_file", "_row", "date").mapInPandas(run_summaries, summary_schema)
+    earlier = Window.orderBy("file", "first_row").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = runs.select(
+        F.col("file").alias("_file"),
+        F.col("first_row").alias("_run_first"),
+        F.max("max_date").over(earlier).alias("_earlier_max"),
+    )
+    schema = T.StructType(
+        [
+            *tagged.schema.fields,
+            T.StructField("_run_first", T.LongType()),
+            T.StructField("_local_before", T.TimestampType()),
+        ]
+    )
+    local = tagged.mapInPandas(running_max_in_runs, schema)
+    joined = local.join(F.broadcast(prefix), ["_file", "_run_first"], "left")
     latest = F.greatest(F.col("_local_before"), F.col("_earlier_max"))
     behind = (F.unix_micros(latest) - F.unix_micros("date")) / F.lit(MICROS)
     return (
         joined.withColumn("latest_before", latest)
         .withColumn("behind_seconds", behind)
         .where(F.col("behind_seconds") > late_after_seconds)
-        .select("arrival", "sensor_id", "channel_id", "date", "temperature", "latest_before", "behind_seconds")
+        .select(
+            F.col("_file").alias("file_name"),
+            F.col("_row").alias("row_index"),
+            "sensor_id",
+            "channel_id",
+            "date",
+            "temperature",
+            "latest_before",
+            "behind_seconds",
+        )
     )
 
 

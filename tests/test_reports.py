@@ -269,3 +269,26 @@ def test_line_routing_survives_a_restart(spark, sf0001, scratch_dir):
     assert got_bad.count() + got_records.count() == lines.count()
     assert sorted(r.line_id for r in got_bad.collect()) == sorted(r.line_id for r in slot_json.quarantine(lines).collect())
     assert got_records.select("line_id").distinct().count() == got_records.count()
+
+
+def test_late_arrivals_follow_file_order_however_files_are_split_or_packed(spark, sf001, scratch_dir):
+    """Arrival order is files by name, rows by position, whatever the scan layout."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/readings.parquet")
+    folder = os.path.join(scratch_dir, "feed")
+    os.makedirs(folder)
+    bounds = [0, 5000, 5100, table.num_rows]
+    for i in range(3):
+        part = table.slice(bounds[i], bounds[i + 1] - bounds[i])
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"), row_group_size=2000)
+    pdf = pd.concat([pd.read_parquet(os.path.join(folder, f"part-{i}.parquet")) for i in range(3)], ignore_index=True)
+    behind = (pdf["date"].cummax().ffill().shift(1) - pdf["date"]).dt.total_seconds()
+    expected = sorted(behind[behind > feed_health.LATE_AFTER_SECONDS].round(3))
+    for split_bytes in ("16k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            got = feed_health.late_arrivals(spark.read.parquet(folder)).toPandas()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(got.behind_seconds.round(3)) == expected
