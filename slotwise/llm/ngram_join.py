@@ -151,8 +151,13 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 
 def _within_reach(percent: int) -> Column:
-    """Whether a pair can link, given how many n-grams each text shares with any other."""
-    most = F.least("common_a", "common_b")
+    """Whether a pair can link whose first common n-gram is the one at hand.
+
+    ``ahead`` counts a text's shared n-grams from that one on in the global
+    order; the pair has no more in common than that. A later common n-gram of
+    the pair may fail this test, but its first does not if they link.
+    """
+    most = F.least("ahead_a", "ahead_b")
     return 100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)
 
 
@@ -195,7 +200,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def _prefixes(alive: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """``gram, doc_id, n, common``: the rarest shared n-grams of each text, enough to meet every text it links with."""
+    """``gram, doc_id, n, altered, ahead``: the rarest shared n-grams of each text, enough to meet every text it links with."""
     grams = segments.select("doc_id", F.explode("grams").alias("gram"))
     held = grams.groupBy("gram").agg(F.count("*").alias("holders")).filter("holders > 1")
     needed = F.ceil(F.col("n") * percent / 100)
@@ -203,8 +208,9 @@ def _prefixes(alive: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         grams.join(held, "gram").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("ranked"))
         .join(alive, "doc_id")
         .withColumn("reach", (F.size("ranked") - needed + 1).cast("int")).filter("reach > 0")
-        .select("doc_id", "n", F.size("ranked").alias("common"), F.explode(F.slice("ranked", F.lit(1), F.col("reach"))).alias("g"))
-        .select(F.col("g.gram").alias("gram"), "doc_id", "n", "common")
+        .withColumn("common", F.size("ranked"))
+        .select("doc_id", "n", "common", F.posexplode(F.slice("ranked", F.lit(1), F.col("reach"))).alias("place", "g"))
+        .select(F.col("g.gram").alias("gram"), "doc_id", "n", (F.col("n") - F.col("common")).alias("altered"), (F.col("common") - F.col("place")).alias("ahead"))
     )
 
 
@@ -213,9 +219,9 @@ def _component_links(alive: DataFrame, segments: DataFrame, percent: int) -> Dat
     prefixes = stored(_prefixes(alive, segments, percent), "ngram-prefixes")
 
     hubs = prefixes.groupBy("gram").agg(
-        F.min(F.struct((F.col("n") - F.col("common")).alias("altered"), "doc_id", "n", "common")).alias("hub"), F.count("*").alias("k")
+        F.min(F.struct("altered", "doc_id", "n", "ahead")).alias("hub"), F.count("*").alias("k")
     ).filter("k > 1")
-    side = lambda name, origin="": [F.col(f"{origin}{c}").alias(f"{to}{name}") for c, to in (("doc_id", ""), ("n", "n_"), ("common", "common_"))]
+    side = lambda name, origin="": [F.col(f"{origin}{c}").alias(f"{to}{name}") for c, to in (("doc_id", ""), ("n", "n_"), ("ahead", "ahead_"))]
     votes = (
         prefixes.join(hubs, "gram").select(*side("a"), *side("b", "hub.")).filter("a <> b").filter(_within_reach(percent))
         .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("votes"))
