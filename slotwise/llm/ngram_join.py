@@ -33,6 +33,8 @@ from slotwise.llm.storage import documents, stored
 
 #: N-grams that one task of a fragment holds at a time, on average.
 FRAGMENT_NGRAMS = 4_000_000
+#: Fragments at least, so that small inputs are spread too.
+LEAST_FRAGMENTS = 32
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
 #: Document ids are broadcast to pick texts only up to this many; beyond it the join is shuffled.
@@ -177,7 +179,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     classes = prints.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
 
     total = prints.agg(F.sum("n")).first()[0] or 0
-    fragments = total // FRAGMENT_NGRAMS + 1
+    fragments = max(LEAST_FRAGMENTS, total // FRAGMENT_NGRAMS)
     shared = (
         docs.mapInArrow(_spread(size, fragments), "fragment long, prints binary, counts binary, grams binary")
         .groupBy("fragment").applyInArrow(_shared, "print long, shared long")
