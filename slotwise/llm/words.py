@@ -9,7 +9,7 @@ apart by 64-bit polynomial hashes, computed for a whole slice at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -62,16 +62,19 @@ class Texts:
     first: int
     data: np.ndarray
     offsets: np.ndarray
+    _sums: dict[bool, np.ndarray] = field(default_factory=dict)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
         """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes."""
-        values = (_FOLDED if fold_case else _EXACT)[self.data]
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
-        return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(values) + 1)[start])
+        if fold_case not in self._sums:
+            values = (_FOLDED if fold_case else _EXACT)[self.data]
+            sums = self._sums[fold_case] = np.zeros(len(values) + 1, np.uint64)
+            np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
+        sums = self._sums[fold_case]
+        return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(sums))[start])
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """How many flagged bytes each text has."""
