@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm.storage import documents, stored
+from slotwise.llm.storage import documents, stored, without_ids
 
 SHINGLE_WORDS = 5
 #: Share of an item's shingles that a document must hold.
@@ -96,7 +96,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs, find_leaks(docs, benchmark).select("doc_id").distinct())
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

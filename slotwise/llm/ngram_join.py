@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from slotwise.llm import words as w
 from slotwise.llm.components import connected_components
-from slotwise.llm.storage import documents, stored
+from slotwise.llm.storage import documents, stored, with_ids
 
 #: N-grams that one task of a fragment holds at a time, on average.
 FRAGMENT_NGRAMS = 4_000_000
@@ -37,8 +37,6 @@ FRAGMENT_NGRAMS = 4_000_000
 LEAST_FRAGMENTS = 32
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
-#: Document ids are broadcast to pick texts only up to this many; beyond it the join is shuffled.
-BROADCAST_IDS = 2_000_000
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[w.Texts, np.ndarray, np.ndarray]]:
@@ -134,12 +132,6 @@ def _segments(size: int) -> Callable:
     return run
 
 
-def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``."""
-    few = chosen.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(chosen) if few else chosen, "doc_id", "left_semi")
-
-
 def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a, b, n_a, n_b``) whose summed overlap reaches the similarity."""
     left = segments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -190,7 +182,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "ngram-alive",
     )
     segments = stored(
-        texts_of(docs, alive.select("doc_id")).dropDuplicates(["doc_id"]).mapInArrow(_segments(size), f"doc_id {id_type}, fragment long, grams array<long>"),
+        with_ids(docs, alive.select("doc_id")).dropDuplicates(["doc_id"]).mapInArrow(_segments(size), f"doc_id {id_type}, fragment long, grams array<long>"),
         "ngram-segments",
     )
     links = _component_links(alive, segments, percent)

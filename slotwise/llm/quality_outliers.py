@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slotwise.llm import words as w
-from slotwise.llm.storage import documents, stored
+from slotwise.llm.storage import documents, stored, without_ids
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
 
@@ -216,7 +216,7 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_regular_texts(docs: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     rejected = judge(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without_ids(docs, rejected)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Document ids are broadcast to pick texts only up to this many; beyond it the join is shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -34,3 +38,19 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def _by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    ids = stored(ids, "document-ids")
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
+    return _by_ids(docs, ids, "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``."""
+    return _by_ids(docs, ids, "left_anti")
