@@ -30,62 +30,3 @@ def _run_breaks(files, rows, last_file, last_row):
     if len(files) and last_file is not None:
         breaks[0] = not (files[0] == last_file and rows[0] == last_row + 1)
     return breaks
-
-
-def run_summaries(batches):
-    """Per maximal run of consecutive rows of one file in a scan partition: its file,
-    first and last row index, and largest ``date``."""
-    current = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        files, rows = pdf["_file"].to_numpy(), pdf["_row"].to_numpy()
-        last = (current[0], current[2]) if current else (None, None)
-        breaks = _run_breaks(files, rows, *last)
-        run = breaks.cumsum()
-        grouped = pd.DataFrame({"run": run, "file": files, "row": rows, "date": pdf["date"]}).groupby("run", sort=True)
-        done = []
-        for i, (_, g) in enumerate(grouped):
-            top = g["date"].max()
-            if i == 0 and current is not None and not breaks[0]:
-                current[2] = int(g["row"].iloc[-1])
-                if pd.notna(top) and (pd.isna(current[3]) or top > current[3]):
-                    current[3] = top
-                continue
-            if current is not None:
-                done.append(tuple(current))
-            current = [g["file"].iloc[0], int(g["row"].iloc[0]), int(g["row"].iloc[-1]), top]
-        if done:
-            yield pd.DataFrame(done, columns=["file", "first_row", "last_row", "max_date"])
-    if current is not None:
-        yield pd.DataFrame([tuple(current)], columns=["file", "first_row", "last_row", "max_date"])
-
-
-def running_max_in_runs(batches):
-    """For each row, the first row index of its run and the largest ``date`` of the
-    earlier rows of the same run (runs as in :func:`run_summaries`)."""
-    last_file, last_row, run_first, run_max = None, None, None, None
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(_run_first=pd.Series(dtype="int64"), _local_before=pd.Series(dtype="datetime64[ns]"))
-            continue
-        files, rows = pdf["_file"].to_numpy(), pdf["_row"].to_numpy()
-        breaks = _run_breaks(files, rows, last_file, last_row)
-        run = breaks.cumsum()
-        firsts = pd.Series(rows).where(pd.Series(breaks)).ffill()
-        if not breaks[0]:
-            firsts = firsts.fillna(run_first)
-        dates = pdf["date"].reset_index(drop=True)
-        # cummax() is NaT at null times; carrying the previous maximum skips them.
-        before = dates.groupby(run).transform(lambda d: d.cummax().ffill().shift(1))
-        if not breaks[0] and run_max is not None and pd.notna(run_max):
-            first_run = run == run[0]
-            carried = before[first_run].where(before[first_run].notna() & (before[first_run] > run_max), run_max)
-            before[first_run] = carried
-        out = pdf.reset_index(drop=True).assign(_run_first=firsts.astype("int64"), _local_before=before)
-        last_run = run == run[-1]
-        top = dates[last_run].max()
-        if not breaks[0] and bool(last_run[0]) and run_max is not None and pd.notna(run_max):
-            top = run_max if pd.isna(top) or run_max > top else top
-        last_file, last_row, run_first, run_max = files[-1], int(rows[-1]), int(firsts.iloc[-1]), top
-        yield out

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that has an even number of double quotes after it, i.e. one that is
-# not inside a quoted field.
-FIELD_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A quoted part of a line. A line with an odd number of quotes is quoted up to
+# its first one, so that only commas with an even number of quotes after them
+# separate fields.
+QUOTED = '"[^"]*+"'
+UNPAIRED = '^[^"]*+"'
 
 # Accepted time spellings: ISO date, 'T' or space, time with up to six fraction
 # digits, optional 'Z' or numeric offset.
@@ -36,7 +38,9 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of fields of a CSV line (commas outside double quotes, plus one)."""
-    return F.size(F.split(line, FIELD_COMMA, -1))
+    odd = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    paired = F.when(odd, F.regexp_replace(line, UNPAIRED, "x")).otherwise(line)
+    return F.size(F.split(F.regexp_replace(paired, QUOTED, "x"), ",", -1))
 
 
 def fields(line: Column, names: list[str]) -> Column:

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from slotwise.functions.batch_helpers import run_summaries, running_max_in_runs
 from slotwise.functions.timeutil import HOUR_SECONDS, MICROS, bucket_start, floor_to, instant, utc_day
 from slotwise.operators.filters import keyed, time_range_filter
 from slotwise.operators.joins import KEYS, small_enough_to_broadcast
@@ -196,40 +194,28 @@ FROM sensors s LEFT JOIN per USING (sensor_id)
 # A reading is late when its time is more than this far behind the latest
 # time received before it.
 LATE_AFTER_SECONDS = 600
+# Rows of one file whose order is settled in one group.
+BLOCK_ROWS = 100_000
 
 
 def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Readings whose time is more than ``late_after_seconds`` behind any reading received before.
 
-    Arrival order is the table's own order: files by name, rows by their
-    position in the file (``_metadata.file_name`` and ``row_index``), so it
-    does not depend on how Spark splits, packs or orders the files for a
-    scan. The running maximum of earlier times is a distributed prefix scan
-    without a shuffle of the readings: a first pass summarizes each run of
-    consecutive rows of one file within a scan partition (one small row
-    per run), a window over those summaries gives the maximum of all earlier
-    runs, and a second pass adds the running maximum within each run.
+    Arrival order is the table's own order: files by path, rows by their
+    position in the file. Rows are taken in fixed blocks of positions, so the
+    result does not depend on how Spark splits the files. The latest earlier
+    time is the maximum over all earlier blocks (a running maximum over one row
+    per block) and over the earlier rows of the same block.
     """
     tagged = readings.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    ).withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
+    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tagged.groupBy("_file", "_block").agg(F.max("date").alias("_max")).select(
+        "_file", "_block", F.max("_max").over(order).alias("_earlier_max")
     )
-    summary_schema = "file string, first_row long, last_row long, max_date timestamp"
-    runs = tagged.select("_file", "_row", "date").mapInPandas(run_summaries, summary_schema)
-    earlier = Window.orderBy("file", "first_row").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = runs.select(
-        F.col("file").alias("_file"),
-        F.col("first_row").alias("_run_first"),
-        F.max("max_date").over(earlier).alias("_earlier_max"),
-    )
-    schema = T.StructType(
-        [
-            *tagged.schema.fields,
-            T.StructField("_run_first", T.LongType()),
-            T.StructField("_local_before", T.TimestampType()),
-        ]
-    )
-    local = tagged.mapInPandas(running_max_in_runs, schema)
-    joined = local.join(F.broadcast(prefix), ["_file", "_run_first"], "left")
+    within = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    joined = tagged.withColumn("_local_before", F.max("date").over(within)).join(earlier, ["_file", "_block"])
     latest = F.greatest(F.col("_local_before"), F.col("_earlier_max"))
     behind = (F.unix_micros(latest) - F.unix_micros("date")) / F.lit(MICROS)
     return (
@@ -374,3 +360,37 @@ SELECT sensor_id, CAST(date AS DATE) AS day, count(*) AS readings,
        coalesce(min(v) FILTER (WHERE valid) < 20, false) AS low
 FROM r GROUP BY 1, 2
 """
+
+
+def stale(readings: DataFrame, registry: DataFrame, start_us: int, end_us: int, age_seconds: int) -> DataFrame:
+    """Registered sensors whose last counted reading is more than ``age_seconds`` before the end of the range.
+
+    Sensors never heard in the range are listed with nulls. Repeated rows change
+    nothing. Readings are reduced to one time per sensor and channel before
+    they meet the registry.
+    """
+    last = keyed(time_range_filter(readings, start_us, end_us)).groupBy(*KEYS).agg(F.max("date").alias("_last"))
+    heard = last.join(_registered_keys(registry), KEYS, "left_semi").groupBy("sensor_id").agg(F.max("_last").alias("last_reading"))
+    silent = (F.lit(end_us) - F.unix_micros("last_reading")) / F.lit(MICROS)
+    return (
+        registry.where(F.col("sensor_id").isNotNull()).select("sensor_id").distinct().join(heard, "sensor_id", "left")
+        .withColumn("silent_seconds", silent)
+        .where(F.col("last_reading").isNull() | (F.col("silent_seconds") > age_seconds))
+    )
+
+
+STALE_SENSORS_SQL = """
+WITH heard AS (
+  SELECT r.sensor_id, max(r.date) AS last_reading FROM readings r
+  WHERE r.date > TIMESTAMP '2026-03-01' AND r.date < TIMESTAMP '2026-04-01'
+    AND EXISTS (SELECT 1 FROM sensor_registry s WHERE s.sensor_id = r.sensor_id AND s.channel_id = r.channel_id)
+  GROUP BY 1)
+SELECT s.sensor_id, h.last_reading, epoch_us(TIMESTAMP '2026-04-01' - h.last_reading) / 1e6 AS silent_seconds
+FROM (SELECT DISTINCT sensor_id FROM sensor_registry WHERE sensor_id IS NOT NULL) s LEFT JOIN heard h USING (sensor_id)
+WHERE h.last_reading IS NULL OR h.last_reading < TIMESTAMP '2026-04-01' - INTERVAL 6 HOUR
+"""
+
+
+def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered sensors silent for more than six hours at the end of the period."""
+    return stale(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US, 6 * HOUR_SECONDS)

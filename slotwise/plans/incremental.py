@@ -61,11 +61,12 @@ class SlotReportTable:
             F.lit(None).cast("long").alias("_cnt"),
             F.lit(None).cast("long").alias("_rows"),
             F.lit(False).alias("has_data"),
+            F.lit(None).cast("string").alias("batch"),
         )
 
     def _write(self, rows: DataFrame) -> None:
         (
-            rows.repartition("day")
+            rows.repartition("day", F.hour("timeSlotStart"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
@@ -76,18 +77,27 @@ class SlotReportTable:
         """Start the table as the report over no readings: placeholders only."""
         self._write(self._empty_rows(self._spine()))
 
-    def apply(self, batch: DataFrame) -> list[date]:
-        """Merge a batch of readings into the table; returns the days replaced."""
+    def apply(self, batch: DataFrame, batch_id: str | None = None) -> list[date]:
+        """Merge a batch of readings into the table; returns the days replaced.
+
+        With a ``batch_id`` the call can be repeated: every day keeps the ids of
+        the batches merged into it, written together with its rows, and a day
+        that has the id already is left as it is.
+        """
         parts = located_partials(batch, self.registry, self.start_us, self.end_us, self.seconds)
         parts = parts.select(F.col("slot").alias("timeSlotStart"), "location", *STATE).withColumn(
             "day", utc_day("timeSlotStart")
         )
+        if batch_id is not None:
+            done = self.spark.read.parquet(self.path).where(F.col("batch") == batch_id).select("day").distinct()
+            parts = parts.join(done, "day", "left_anti")
         parts = parts.checkpoint()
         days = parts.select("day").distinct()
         if days.isEmpty():
             return []
         days = F.broadcast(days) if self._n_days() <= 100_000 else days
-        current = self.spark.read.parquet(self.path).join(days, "day", "left_semi").where("has_data")
+        stored = self.spark.read.parquet(self.path).join(days, "day", "left_semi")
+        current = stored.where("has_data")
         merged = (
             current.select("day", "timeSlotStart", "location", *STATE)
             .unionByName(parts)
@@ -100,16 +110,22 @@ class SlotReportTable:
                 F.sum("_rows").alias("_rows"),
             )
             .withColumn("has_data", F.lit(True))
+            .withColumn("batch", F.lit(None).cast("string"))
         )
         empty = self._empty_rows(self._spine().join(days, "day", "left_semi"))
         # Both sides mark placeholders apart by location; the fill is decided per day and slot.
-        filled = gap_fill(merged, empty, ["day", "timeSlotStart"]).checkpoint()
+        filled = gap_fill(merged, empty, ["day", "timeSlotStart"])
+        filled = filled.unionByName(stored.where("batch IS NOT NULL"))
+        if batch_id is not None:
+            merged_now = days.select("day", F.lit(batch_id).alias("batch"), F.lit(False).alias("has_data"))
+            filled = filled.unionByName(merged_now, allowMissingColumns=True)
+        filled = filled.checkpoint()
         self._write(filled)
         return sorted(r["day"] for r in days.collect())
 
     def report(self) -> DataFrame:
         """The current table as slot-report rows, ordered by slot, then location."""
-        rows = self.spark.read.parquet(self.path)
+        rows = self.spark.read.parquet(self.path).where("batch IS NULL")
         data = F.col("has_data")
         return rows.orderBy("timeSlotStart", F.coalesce(F.col("location"), F.lit(""))).select(
             "timeSlotStart",

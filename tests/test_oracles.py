@@ -34,6 +34,7 @@ CASES = [
     (feed_health.sensor_silence, feed_health.SENSOR_SILENCE_SQL),
     (feed_health.sensor_error_codes, feed_health.SENSOR_ERROR_CODES_SQL),
     (feed_health.battery_health_daily, feed_health.BATTERY_HEALTH_DAILY_SQL),
+    (feed_health.stale_sensors, feed_health.STALE_SENSORS_SQL),
 ]
 
 
