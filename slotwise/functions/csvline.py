@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A quoted part of a line. A line with an odd number of quotes is quoted up to
 # its first one, so that only commas with an even number of quotes after them
@@ -26,6 +27,10 @@ ZONE_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
 NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+# A whole number; surrounding spaces are allowed.
+WHOLE_SHAPE = r"^\s*[+-]?\d+\s*$"
+
+
 def without_cr(line: Column) -> Column:
     """The line without a final carriage return."""
     return F.regexp_replace(line, "\r$", "")
@@ -60,3 +65,20 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_SHAPE), F.trim(text).try_cast("double")).when(
         F.trim(text) == "NaN", F.lit(float("nan"))
     )
+
+
+def parse_as(text: Column, dtype: T.DataType) -> Column:
+    """The text as a value of ``dtype``, or null where it is none.
+
+    Times and decimal numbers are spelled as in readings files, whole numbers
+    with digits only; other types are cast.
+    """
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, T.TimestampType):
+        return parse_time(text)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return parse_number(text).cast(dtype)
+    if isinstance(dtype, T.IntegralType):
+        return F.when(text.rlike(WHOLE_SHAPE), F.trim(text).try_cast(dtype))
+    return text.try_cast(dtype)

@@ -8,6 +8,7 @@ epoch and no result depends on the session time zone: a 15-minute slot is
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ DAY_SECONDS = 24 * 60 * 60
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def parse_instant(text: str) -> int:
-    """Epoch microseconds of an ISO local time; a time without offset is UTC."""
+def parse_instant(text: str, zone: str = "UTC") -> int:
+    """Epoch microseconds of an ISO time; a time without offset is local time in ``zone``."""
     value = datetime.fromisoformat(text)
     if value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
+        value = value.replace(tzinfo=ZoneInfo(zone))
     delta = value - _EPOCH
     return (delta.days * 86_400 + delta.seconds) * MICROS + delta.microseconds
 

@@ -21,9 +21,9 @@ from slotwise.sources import tables
 REPORT_ORDER = ["timeSlotStart", "location"]
 
 
-def _bounds(start, end) -> tuple[int, int]:
-    start_us = parse_instant(start) if isinstance(start, str) else int(start)
-    end_us = parse_instant(end) if isinstance(end, str) else int(end)
+def _bounds(start, end, zone: str = "UTC") -> tuple[int, int]:
+    start_us = parse_instant(start, zone) if isinstance(start, str) else int(start)
+    end_us = parse_instant(end, zone) if isinstance(end, str) else int(end)
     check_bounds(start_us, end_us)
     return start_us, end_us
 

@@ -21,8 +21,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from slotwise.functions.csvline import field_count, fields, is_blank, parse_number, parse_time, without_cr
+from slotwise.functions.csvline import field_count, fields, is_blank, parse_as, parse_number, parse_time, without_cr
 
 REGISTRY_FIELDS = ["sensor_id", "channel_id", "channel_type", "location"]
 READINGS_FIELDS = ["sensor_id", "channel_id", "date", "temperature"]
@@ -66,6 +67,20 @@ def parse_untyped(lines: DataFrame) -> DataFrame:
     return _parsed(lines, UNTYPED_FIELDS).select(*[F.col(f"_f.{n}").alias(n) for n in UNTYPED_FIELDS])
 
 
+def parse_with_schema(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Rows of CSV lines under any flat schema, whose columns take the fields in order.
+
+    A field that is no value of its column's type is null and leaves the
+    others as they are; missing fields are null, and fields beyond the schema
+    are ignored.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    names = [f"f{i}" for i in range(len(schema.fields))]
+    parsed = _parsed(lines, names)
+    return parsed.select(*[parse_as(F.col(f"_f.{n}"), f.dataType).alias(f.name) for n, f in zip(names, schema.fields)])
+
+
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Typed readings from CSV lines; an unparsable time or value becomes null."""
     return _parsed(lines, READINGS_FIELDS).select(
@@ -166,3 +181,8 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files under ``path`` as string columns ``_c0`` to ``_c3``."""
     return parse_untyped(read_lines(spark, path))
+
+
+def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The header-less CSV files under ``path`` as a table with the given flat schema."""
+    return parse_with_schema(read_lines(spark, path), schema)

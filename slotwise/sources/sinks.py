@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotwise.functions.timeutil import epoch_micros, wallclock_text
@@ -62,12 +63,13 @@ def require_committed(spark: SparkSession, path: str) -> None:
         raise IncompleteOutput(f"{path} has no commit marker; its run is missing or did not finish")
 
 
-def slot_json_frame(report: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Slot-report rows as written to JSON: ``yyyy-MM-ddTHH:mm:ss`` without offset."""
+def slot_json_frame(report: DataFrame, keep: tuple[str, ...] = (), zone: str = "UTC") -> DataFrame:
+    """Slot-report rows as written to JSON: local ``yyyy-MM-ddTHH:mm:ss`` of ``zone`` without offset."""
     dtype = report.schema["timeSlotStart"].dataType
+    start = F.col("timeSlotStart") if zone == "UTC" else F.from_utc_timestamp("timeSlotStart", zone)
     return report.select(
         *keep,
-        wallclock_text(epoch_micros("timeSlotStart", dtype)).alias("timeSlotStart"),
+        wallclock_text(epoch_micros(start, dtype)).alias("timeSlotStart"),
         *[c for c in SLOT_FIELDS if c != "timeSlotStart"],
     )
 
@@ -78,9 +80,12 @@ def write_json_lines(
     order_by: list[str],
     single_file: bool = True,
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Write ``df`` as JSON lines replacing ``path``; null fields are written.
 
+    ``options`` are passed on to Spark's JSON writer (such as ``compression``).
+
     With ``single_file`` the rows go to one output file (one per partition
     folder when ``partition_by`` is given), in ``order_by`` order. That last
     step runs in as many tasks as there are output files; without it the
@@ -91,7 +96,7 @@ def write_json_lines(
         out = (df.repartition(*parts) if parts else df.repartition(1)).sortWithinPartitions(*parts, *order_by)
     else:
         out = df.orderBy(*parts, *order_by)
-    writer = out.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = out.write.mode("overwrite").option("ignoreNullFields", "false").options(**(options or {}))
     if parts:
         writer = writer.partitionBy(*parts)
     writer.json(path)

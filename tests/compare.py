@@ -6,7 +6,7 @@ import math
 import os
 from datetime import date, datetime, timezone
 
-TABLES = ["sensor_registry", "readings", "reading_lines", "registry_lines", "slot_lines"]
+TABLES = ["sensor_registry", "readings", "reading_arrivals", "reading_lines", "registry_lines", "slot_lines"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -87,3 +87,9 @@ def assert_matches(df, data_dir: str, sql: str, ordered: bool = False) -> None:
     spark_rows = [tuple(r) for r in df.collect()]
     ok, msg = rows_equal(spark_rows, duck, ordered=ordered)
     assert ok, msg
+
+
+def assert_same_rows(df, other) -> None:
+    assert df.columns == other.columns, f"columns differ: {df.columns} vs {other.columns}"
+    ok, msg = rows_equal([tuple(r) for r in df.collect()], [tuple(r) for r in other.collect()])
+    assert ok, msg

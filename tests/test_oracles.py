@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from slotwise.plans import feed_health, reading_reports, registry_audit, rollups, slot_report, slot_variants
+from slotwise.plans import corrections, feed_health, location_reports, reading_reports, registry_audit, rollups, slot_report, slot_variants
 from tests.compare import assert_matches
 
 CASES = [
@@ -35,6 +35,10 @@ CASES = [
     (feed_health.sensor_error_codes, feed_health.SENSOR_ERROR_CODES_SQL),
     (feed_health.battery_health_daily, feed_health.BATTERY_HEALTH_DAILY_SQL),
     (feed_health.stale_sensors, feed_health.STALE_SENSORS_SQL),
+    (location_reports.location_status, location_reports.LOCATION_STATUS_SQL),
+    (location_reports.occupancy_periods, location_reports.OCCUPANCY_PERIODS_SQL),
+    (location_reports.sensor_drift_check, location_reports.SENSOR_DRIFT_CHECK_SQL),
+    (corrections.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
 ]
 
 
