@@ -21,31 +21,30 @@ def daily_rollup_of(report: DataFrame) -> DataFrame:
     return merge_slots(report, DAY_SECONDS)
 
 
-def _report_for(spark: SparkSession, data_dir: str, bucket_seconds: int) -> DataFrame:
-    """The standard-period slot report, partitioned by the rollup bucket it is merged into."""
+def _report_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard-period slot report in no particular order."""
     return compute_slot_report(
         tables.readings(spark, data_dir),
         tables.registry(spark, data_dir),
         period.START_US,
         period.END_US,
         ordered=False,
-        bucket_seconds=bucket_seconds,
     )
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup of the standard-period slot report, pairwise running average."""
-    return hourly_rollup_of(_report_for(spark, data_dir, HOUR_SECONDS))
+    return hourly_rollup_of(_report_for(spark, data_dir))
 
 
 def hourly_rollup_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rollup whose average is the count-weighted mean of the slot means."""
-    return hourly_rollup_of(_report_for(spark, data_dir, HOUR_SECONDS), mean="weighted")
+    return hourly_rollup_of(_report_for(spark, data_dir), mean="weighted")
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollup of the standard-period slot report."""
-    return daily_rollup_of(_report_for(spark, data_dir, DAY_SECONDS))
+    return daily_rollup_of(_report_for(spark, data_dir))
 
 
 _SLOTS_CTE = """
@@ -122,7 +121,7 @@ def rollup_consistency(readings, registry, start, end) -> DataFrame:
     start_us, end_us = _bounds(start, end)
     parts = located_partials(readings, registry, start_us, end_us, SLOT_SECONDS)
     stats = parts.select(F.col("slot").alias("timeSlotStart"), "location", *slot_stats_columns())
-    report = report_from_stats(readings.sparkSession, stats, start_us, end_us, ordered=False, bucket_seconds=HOUR_SECONDS)
+    report = report_from_stats(readings.sparkSession, stats, start_us, end_us, ordered=False)
     rollup = merge_slots(report, HOUR_SECONDS).select(
         F.col("timeSlotStart").alias("hour"),
         "location",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.timeutil import SLOT_SECONDS, bucket_micros, check_bounds, parse_instant
+from slotwise.functions.timeutil import SLOT_SECONDS, check_bounds, parse_instant
 from slotwise.operators.aggregates import located_partials, slot_stats_columns
 from slotwise.operators.spine import empty_slot_rows, gap_fill
 from slotwise.plans import period
@@ -44,17 +44,11 @@ def compute_slot_report(
     end,
     seconds: int = SLOT_SECONDS,
     ordered: bool = True,
-    bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """Gap-filled slot report, ordered by slot, then location (unless ``ordered`` is false).
-
-    With ``bucket_seconds`` (and no ordering) the rows are hash-partitioned by
-    the coarser bucket holding each slot and carry it as ``_bucket`` (epoch
-    microseconds), ready for a rollup to that bucket without another shuffle.
-    """
+    """Gap-filled slot report, ordered by slot, then location (unless ``ordered`` is false)."""
     start_us, end_us = _bounds(start, end)
     stats = compute_slot_stats(readings, registry, start_us, end_us, seconds)
-    return report_from_stats(readings.sparkSession, stats, start_us, end_us, seconds, ordered, bucket_seconds)
+    return report_from_stats(readings.sparkSession, stats, start_us, end_us, seconds, ordered)
 
 
 def report_from_stats(
@@ -64,7 +58,6 @@ def report_from_stats(
     end_us: int,
     seconds: int = SLOT_SECONDS,
     ordered: bool = True,
-    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """The gap-filled report from slot statistics (as :func:`compute_slot_stats` gives them)."""
     data_rows = stats.select(
@@ -78,11 +71,6 @@ def report_from_stats(
         F.lit(1).alias("presenceCnt"),
     )
     empty = empty_slot_rows(spark, start_us, end_us, seconds)
-    if bucket_seconds and not ordered:
-        def bucket(df):
-            return df.withColumn("_bucket", bucket_micros(F.unix_micros("timeSlotStart"), bucket_seconds))
-
-        return gap_fill(bucket(data_rows), bucket(empty), ["timeSlotStart"], cluster_by=["_bucket"])
     return gap_fill(data_rows, empty, ["timeSlotStart"], REPORT_ORDER if ordered else None)
 
 

@@ -109,7 +109,7 @@ class SlotStore:
             recs = _winners(current.select(*recs.columns).unionByName(recs))
         merged = recs.checkpoint()
         (
-            merged.repartition("day")
+            merged.repartition("day", F.hour("timeSlotStart"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

@@ -69,9 +69,8 @@ def test_registry_is_broadcast_only_within_its_bound(spark, sf001):
     assert pre_aggregate.search(plan)
 
 
-def test_rollup_reuses_the_gap_fill_partitioning(spark, sf001):
-    plan = formatted_plan(rollups.hourly_rollup(spark, sf001))
-    tree = plan.split("\n\n")[0]
-    # Registry weights, slot statistics, the hour buckets shared by gap filling
-    # and the rollup, and the final ordering: no exchange between fill and rollup.
-    assert len(re.findall(r"- Exchange \(", tree)) == 4
+@pytest.mark.parametrize("query", [rollups.hourly_rollup, rollups.daily_rollup], ids=["hour", "day"])
+def test_rollups_never_shuffle_by_bucket_alone(spark, sf001, query):
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", formatted_plan(query(spark, sf001)))
+    columns = [re.findall(r"(\w+)#\d+", k) for k in keys]
+    assert ["_bucket", "location"] in columns and ["_bucket"] not in columns
