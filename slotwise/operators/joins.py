@@ -105,6 +105,21 @@ def split_hot_join(readings: DataFrame, weights: DataFrame, hot: list, splits: i
     return salted.drop("_hot").join(spread.drop("_hot"), [*KEYS, "_salt"], "inner").drop("_salt")
 
 
+# Join keys that every sensor's rows are spread over where hot ones can't be looked up first.
+SPLITS = 8
+
+
+def spread_join(readings: DataFrame, weights: DataFrame, splits: int = SPLITS) -> DataFrame:
+    """Shuffle join of readings to weights with every key spread over ``splits`` keys.
+
+    For streams, which cannot be sampled for hot keys: a busy sensor's rows go
+    to several tasks, at the price of ``splits`` copies of the weights.
+    """
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long")))
+    salted = readings.withColumn("_salt", F.pmod(F.xxhash64("date", "temperature"), F.lit(splits)))
+    return salted.join(weights.withColumn("_salt", salts), [*KEYS, "_salt"], "inner").drop("_salt")
+
+
 def enrich(readings: DataFrame, registry: DataFrame, max_rows: int | None = None) -> DataFrame:
     """One row per reading and matching registry row, with location and channel type.
 

@@ -32,6 +32,21 @@ from slotwise.plans.slot_report import _bounds
 STATE = ["_min", "_max", "_sum", "_cnt", "_rows"]
 
 
+def printed_report(rows: DataFrame) -> DataFrame:
+    """Slot-report rows from partial statistics; a row without ``has_data`` is a slot's placeholder."""
+    data = F.col("has_data")
+    return rows.select(
+        "timeSlotStart",
+        F.coalesce(F.col("location"), F.lit("")).alias("location"),
+        F.when(data, F.coalesce(F.nanvl(F.col("_min"), F.lit(0.0)), F.lit(0.0))).otherwise(0.0).alias("tempMin"),
+        F.when(data, F.coalesce(F.col("_max"), F.lit(0.0))).otherwise(0.0).alias("tempMax"),
+        F.when(data, F.coalesce(mean(), F.lit(0.0))).otherwise(0.0).alias("tempAvg"),
+        F.when(data, F.col("_cnt")).otherwise(F.lit(0)).cast("long").alias("tempCnt"),
+        data.alias("presence"),
+        data.cast("int").alias("presenceCnt"),
+    )
+
+
 class SlotReportTable:
     """A slot-report table at ``path`` for fixed bounds and registry."""
 
@@ -126,15 +141,4 @@ class SlotReportTable:
     def report(self) -> DataFrame:
         """The current table as slot-report rows, ordered by slot, then location."""
         rows = self.spark.read.parquet(self.path).where("batch IS NULL")
-        data = F.col("has_data")
-        return rows.orderBy("timeSlotStart", F.coalesce(F.col("location"), F.lit(""))).select(
-            "timeSlotStart",
-            F.coalesce(F.col("location"), F.lit("")).alias("location"),
-            F.when(data, F.coalesce(F.nanvl(F.col("_min"), F.lit(0.0)), F.lit(0.0))).otherwise(0.0).alias("tempMin"),
-            F.when(data, F.coalesce(F.col("_max"), F.lit(0.0))).otherwise(0.0).alias("tempMax"),
-            F.when(data, F.coalesce(mean(), F.lit(0.0))).otherwise(0.0).alias("tempAvg"),
-            F.when(data, F.col("_cnt")).otherwise(F.lit(0)).cast("long").alias("tempCnt"),
-            data.alias("presence"),
-            data.cast("int").alias("presenceCnt"),
-        )
-
+        return printed_report(rows).orderBy("timeSlotStart", "location")

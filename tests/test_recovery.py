@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.csvline import field_count
 from slotwise.plans import jobs
+from slotwise.plans.deliveries import DeliveredReports
 from slotwise.plans.incremental import SlotReportTable
-from slotwise.plans.slot_report import compute_slot_report
+from slotwise.plans.rollups import hourly_rollup_of
+from slotwise.plans.slot_report import compute_slot_report, compute_slot_stats
 from slotwise.sources import slot_json
 from slotwise.streaming import slot_stats as stream
+from tests.compare import assert_same_rows
 
 START, END = "2026-03-01T00:00:00", "2026-03-02T00:00:00"
 
@@ -81,3 +84,38 @@ def test_a_stream_run_to_its_end_twice_repeats_nothing(spark, scratch_dir):
     _tables(spark, range(14, 18))[1].write.mode("append").parquet(source)
     more = run()
     assert len(more) == len(set(more)) == 48 and run() == more
+
+
+def test_a_stream_with_a_large_registry_equals_the_batch(spark, sf0001, scratch_dir):
+    from slotwise.operators.joins import BROADCAST_MAX_ROWS_SETTING
+    from slotwise.plans import period
+    from slotwise.sources import tables
+
+    registry, readings = tables.registry(spark, sf0001), tables.readings(spark, sf0001)
+    expected = compute_slot_stats(readings, registry, period.START_US, period.END_US)
+    paths = stream.StreamPaths(checkpoint=scratch_dir + "/checkpoint", output=scratch_dir + "/out")
+    readings.write.parquet(scratch_dir + "/in")
+    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "0")
+    try:
+        rows = stream.run_to_end(spark, scratch_dir + "/in", registry, period.START_US, period.END_US, paths)
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
+    assert_same_rows(stream.as_slot_stats(rows), expected)
+
+
+def test_deliveries_count_each_file_once(spark, scratch_dir):
+    registry, first = _tables(spark, range(1, 4))
+    second = _tables(spark, [3, 9])[1]
+    a, b = first.withColumn("file_name", F.lit("a.csv")), second.withColumn("file_name", F.lit("b.csv"))
+    reports = DeliveredReports(spark, registry, START, END, scratch_dir + "/reports")
+    assert reports.deliver(a) and not reports.deliver(a)
+    before = reports.hourly_report().collect()
+    # What a delivery leaves that stopped before its end: a version that no file belongs to.
+    spark.read.parquet(scratch_dir + "/reports/hours/version=1").limit(3).write.parquet(scratch_dir + "/reports/hours/version=2")
+    assert reports.hourly_report().collect() == before
+    assert reports.deliver(a.unionByName(b))
+    expected = compute_slot_report(first.unionByName(second), registry, START, END)
+    assert_same_rows(reports.slot_report(), expected)
+    assert_same_rows(reports.hourly_report(), hourly_rollup_of(expected))
+    refreshed = spark.read.parquet(scratch_dir + "/reports/slots/version=2")
+    assert {r[0] for r in refreshed.select(F.hour("hour")).collect()} == {3, 9}
