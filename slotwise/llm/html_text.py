@@ -58,25 +58,45 @@ def _is_aside(tag: str, attrs: str, in_article: bool) -> bool:
     return False
 
 
-def read_page(html: str, main_text: bool = True) -> Page:
-    """The page's text blocks with white space joined and character references decoded.
+def _add_block(blocks: list[str], parts: list[str]) -> None:
+    """Move the collected text to ``blocks``, with white space joined and character references decoded."""
+    if parts:
+        text = " ".join(unescape("".join(parts)).split())
+        parts.clear()
+        if text:
+            blocks.append(text)
+
+
+def visible_blocks(html: str) -> list[str]:
+    """All visible text of the page in blocks, menus and other furniture included."""
+    blocks: list[str] = []
+    parts: list[str] = []
+    position = 0
+    for match in _TOKEN.finditer(html):
+        if match.start() > position:
+            parts.append(html[position : match.start()])
+        position = match.end()
+        tag = match["tag"]
+        if tag and (tag := tag.lower()) == "br":
+            parts.append(" ")
+        elif tag in BLOCKS:
+            _add_block(blocks, parts)
+    parts.append(html[position:])
+    _add_block(blocks, parts)
+    return blocks
+
 
-    With ``main_text`` only text of ``article`` or ``main`` elements counts, if
-    the page has any, and menus, notices, forms and other furniture are left
-    out; otherwise all visible text does.
+def read_page(html: str) -> Page:
+    """The page's main text in blocks, and its element subtrees.
+
+    Only text of ``article`` or ``main`` elements counts, if the page has any,
+    and menus, notices, forms and other furniture are left out.
     """
     page, parts = Page(), []
-    wanted = main_text and re.search(r"<(?:article|main)\b", html, re.I) is not None
+    wanted = re.search(r"<(?:article|main)\b", html, re.I) is not None
     stack: list[tuple[str, bool, bool, int, int, int]] = []  # tag, aside, article, first block, tokens before, their hash
     asides = articles = tokens = state = position = 0
 
-    def flush() -> None:
-        if parts:
-            text = " ".join(unescape("".join(parts)).split())
-            parts.clear()
-            if text:
-                page.blocks.append(text)
-
     def close(to: int) -> None:
         nonlocal asides, articles
         while len(stack) > to:
@@ -103,7 +123,7 @@ def read_page(html: str, main_text: bool = True) -> Page:
             continue
         is_block = tag in BLOCKS
         if is_block:
-            flush()
+            _add_block(page.blocks, parts)
         if match["end"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -113,7 +133,7 @@ def read_page(html: str, main_text: bool = True) -> Page:
             if is_block and stack and stack[-1][0] == "p":
                 close(len(stack) - 1)
             article = tag in ("article", "main")
-            aside = main_text and _is_aside(tag, match["attrs"], articles > 0)
+            aside = _is_aside(tag, match["attrs"], articles > 0)
             if (aside or article or tag in CONTAINERS) and tag not in VOID:
                 stack.append((tag, aside, article, len(page.blocks), tokens, state))
                 asides += aside
@@ -121,6 +141,6 @@ def read_page(html: str, main_text: bool = True) -> Page:
         tokens, state = tokens + 1, (state * _BASE + xxhash.xxh64_intdigest(match[0])) & _MARK
     if position < len(html) and not asides and (articles or not wanted):
         parts.append(html[position:])
-    flush()
+    _add_block(page.blocks, parts)
     close(0)
     return page

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slotwise.llm.html_text import read_page
+from slotwise.llm.html_text import visible_blocks
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, refers_to string, target_uri string, date string, "
@@ -81,7 +81,7 @@ def _text(body: bytes, content_type: str) -> str:
         text = body.decode(charset, "replace")
     except LookupError:
         text = body.decode("utf-8", "replace")
-    return text if kind == "text/plain" else "\n".join(read_page(text, main_text=False).blocks)
+    return text if kind == "text/plain" else "\n".join(visible_blocks(text))
 
 
 def _record(source: dict[str, str], kind: str, content_type: str, block: bytes, payload: str) -> tuple:
