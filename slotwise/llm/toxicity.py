@@ -3,9 +3,10 @@
 Insult stems are learned from labelled texts. Where a text holds a stem or a
 threat, its clause is read by small transducers for negation, reported speech,
 targets and threats, composed into one automaton. The path through the clause
-gives the match a context (such as ``negated``), and how reliable each context
-is was learned from the labelled texts too. A text's score joins the evidence
-of its matched clauses; words outside such clauses never count.
+gives the match a context (such as ``negated``). How reliable each context is
+for stems of each strength was learned from the labelled texts too. A text's
+score joins the evidence of its matched clauses; words outside such clauses
+never count.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from slotwise.llm.storage import documents, stored
 #: Labelled texts that stems and context weights are learned from, at most.
 TRAINING_ROWS = 12_000
 STEM_LENGTHS = (4, 5, 6, 8)
-#: A stem needs this many toxic texts, at most this share of other texts, and
-#: this many different words before it, so that the vocabulary of a much-copied
-#: toxic text does not pass for insults.
-MIN_TEXTS, MAX_OTHERS, MIN_CONTEXTS = 6, 0.01, 6
+#: A stem needs this many toxic texts, and odds of being in a toxic text that are
+#: this many times the usual ones, also two standard errors lower. Clean texts may
+#: hold it too: they quote and negate insults, which is for the contexts to tell.
+MIN_TEXTS, MIN_ODDS = 6, 1.5
+#: Different words before a stem in toxic texts, so that the vocabulary of a
+#: much-copied toxic text does not pass for insults.
+MIN_CONTEXTS = 6
 MAX_STEMS = 5_000
 
 CLASSES = {
@@ -165,11 +169,14 @@ def learn_stems(training: DataFrame) -> Stems:
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     each = F.explode(F.array_distinct(F.split(lowered, r"[^\p{L}]+"))).alias("word")
     stems = F.explode(F.array(*[F.substring("word", 1, n) for n in STEM_LENGTHS])).alias("stem")
+    labelled = training.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).first()
+    odds = MIN_ODDS * ((labelled["toxic"] or 0) + 0.5) / (labelled["texts"] - (labelled["toxic"] or 0) + 0.5)
+    error = F.sqrt(F.col("precision") * (1 - F.col("precision")) / (F.col("texts") + 1))
     counts = (
         training.select("doc_id", "toxic", each).filter(F.length("word") >= STEM_LENGTHS[0]).select("doc_id", "toxic", stems).distinct()
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         .withColumn("precision", (F.col("toxic") + 0.2) / (F.col("texts") + 1))
-        .filter((F.col("toxic") >= MIN_TEXTS) & (F.col("texts") - F.col("toxic") <= MAX_OTHERS * F.col("texts")))
+        .filter((F.col("toxic") >= MIN_TEXTS) & (F.col("precision") - 2 * error >= odds / (1 + odds)))
         .orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS)
     )
     weights = {row["stem"]: row["precision"] for row in counts.collect()}
@@ -185,20 +192,25 @@ def learn_stems(training: DataFrame) -> Stems:
     return Stems({row["stem"]: weights[row["stem"]] for row in varied.collect() if row["stem"] in weights})
 
 
+def _kind(context: str, weight: float) -> str:
+    """A match's context with its strength in fifths, so that doubtful stems are not trusted like sure ones."""
+    return f"{context} {min(round(5 * weight), 5)}"
+
+
 def _evidence(stems: Stems) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contexts = [None] * len(batch)
             for texts in w.slices(batch.column("text")):
                 for k, found in clause_matches(texts, stems).items():
-                    contexts[texts.first + k] = max(found, key=lambda match: match[1])[0]
+                    contexts[texts.first + k] = _kind(*max(found, key=lambda match: match[1]))
             yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(contexts, pa.string())], ["toxic", "context"])
 
     return run
 
 
 def learn_contexts(training: DataFrame, stems: Stems) -> dict[str | None, float]:
-    """How likely a text is toxic given the context of its strongest match (None: no match)."""
+    """How likely a text is toxic given the context and strength of its strongest match (None: no match)."""
     rows = training.select("text", "toxic").mapInArrow(_evidence(stems), "toxic int, context string")
     return {
         row["context"]: (row["toxic"] + 0.5) / (row["n"] + (1.0 if row["context"] else 10.0))
@@ -215,8 +227,9 @@ def _scores(stems: Stems, contexts: dict[str | None, float]) -> Callable:
             for texts in w.slices(batch.column("text")):
                 for k, found in clause_matches(texts, stems).items():
                     clean = 1 - prior
-                    for context, weight in found:
-                        clean *= 1 - 0.99 * (contexts[context] if context in contexts else min(weight, 1.0))
+                    # Matches of one kind count once: its rate was learned from whole texts, repeats included.
+                    for kind, weight in {_kind(*match): match[1] for match in found}.items():
+                        clean *= 1 - 0.99 * (contexts[kind] if kind in contexts else min(weight, 1.0))
                     score[texts.first + k] = 1 - clean
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(score)], ["doc_id", "held_out", "score"])
 

@@ -73,6 +73,23 @@ def test_clause_contexts():
     assert toxicity.read_clause([("target", 0.6), ("report", 0.6)]) == ("", 0.0)
 
 
+def _insulting_texts(insult: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
+    """Texts and toxic labels made up for the tests: 160 insults, 4 denials and 600 harmless texts."""
+    draw = random.Random(4)
+    words = lambda: " ".join(f"{draw.choice(['river', 'stone', 'quiet', 'walks'])}{draw.choice('abcdefghijklmn')}" for _ in range(12))
+    texts = [f"{words()}. What a {words()} {insult} that was. {words()}" for _ in range(160)]
+    texts += [f"{words()}. This was never a {words()} {insult} at all. {words()}" for _ in range(4)]
+    texts += [f"{words()}. What a {words()} bridge that was. {words()}" for _ in range(600)]
+    return list(enumerate(texts)), [(k, int(k < 160)) for k in range(len(texts))]
+
+
+def test_insults_that_clean_texts_deny_are_learned(spark):
+    texts, labels = _insulting_texts("blockhead")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    scored = toxicity.score_texts(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert {r.doc_id for r in scored.filter("predicted = 1").collect()} == set(range(160))
+
+
 def test_other_notations_of_phone_numbers():
     model = personal_data.trained_model()
     assert personal_data.masked("call (784) 555-9263 in room 12, version 4.0.", model) == "call <phone> in room 12, version 4.0."
