@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from slotwise.llm.storage import documents, stored
 #: Labelled texts that stems and context weights are learned from, at most.
 TRAINING_ROWS = 12_000
 STEM_LENGTHS = (4, 5, 6, 8)
+#: Words of this length are learned too, but only match as whole words.
+SHORT_WORD = 3
 #: A stem needs this many toxic texts, and odds of being in a toxic text that are
 #: this many times the usual ones, also two standard errors lower. Clean texts may
 #: hold it too: they quote and negate insults, which is for the contexts to tell.
@@ -91,30 +94,30 @@ def read_clause(kinds: list[tuple[str, float]]) -> tuple[str, float]:
 
 @dataclass
 class Stems:
-    """Insult stems with their weights, and their hashes by length in bytes."""
+    """Insult stems with their weights, and their hashes by length in bytes and whether they must be whole words."""
 
     weights: dict[str, float]
 
     def __post_init__(self) -> None:
-        by_length: dict[int, list[bytes]] = {}
+        by_length: dict[tuple[int, bool], list[bytes]] = {}
         for stem in [*self.weights, *CLASSES["threat"].split()]:
-            by_length.setdefault(len(stem.encode()), []).append(stem.encode())
+            by_length.setdefault((len(stem.encode()), len(stem) <= SHORT_WORD), []).append(stem.encode())
         self.hashes = {}
-        for length, stems in by_length.items():
+        for (length, whole), stems in by_length.items():
             ends = np.arange(len(stems) + 1) * length
             texts = w.Texts(0, np.frombuffer(b"".join(stems), np.uint8), ends)
-            self.hashes[length] = np.sort(texts.span_hashes(ends[:-1], ends[1:], True))
+            self.hashes[length, whole] = np.sort(texts.span_hashes(ends[:-1], ends[1:], True))
         self.lengths = sorted({len(stem) for stem in self.weights})
 
     def weight(self, word: str) -> float:
-        return max((self.weights.get(word[:n], 0.0) for n in self.lengths if n <= len(word)), default=0.0)
+        return max((self.weights.get(word[:n], 0.0) for n in self.lengths if n == len(word) or SHORT_WORD < n < len(word)), default=0.0)
 
     def matches(self, texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Text number and byte position of each word that begins with a stem."""
-        doc, start, end = texts.runs(_NOT_LETTER[texts.data])
+        doc, start, end = texts.runs(_not_letters(texts.data))
         hit = np.zeros(len(doc), bool)
-        for length, hashes in self.hashes.items():
-            long_enough = np.flatnonzero(end - start >= length)
+        for (length, whole), hashes in self.hashes.items():
+            long_enough = np.flatnonzero(end - start == length if whole else end - start >= length)
             found = texts.span_hashes(start[long_enough], start[long_enough] + length, True)
             place = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
             hit[long_enough[hashes[place] == found]] = True
@@ -125,6 +128,40 @@ _NOT_LETTER = np.ones(256, bool)
 _NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+@lru_cache(maxsize=1)
+def _other_characters() -> np.ndarray:
+    """Whether each code point is something else than a letter."""
+    return np.array([not chr(code).isalpha() for code in range(0x110000)])
+
+
+def _not_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to characters that are not letters."""
+    breaks = _NOT_LETTER[data]
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    for length in (2, 3, 4):
+        at = lead[size == length]
+        if len(at):
+            code = data[at].astype(np.int32) & (0x7F >> length)
+            for k in range(1, length):
+                code = code << 6 | data[at + k] & 0x3F
+            at = at[_other_characters()[code]]
+            for k in range(length):
+                breaks[at + k] = True
+    return breaks
+
+
+def _read_word(word: str, stems: Stems) -> Iterator[tuple[str, float]]:
+    """Classes and weights of a lower-case word; what an apostrophe joins counts as words of their own, unless listed as one."""
+    if word in _CLASS_OF and not stems.weight(word):
+        yield _CLASS_OF[word], 0.6
+        return
+    for part in word.split("'"):
+        weight = stems.weight(part)
+        if weight or part in _CLASS_OF:
+            yield ("insult", weight) if weight else (_CLASS_OF[part], 0.6)
+
+
 def clause_matches(texts: w.Texts, stems: Stems) -> dict[int, list[tuple[str, float]]]:
     """Context and weight of each clause with a stem or threat, by text number."""
     found: dict[int, list[tuple[str, float]]] = {}
@@ -141,11 +178,8 @@ def clause_matches(texts: w.Texts, stems: Stems) -> dict[int, list[tuple[str, fl
         stop = min((x for x in (data.find(mark, at) for mark in (b".", b"!", b"?", b";", b":", b"\n")) if x >= 0), default=len(data))
         read_to[k] = first + stop
         kinds = []
-        for word in _WORD.findall(data[begin:stop].decode("utf-8", "replace").lower()):
-            weight = stems.weight(word)
-            kind = "insult" if weight else _CLASS_OF.get(word)
-            if kind:
-                kinds.append((kind, weight or 0.6))
+        for word in _WORD.findall(data[begin:stop].decode("utf-8", "replace").lower().replace("’", "'")):
+            kinds += _read_word(word, stems)
         context, weight = read_clause(kinds)
         if context:
             found.setdefault(k, []).append((context, weight))
@@ -173,7 +207,7 @@ def learn_stems(training: DataFrame) -> Stems:
     odds = MIN_ODDS * ((labelled["toxic"] or 0) + 0.5) / (labelled["texts"] - (labelled["toxic"] or 0) + 0.5)
     error = F.sqrt(F.col("precision") * (1 - F.col("precision")) / (F.col("texts") + 1))
     counts = (
-        training.select("doc_id", "toxic", each).filter(F.length("word") >= STEM_LENGTHS[0]).select("doc_id", "toxic", stems).distinct()
+        training.select("doc_id", "toxic", each).filter(F.length("word") >= SHORT_WORD).select("doc_id", "toxic", stems).distinct()
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         .withColumn("precision", (F.col("toxic") + 0.2) / (F.col("texts") + 1))
         .filter((F.col("toxic") >= MIN_TEXTS) & (F.col("precision") - 2 * error >= odds / (1 + odds)))

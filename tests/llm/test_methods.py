@@ -6,7 +6,9 @@ import random
 import re
 from itertools import combinations
 
-from slotwise.llm import ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules
+import pyarrow as pa
+
+from slotwise.llm import ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
 
 
 def _texts(count: int, seed: int) -> list[str]:
@@ -90,6 +92,15 @@ def test_insults_that_clean_texts_deny_are_learned(spark):
     assert {r.doc_id for r in scored.filter("predicted = 1").collect()} == set(range(160))
 
 
+def test_insults_next_to_any_punctuation_are_found():
+    stems = toxicity.Stems({"idiot": 0.9, "sot": 0.9})
+    texts = ["¡idiota!", "“idiot”", "«idiot»", "—idiot", "l’idiot", "l'idiot", "c’est un sot", "çidiot", "sottise", "éidiot 😀idiot"]
+    found = {}
+    for part in words.slices(pa.array(texts)):
+        found |= toxicity.clause_matches(part, stems)
+    assert sorted(found) == [0, 1, 2, 3, 4, 5, 6, 9]
+
+
 def test_other_notations_of_phone_numbers():
     model = personal_data.trained_model()
     assert personal_data.masked("call (784) 555-9263 in room 12, version 4.0.", model) == "call <phone> in room 12, version 4.0."
