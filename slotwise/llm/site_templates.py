@@ -1,8 +1,9 @@
 """Main text of web pages without the furniture of their sites.
 
 Element subtrees are hashed and counted per host over all pages; a subtree that
-many pages of a host repeat is part of the site's template and is deleted with
-its text. Elements that are furniture by their own name (menus, forms, adverts,
+a good part of a host's pages repeat is part of the site's template and is
+deleted with its text. Pages with the same main text count once, so copies of an
+article do not turn its parts into a template. Elements that are furniture by their own name (menus, forms, adverts,
 comments) are left out on any page.
 """
 
@@ -11,14 +12,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.html_text import Page, read_page
 from slotwise.llm.storage import documents, stored
 
-#: Pages of one host that must repeat a subtree before it counts as template.
-TEMPLATE_PAGES = 10
+#: Different pages of one host that must repeat a subtree before it counts as
+#: template, and the share of the host's different pages that they must exceed.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.1
 #: Template tables are broadcast up to this many hosts' subtrees, and shuffled beyond.
 BROADCAST_SUBTREES = 500_000
 
@@ -33,13 +36,17 @@ def _signed(value: int) -> int:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The subtrees of each page with a hash of its main text, and a null subtree for the page itself."""
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, hashes, contents = [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-            found = {_signed(subtree) for subtree, first, last in read_page(html.as_py() or "").subtrees if last > first}
+            page = read_page(html.as_py() or "")
+            found = [None, *{_signed(subtree) for subtree, first, last in page.subtrees if last > first}]
             hosts += [host] * len(found)
             hashes += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["host", "subtree"])
+            contents += [_signed(xxhash.xxh64_intdigest("\n".join(page.blocks).encode("utf-8", "replace")))] * len(found)
+        columns = [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(contents, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "subtree", "content"])
 
 
 def _main_text(page: Page, templates: set[int]) -> str:
@@ -65,11 +72,14 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host, templates``: the hashes of the subtrees that at least ``TEMPLATE_PAGES`` pages of the host repeat."""
+    """``host, templates, subtrees``: the hashes of the subtrees that enough different pages of the host repeat, and their number."""
+    is_page = F.col("subtree").isNull()
     return (
-        pages.select(_host(), "html").mapInArrow(_subtrees, "host string, subtree long")
-        .groupBy("host", "subtree").agg(F.count("*").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
-        .groupBy("host").agg(F.collect_list("subtree").alias("templates"), F.count("*").alias("subtrees"))
+        pages.select(_host(), "html").mapInArrow(_subtrees, "host string, subtree long, content long")
+        .groupBy("host", "subtree").agg(F.countDistinct("content").alias("pages")).filter(is_page | (F.col("pages") >= TEMPLATE_PAGES))
+        .groupBy("host").agg(F.max(F.when(is_page, F.col("pages"))).alias("all"), F.collect_list(F.when(~is_page, F.struct("subtree", "pages"))).alias("common"))
+        .select("host", F.filter("common", lambda s: s["pages"] > TEMPLATE_SHARE * F.col("all"))["subtree"].alias("templates"))
+        .withColumn("subtrees", F.size("templates")).filter("subtrees > 0")
     )
 
 

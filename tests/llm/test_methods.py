@@ -113,6 +113,16 @@ def test_repeated_subtrees_are_deleted(spark):
     assert {r.text for r in texts} == {f"Story {k} with its own long text of many words" for k in range(12)}
 
 
+def test_parts_of_copied_or_few_articles_stay(spark):
+    story = lambda k: f"<p>Story {k} with its own long text of many words</p>"
+    copied = [("http://a.example/x", f"<body>{story(0)}<ul><li>First point</li></ul>")] * 12 + [("http://a.example/x", f"<body>{story(k)}") for k in range(1, 4)]
+    shared = [("http://b.example/x", f"<body>{story(k)}" + "<ul><li>Shared point</li></ul>" * (k < 10)) for k in range(150)]
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(copied + shared)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in site_templates.extract_main_text(pages).collect()}
+    assert all(texts[k].endswith("\nFirst point") for k in range(12))
+    assert [k for k in range(150) if texts[15 + k].endswith("\nShared point")] == list(range(10))
+
+
 def test_longest_rule_wins(spark):
     rows = [(1, "http://www.Example.com/en/x"), (2, "http://m.example.com/en/x?y"), (3, "http://a.net/es/"), (4, "http://a.net/es"), (5, "http://b.com")]
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_rules.SITE_RULES).collect()
