@@ -30,12 +30,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never belong to the main text.
 ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
 ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form navigation search".split())
-#: Words in class or id names that mark page furniture.
+#: Class or id names that mark page furniture, alone or joined with each other and with ``NAME_PARTS``.
 ASIDE_NAMES = frozenset(
     "ad ads adbox advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal "
     "nav navbar navigation newsletter notice notices pager pagination popup promo promotion related replies reply respond share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or how furniture stands. Names with any other word, such as
+#: ``has-sidebar`` or ``content-with-sidebar``, can belong to the content as well.
+NAME_PARTS = frozenset(
+    "area article articles bar block bottom box button buttons container form inner item items left links list main post posts primary right "
+    "secondary section site slot top unit wrap wrapper".split()
+)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK, _BASE = (1 << 64) - 1, 0x9E3779B97F4A7C15
 
@@ -48,12 +54,22 @@ class Page:
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
 
-def _is_aside(tag: str, attrs: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
-        return True
+def _is_aside_tag(tag: str, in_article: bool) -> bool:
+    return tag in ASIDE_TAGS or (tag == "header" and not in_article)
+
+
+def _is_aside_name(name: str) -> bool:
+    words = set(re.findall("[a-z]+", name))
+    return not ASIDE_NAMES.isdisjoint(words) and words <= ASIDE_NAMES | NAME_PARTS
+
+
+def _is_named_aside(tag: str, attrs: str, in_article: bool) -> bool:
+    """Whether class, id or role mark furniture. They never do for the page as a whole or for an article that is not within another."""
+    if tag in ("html", "body", "main") or (tag == "article" and not in_article):
+        return False
     for name, *values in _NAMES.findall(attrs) if "=" in attrs else ():
-        words = re.split(r"[^a-z]+", "".join(values).lower())
-        if not ASIDE_ROLES.isdisjoint(words) if name.lower() == "role" else not ASIDE_NAMES.isdisjoint(words):
+        names = "".join(values).lower().split()
+        if not ASIDE_ROLES.isdisjoint(names) if name.lower() == "role" else any(map(_is_aside_name, names)):
             return True
     return False
 
@@ -90,12 +106,15 @@ def read_page(html: str) -> Page:
     """The page's main text in blocks, and its element subtrees.
 
     Only text of ``article`` or ``main`` elements counts, if the page has any,
-    and menus, notices, forms and other furniture are left out.
+    and menus, notices, forms and other furniture are left out. What holds the
+    page's first article is no furniture, whatever its name; later articles in
+    such elements are comments or related stories.
     """
     page, parts = Page(), []
     wanted = re.search(r"<(?:article|main)\b", html, re.I) is not None
     stack: list[tuple[str, bool, bool, int, int, int]] = []  # tag, aside, article, first block, tokens before, their hash
     asides = articles = tokens = state = position = 0
+    found = False
 
     def close(to: int) -> None:
         nonlocal asides, articles
@@ -133,7 +152,11 @@ def read_page(html: str) -> Page:
             if is_block and stack and stack[-1][0] == "p":
                 close(len(stack) - 1)
             article = tag in ("article", "main")
-            aside = _is_aside(tag, match["attrs"], articles > 0)
+            aside = _is_aside_tag(tag, articles > 0) or _is_named_aside(tag, match["attrs"], articles > 0)
+            if article and not found:
+                stack = [(name, was and _is_aside_tag(name, False), *rest) for name, was, *rest in stack]
+                asides = sum(entry[1] for entry in stack)
+                found = not asides
             if (aside or article or tag in CONTAINERS) and tag not in VOID:
                 stack.append((tag, aside, article, len(page.blocks), tokens, state))
                 asides += aside

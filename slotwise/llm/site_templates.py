@@ -3,8 +3,8 @@
 Element subtrees are hashed and counted per host over all pages; a subtree that
 a good part of a host's pages repeat is part of the site's template and is
 deleted with its text. Pages with the same main text count once, so copies of an
-article do not turn its parts into a template. Elements that are furniture by their own name (menus, forms, adverts,
-comments) are left out on any page.
+article do not turn its parts into a template. Elements that are furniture by
+their own name (menus, forms, adverts, comments) are left out on any page.
 """
 
 from __future__ import annotations

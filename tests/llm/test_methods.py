@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from slotwise.llm import ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
+from slotwise.llm import html_text, ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
 
 
 def _texts(count: int, seed: int) -> list[str]:
@@ -123,6 +123,19 @@ def test_parts_of_copied_or_few_articles_stay(spark):
     assert [k for k in range(150) if texts[15 + k].endswith("\nShared point")] == list(range(10))
 
 
+def test_names_do_not_hide_the_article():
+    story = "<p>The story</p>"
+    for html in (
+        f'<body class="has-sidebar">{story}', f'<body class="sidebar">{story}', f'<div id="content-with-sidebar">{story}</div>',
+        f'<article class="post comments-open">{story}</article>', f'<article class="promo">{story}</article>', f'<div class="widget"><main>{story}</main></div>',
+        f'<div class="widget"><div class="ad">Buy</div><article>{story}<div class="ad">Buy</div></article></div>',
+        f'<article>{story}</article><div id="comments"><article class="comment">Nice</article></div>',
+        f'<main>{story}<article class="comment">Nice</article><section class="related-posts"><article>More</article></section></main>',
+        f'<div class="cookie-banner">Accept</div><ul class="share-buttons"><li>Send</ul>{story}',
+    ):
+        assert html_text.read_page(html).blocks == ["The story"], html
+
+
 def test_longest_rule_wins(spark):
     rows = [(1, "http://www.Example.com/en/x"), (2, "http://m.example.com/en/x?y"), (3, "http://a.net/es/"), (4, "http://a.net/es"), (5, "http://b.com")]
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_rules.SITE_RULES).collect()
