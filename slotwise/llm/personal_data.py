@@ -5,8 +5,8 @@ A candidate segment of up to ``MAX_TOKENS`` tokens is scored as a whole, by
 features of its full text (its shape, digit count, check digit, the word
 before it), and dynamic programming picks the boundaries and types with the
 highest total. The model is trained on strings that a seeded generator spells
-in many ways, so it also finds notations that the patterns miss. Pattern
-matches always stay; the model adds spans beside them.
+in many ways, alone and in lists, so it also finds notations that the patterns
+miss. Pattern matches always stay; the model adds spans beside them.
 """
 
 from __future__ import annotations
@@ -104,14 +104,12 @@ class SegmentModel:
     def __init__(self) -> None:
         self.weights: dict[tuple[int, str], float] = defaultdict(float)
 
-    def segments(self, text: str, tokens: list[tuple[int, int]], before: str) -> list[tuple[int, int, int, list[str]]]:
-        """All candidates ``first token, end token, type, features``."""
-        found = []
-        for i in range(len(tokens)):
-            cue = text[slice(*tokens[i - 1])] if i else before
-            for j in range(i + 1, min(len(tokens), i + MAX_TOKENS) + 1):
-                names = _features(text[tokens[i][0] : tokens[j - 1][1]], cue, j - i)
-                found += [(i, j, kind, names) for kind in range(-1 if j == i + 1 else 0, len(KINDS))]
+    def segments(self, text: str, tokens: list[tuple[int, int]], before: str, i: int) -> list[tuple[int, int, int, list[str]]]:
+        """The candidates ``first token, end token, type, features`` that begin with token ``i``."""
+        found, cue = [], text[slice(*tokens[i - 1])] if i else before
+        for j in range(i + 1, min(len(tokens), i + MAX_TOKENS) + 1):
+            names = _features(text[tokens[i][0] : tokens[j - 1][1]], cue, j - i)
+            found += [(i, j, kind, names) for kind in range(-1 if j == i + 1 else 0, len(KINDS))]
         return found
 
     def score(self, kind: int, names: list[str]) -> float:
@@ -120,10 +118,11 @@ class SegmentModel:
     def best(self, text: str, tokens: list[tuple[int, int]], before: str) -> list[tuple[int, int, int]]:
         """Token ranges and types of the entities in the best segmentation."""
         total, back = [0.0] + [-math.inf] * len(tokens), [None] * (len(tokens) + 1)
-        for i, j, kind, names in sorted(self.segments(text, tokens, before), key=lambda s: s[:3]):
-            value = total[i] + (self.score(kind, names) - MARGIN if kind >= 0 else 0.0)
-            if value > total[j]:
-                total[j], back[j] = value, (i, kind)
+        for first in range(len(tokens)):
+            for i, j, kind, names in self.segments(text, tokens, before, first):
+                value = total[i] + (self.score(kind, names) - MARGIN if kind >= 0 else 0.0)
+                if value > total[j]:
+                    total[j], back[j] = value, (i, kind)
         found, j = [], len(tokens)
         while j:
             i, kind = back[j]
@@ -134,7 +133,7 @@ class SegmentModel:
 
     def learn(self, text: str, tokens: list[tuple[int, int]], before: str, truth: set[tuple[int, int, int]], rate: float) -> None:
         """One gradient step on the log-likelihood of the true segmentation."""
-        candidates = self.segments(text, tokens, before)
+        candidates = [c for i in range(len(tokens)) for c in self.segments(text, tokens, before, i)]
         scores = [self.score(kind, names) for _, _, kind, names in candidates]
         n = len(tokens)
         ahead, behind = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
@@ -175,13 +174,32 @@ def _spelled_examples(count: int) -> Iterator[tuple[str, str, int]]:
         ]), -1
 
 
+def _listed_examples(examples: list[tuple[str, str, int]]) -> Iterator[tuple[str, list[tuple[str, int]]]]:
+    """Each example alone, and lists of three of a type, every other one after an example of plain text: the word before, strings and types."""
+    for before, text, kind in examples:
+        yield before, [(text, kind)]
+    plain = [text for _, text, kind in examples if kind < 0]
+    for kind in range(len(KINDS)):
+        alike = [example for example in examples if example[2] == kind]
+        for k in range(0, len(alike), 3):
+            yield alike[k][0], [(plain[k], -1)] * (k % 2) + [(text, kind) for _, text, _ in alike[k : k + 3]]
+
+
 @lru_cache(maxsize=1)
 def trained_model() -> SegmentModel:
-    model, examples = SegmentModel(), list(_spelled_examples(150))
+    model, examples = SegmentModel(), []
+    for before, parts in _listed_examples(list(_spelled_examples(150))):
+        truth, at = set(), 0
+        for part, kind in parts:
+            end = at + len(part.split())
+            truth |= {(at, end, kind)} if kind >= 0 else set()
+            at = end
+        text = " ".join(part for part, _ in parts)
+        examples.append((text, [m.span() for m in _TOKEN.finditer(text)], before, truth))
+    random.Random(8).shuffle(examples)
     for rate in (0.5, 0.3, 0.2, 0.1):
-        for before, text, kind in examples:
-            tokens = [m.span() for m in _TOKEN.finditer(text)]
-            model.learn(text, tokens, before, {(0, len(tokens), kind)} if kind >= 0 else set(), rate)
+        for example in examples:
+            model.learn(*example, rate)
     model.weights = dict(model.weights)
     return model
 
@@ -196,7 +214,7 @@ def _runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
             begin -= 1
         space = _SPACE.search(text, mark.end())
         stop = at = space.start() if space else len(text)
-        if run and not (begin == end + 1 and len(run) < 4 * MAX_TOKENS):
+        if run and begin != end + 1:
             yield _word_before(text, run[0][0]), run
             run = []
         end = stop

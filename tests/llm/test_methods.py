@@ -106,6 +106,15 @@ def test_other_notations_of_phone_numbers():
     assert personal_data.masked("call (784) 555-9263 in room 12, version 4.0.", model) == "call <phone> in room 12, version 4.0."
 
 
+def test_every_number_of_a_long_list_is_found():
+    model = personal_data.trained_model()
+    for ahead in ("", "7 "):
+        # Phone numbers made up for the test.
+        listed = "\n".join(f"(555) {k}-4567" for k in range(123, 173))
+        # The 7 may be left or taken for a country code.
+        assert personal_data.masked(ahead + listed, model).removeprefix(ahead) == "\n".join(["<phone>"] * 50)
+
+
 def test_repeated_subtrees_are_deleted(spark):
     shared = "<div><p>Subscribe for daily stories</p></div>"
     rows = [(k, "http://a.example/x", f"<body>{shared}<div><p>Story {k} with its own long text of many words</p></div>") for k in range(12)]
