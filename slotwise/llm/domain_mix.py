@@ -43,12 +43,17 @@ def _terms(text: str) -> tuple[Column, Column]:
 
 
 def learn_vocabulary(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """``term, w0, w1, ...``: each term's evidence for each domain; the empty term carries the domains' frequencies."""
+    """``term, w0, w1, ...``: each term's evidence for each domain.
+
+    The empty term carries the domains' frequencies, equal ones if no text is labelled.
+    """
     chosen = labelled.filter(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     count = [F.sum((F.col("domain") == d).cast("double")).alias(f"n{k}") for k, d in enumerate(domains)]
     terms = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", F.explode(_terms("text")[1]).alias("term"))
     counted = stored(terms.groupBy("term").agg(*count, F.count("*").alias("texts")), "mix-terms")
     totals = counted.filter("term = ''").first()
+    if not totals:
+        counted = docs.sparkSession.range(1).select(F.lit("").alias("term"), *[F.lit(0.0).alias(f"n{k}") for k in range(len(domains))], F.lit(0).alias("texts"))
     sizes = [max(totals[f"n{k}"], 0.5) if totals else 1.0 for k in range(len(domains))]
     usual = [size / sum(sizes) for size in sizes]
     logs = [F.log((F.col(f"n{k}") + PSEUDO_TEXTS * u) / ((F.col("texts") + PSEUDO_TEXTS) * u)) for k, u in enumerate(usual)]
@@ -107,11 +112,15 @@ def fit_rates(members: DataFrame, shares: list[float]) -> Column:
         gap = np.array([now[f"t{d}"] / total - shares[d] for d in range(k)])
         if np.abs(gap).max() <= TOLERANCE:
             break
-        overlap = 1e-9 * np.eye(k)
+        overlap = np.zeros((k, k))
         for a, b in pairs:
             overlap[a, b] += now[f"g{a}_{b}"] / total
             overlap[b, a] = overlap[a, b]
-        steps.append(np.linalg.solve(overlap, gap).tolist())
+        # Where documents do not differ between domains no step can help, and the least-squares step is zero.
+        step = np.linalg.lstsq(overlap, gap, rcond=1e-9)[0]
+        if np.abs(step).max() <= 1e-9:
+            break
+        steps.append(step.tolist())
     return _rate(steps, k)
 
 
@@ -121,7 +130,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     ``labelled`` has ``doc_id`` and ``domain``; ``domains`` maps each domain to
     the document's posterior; ``rate`` says how many times to sample the
     document on average. Targets are shares and need not sum to 1. Domains that
-    no labelled document has are left out and the others keep their ratio.
+    no labelled document has are left out and the others keep their ratio;
+    without any labelled document every domain is as likely and all rates are 1.
     Repeated rows of an id are one document; null and empty texts have no
     tokens and the domains' frequencies as posterior.
     """

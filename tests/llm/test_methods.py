@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from slotwise.llm import html_text, ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
+from slotwise.llm import domain_mix, html_text, ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
 
 
 def _texts(count: int, seed: int) -> list[str]:
@@ -145,6 +145,14 @@ def test_names_do_not_hide_the_article():
         assert html_text.read_page(html).blocks == ["The story"], html
 
 
+def test_rates_without_labels_cover_every_document(spark):
+    docs = spark.createDataFrame([(1, "a river"), (2, "two quiet stones"), (3, None)], "doc_id long, text string")
+    for labels in ([], [(9, "clean")]):
+        rates = domain_mix.mix_to_targets(docs, spark.createDataFrame(labels, "doc_id long, domain string")).collect()
+        assert sorted((r.doc_id, r.n_tokens, round(r.rate, 6)) for r in rates) == [(1, 2, 1.0), (2, 3, 1.0), (3, 0, 1.0)]
+        assert all(abs(p - 1 / 3) < 1e-9 for r in rates for p in r.domains.values())
+
+
 def test_longest_rule_wins(spark):
     rows = [(1, "http://www.Example.com/en/x"), (2, "http://m.example.com/en/x?y"), (3, "http://a.net/es/"), (4, "http://a.net/es"), (5, "http://b.com")]
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_rules.SITE_RULES).collect()
