@@ -1,8 +1,9 @@
 """Secret scan: named patterns, and a randomness test battery for other tokens.
 
-Long tokens with digits are tested against the alphabet of their inferred
-encoding: a chi-squared test of uniformity, a runs test and a test of serial
-correlation. Text, names and paths fail such tests and keys do not. The
+Long tokens are tested against the alphabet of their inferred encoding: a
+chi-squared test of uniformity, a runs test, a test of serial correlation and
+one of the letter pairs that are common in words. Text, names and paths fail
+such tests and keys do not. The
 Benjamini-Hochberg procedure sets, per length band, how small a p-value must be
 for a token to be dismissed, so at most ``FALSE_DISMISSALS`` of the dismissed
 tokens are expected to be random after all. Short tokens, where tests are weak,
@@ -24,8 +25,8 @@ from slotwise.llm.storage import documents, stored
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 HEX_RUN = "[0-9a-f]{32,}"
-#: Runs of 20 or more token characters with a digit among them.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}"
+#: Runs of 16 or more token characters. Under 20 they need a letter: card numbers, times and record numbers are no keys.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?![0-9+/_-]{16,19}(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{16,}+={0,2}"
 KINDS = ["assign", "access", "hex", "random"]
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -33,15 +34,25 @@ _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHI
 ENCODINGS = [
     ("[0-9a-f]+", _DIGITS + "abcdef"),
     ("[0-9A-F]+", _DIGITS + "ABCDEF"),
+    ("[a-z]+", _LOWER),
+    ("[A-Z]+", _UPPER),
+    ("[A-Za-z]+", _UPPER + _LOWER),
     ("[A-Z2-7]+=*", _UPPER + "234567"),
     ("[0-9a-z]+", _DIGITS + _LOWER),
     ("[0-9A-Za-z]+", _DIGITS + _UPPER + _LOWER),
     ("[0-9A-Za-z+/]+=*", _UPPER + _LOWER + _DIGITS + "+/"),
     (".*", _UPPER + _LOWER + _DIGITS + "+/-_"),
 ]
+#: Letter pairs that make up most of English, French, German and Spanish words.
+COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma "
+    "si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo "
+    "ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op sa ke av ag ap gr od bo sp rd do uc ei ov rm ep tt sc "
+    "da cr cl du qu ue au eu ux ck ht hr eh tz zu"
+)
 FALSE_DISMISSALS = 0.01
 #: Lower bounds of the length bands.
-LENGTH_BANDS = [20, 32, 64, 256]
+LENGTH_BANDS = [16, 20, 32, 64, 256]
 
 
 def _located(text: Column, pattern: str, kept) -> Column:
@@ -67,8 +78,19 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _wordless(text: Column) -> Column:
+    """Bound on the chance that random letters hold as many common pairs as the text does (Chernoff's); 1 for hexadecimal digits."""
+    usual = len(set(COMMON_PAIRS.split())) / 26**2
+    pairs = F.filter(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda k: F.lower(F.substring(text, k, F.lit(2)))), lambda p: p.rlike("^[a-z]{2}$"))
+    n = F.size(pairs).cast("double")
+    share = F.size(F.filter(pairs, lambda p: F.position(p, F.lit(COMMON_PAIRS)) > 0)) / F.greatest(n, F.lit(1.0))
+    rest = F.greatest(1 - share, F.lit(1e-12))
+    bound = F.exp(-n * (share * F.log(share / usual) + rest * F.log(rest / (1 - usual))))
+    return F.when((share > usual) & ~text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), bound).otherwise(1.0)
+
+
 def randomness(token: str) -> Column:
-    """p-value of the column ``token`` being uniform random in its encoding: the smallest of three tests, corrected for their number."""
+    """p-value of the column ``token`` being uniform random in its encoding: the smallest of four tests, corrected for their number."""
     symbols, text = F.rtrim(F.col(token), F.lit("=")), F.col(token)
     alphabet = reduce(lambda rest, e: F.when(text.rlike(f"^(?:{e[0]})$"), F.lit(e[1])).otherwise(rest), reversed(ENCODINGS), F.lit(ENCODINGS[-1][1]))
     size, n = F.length(alphabet).cast("double"), F.length(symbols).cast("double")
@@ -85,7 +107,7 @@ def randomness(token: str) -> Column:
     streaks = 2 * _tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
     products = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
     serial = 2 * _tail(F.abs(products) / (F.sqrt(n - 1) * (size * size - 1) / 12))
-    return F.least(F.lit(1.0), 3 * F.least(uneven, streaks, serial))
+    return F.least(F.lit(1.0), 4 * F.least(uneven, streaks, serial, _wordless(text)))
 
 
 def _band(length: Column) -> Column:

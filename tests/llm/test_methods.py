@@ -69,6 +69,18 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert all(found[k] == "" for k in range(40, 80))
 
 
+def test_keys_of_letters_and_short_keys_are_found(spark):
+    # Keys made up for the test.
+    draw = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(draw.choice(letters + "0123456789" * (k % 2)) for _ in range(20 - 4 * (k % 2))) for k in range(60)]
+    words = "internationalization responsibilities Geschwindigkeitsbegrenzung constitutionnellement desafortunadamente 4857528076036215".split()
+    docs = spark.createDataFrame(list(enumerate(f"see {x} there" for x in keys + words)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs).collect()}
+    assert sum(found[k] == f"random:4:{4 + len(key)}" for k, key in enumerate(keys)) >= 57
+    assert all(found[60 + k] == "" for k in range(len(words)))
+
+
 def test_clause_contexts():
     assert toxicity.read_clause([("insult", 0.9)]) == ("insult", 0.9)
     assert toxicity.read_clause([("negation", 0.6), ("insult", 0.9)]) == ("negated insult", 0.45)
