@@ -2,7 +2,8 @@
 
 Each text gets a vector of transformed statistics. For every language and
 source the minimum-covariance-determinant estimate of location and scatter is
-computed over all of its texts, and texts at a large Mahalanobis distance from
+computed over all of its texts and drawn towards that of the whole language, the
+more so the fewer texts the group has. Texts at a large Mahalanobis distance from
 their group are rejected. The concentration steps run as Spark aggregations:
 rows are summed per group and distance bin, and the bins nearest the centre
 that hold ``CORE_SHARE`` of the group give the next estimate. A group, however
@@ -29,8 +30,8 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 CORE_SHARE = 0.6
 #: Concentration steps; the estimate settles after two or three.
 STEPS = 4
-#: Groups with fewer texts are pooled over the sources of their language.
-MIN_GROUP = 200
+#: The whole language counts as so many texts in the estimate of each of its sources.
+LANGUAGE_TEXTS = 50
 #: A text farther than this from its group's centre is rejected.
 MAX_DISTANCE = 7.5
 #: Smallest standard deviation assumed for each feature, so that a statistic
@@ -139,7 +140,30 @@ def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, j in _PAIRS:
             scatter[:, i, j] = scatter[:, j, i] = frame[f"q{i}_{j}"] / n[:, 0] - centre[:, i] * centre[:, j]
         inverse = np.linalg.inv(scatter + floors)
-        out = frame[_GROUP].copy()
+        out = frame[[*_GROUP, "n"]].copy()
+        for i in range(size):
+            out[f"c{i}"] = centre[:, i]
+        for i, j in _PAIRS:
+            out[f"p{i}_{j}"] = inverse[:, i, j]
+        yield out
+
+
+def _draw_to_language(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each source's centre and scatter averaged with its language's (columns ``all_...``), weighted by the source's texts."""
+    size = len(FEATURES)
+
+    def parts(frame: pd.DataFrame, prefix: str) -> tuple[np.ndarray, np.ndarray]:
+        inverse = np.zeros((len(frame), size, size))
+        for i, j in _PAIRS:
+            inverse[:, i, j] = inverse[:, j, i] = frame[f"{prefix}p{i}_{j}"]
+        return frame[[f"{prefix}c{i}" for i in range(size)]].to_numpy(float), np.linalg.inv(inverse)
+
+    for frame in frames:
+        (centre, scatter), (usual, spread) = parts(frame, ""), parts(frame, "all_")
+        own = (frame["n"] / (frame["n"] + LANGUAGE_TEXTS)).to_numpy(float)[:, None]
+        centre = own * centre + (1 - own) * usual
+        inverse = np.linalg.inv(own[:, :, None] * scatter + (1 - own[:, :, None]) * spread)
+        out = frame[[*_GROUP, "n"]].copy()
         for i in range(size):
             out[f"c{i}"] = centre[:, i]
         for i, j in _PAIRS:
@@ -161,20 +185,22 @@ def _with_estimate(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
 
 def robust_distances(vectors: DataFrame) -> DataFrame:
     """Rows of ``vectors`` (group columns and features) with ``distance`` to their group's robust centre."""
-    schema = "group_lang string, group_source string, " + ", ".join(f"{c} double" for c in _ESTIMATE)
+    # Every text counts for its source and, with a null source, for its whole language.
+    levels = vectors.select("group_lang", F.explode(F.array("group_source", F.lit(None))).alias("group_source"), *FEATURES)
+    schema = "group_lang string, group_source string, n long, " + ", ".join(f"{c} double" for c in _ESTIMATE)
     moments = [F.count("*").alias("n")]
     moments += [F.sum(name).alias(f"s{i}") for i, name in enumerate(FEATURES)]
     moments += [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"q{i}_{j}") for i, j in _PAIRS]
     sums = [c for c in ["n", *(f"s{i}" for i in range(len(FEATURES))), *(f"q{i}_{j}" for i, j in _PAIRS)]]
 
-    middles = vectors.groupBy(*_GROUP).agg(*[F.percentile_approx(name, 0.5, 1000).alias(f"c{i}") for i, name in enumerate(FEATURES)])
+    middles = levels.groupBy(*_GROUP).agg(*[F.percentile_approx(name, 0.5, 1000).alias(f"c{i}") for i, name in enumerate(FEATURES)])
     start = middles.select(*_GROUP, *[f"c{i}" for i in range(len(FEATURES))],
                            *[F.lit(FLOORS[FEATURES[i]] ** -2 if i == j else 0.0).alias(f"p{i}_{j}") for i, j in _PAIRS])
     estimate = start.checkpoint()
     nearest_first = Window.partitionBy(*_GROUP).orderBy("bin")
     for _ in range(STEPS):
         bins = (
-            _with_estimate(vectors, estimate)
+            _with_estimate(levels, estimate.drop("n"))
             .withColumn("bin", F.floor(F.log2(_distance() + 0.01) * 8))
             .groupBy(*_GROUP, "bin").agg(*moments)
             .withColumn("before", F.sum("n").over(nearest_first) - F.col("n"))
@@ -182,6 +208,9 @@ def robust_distances(vectors: DataFrame) -> DataFrame:
         )
         core = bins.filter(F.col("before") < CORE_SHARE * F.col("all")).groupBy(*_GROUP).agg(*[F.sum(c).alias(c) for c in sums])
         estimate = core.mapInPandas(_invert, schema).checkpoint()
+    whole = estimate.filter("group_source is null").select(F.col("group_lang").alias("all_lang"), *[F.col(c).alias(f"all_{c}") for c in _ESTIMATE])
+    sources = estimate.filter("group_source is not null").join(F.broadcast(whole), F.col("group_lang").eqNullSafe(F.col("all_lang"))).drop("all_lang")
+    estimate = sources.mapInPandas(_draw_to_language, schema).drop("n").checkpoint()
     return _with_estimate(vectors, estimate).withColumn("distance", F.sqrt(_distance())).drop(*_ESTIMATE)
 
 
@@ -197,13 +226,8 @@ def judge(docs: DataFrame) -> DataFrame:
     counted = stored(text_statistics(docs), "text-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counted.withColumn("base_failed", failed)
-    sizes = judged.filter(~failed).groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large"))
-    passing = judged.filter(~failed).alias("d").join(
-        sizes.alias("g"), F.col("d.lang").eqNullSafe(F.col("g.lang")) & F.col("d.source").eqNullSafe(F.col("g.source"))
-    )
     vectors = stored(
-        passing.select("d.*", F.col("d.lang").alias("group_lang"),
-                       F.when(F.col("large"), F.coalesce("d.source", F.lit(""))).alias("group_source"), *_features()),
+        judged.filter(~failed).select("*", F.col("lang").alias("group_lang"), F.coalesce("source", F.lit("")).alias("group_source"), *_features()),
         "text-vectors",
     )
     kept = robust_distances(vectors).select("doc_id", "lang", "source", *STATISTICS, "base_failed", "distance",

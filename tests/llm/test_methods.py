@@ -59,6 +59,14 @@ def test_outliers_go_and_others_stay(spark):
     assert {r.doc_id for r in judged.filter("not kept").collect()} == set(range(900, 920))
 
 
+def test_small_sources_are_judged_by_their_own_style(spark):
+    draw = random.Random(1)
+    prose = lambda mark: " ".join(draw.choice(["river", "stone", "walks", "quietly"]) + str(draw.randrange(99)) + mark * draw.randrange(2) for _ in range(150))
+    rows = [(k, prose("!" * (k >= 150)), "en", "plain" if k < 150 else "lively") for k in range(250)]
+    judged = quality_outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.filter("kept").count() == 250
+
+
 def test_random_tokens_are_found_and_words_are_not(spark):
     draw = random.Random(2)
     keys = ["".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(48)) for _ in range(40)]
