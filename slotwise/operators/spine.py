@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.timeutil import MICROS, floor_to
@@ -20,45 +20,29 @@ def time_spine(spark: SparkSession, start_us: int, end_us: int, seconds: int, na
     return spark.range(lo, hi + step, step).select(F.timestamp_micros("id").alias(name))
 
 
-def gap_fill(
-    data_rows: DataFrame,
-    empty_rows: DataFrame,
-    slot_keys: list[str],
-    order: list[str] | None = None,
-) -> DataFrame:
-    """Every data row, plus the empty row of each slot that has no data row.
+#: What a slot without any data shows.
+EMPTY_SLOT = {"location": "", "tempMin": 0.0, "tempMax": 0.0, "tempAvg": 0.0, "tempCnt": 0, "presence": False, "presenceCnt": 0}
 
-    ``empty_rows`` holds one candidate placeholder per spine slot, with the
-    same columns as ``data_rows``. Both are unioned and a window over the slot
-    decides whether the slot has data, so the statistics are computed (and
-    their input scanned) once. When an ``order`` is asked for, the union is
-    range-partitioned by the slot: that one exchange serves both the window's
-    clustering and the final ordering, which then only sorts within
-    partitions. A slot's rows are its locations with data, so a window
-    partition is bounded by the number of locations.
-    """
-    marked = data_rows.withColumn("_data", F.lit(1)).unionByName(empty_rows.withColumn("_data", F.lit(0)))
-    if order:
-        marked = marked.repartitionByRange(*slot_keys)
-    window = Window.partitionBy(*slot_keys)
-    if order:
-        # Sorting each slot's rows in report order lets the final ordering reuse this sort.
-        window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_data = F.max("_data").over(window)
-    kept = marked.withColumn("_has", has_data).where((F.col("_data") == 1) | (F.col("_has") == 0))
-    kept = kept.drop("_data", "_has")
-    return kept.orderBy(*order) if order else kept
 
+def gap_fill(data_rows: DataFrame, slots: DataFrame, placeholder: dict | None = None) -> DataFrame:
+    """Every data row, and one placeholder for each of ``slots`` that has none.
+
+    ``slots`` holds the key columns of a slot. The placeholder's other columns
+    have the given values, or null. Data rows must differ from each other, as
+    rows grouped by slot and location do.
 
-def empty_slot_rows(spark: SparkSession, start_us: int, end_us: int, seconds: int) -> DataFrame:
-    """One placeholder row ``('', 0, 0, 0, 0, false, 0)`` per spine slot."""
-    return time_spine(spark, start_us, end_us, seconds).select(
-        "timeSlotStart",
-        F.lit("").alias("location"),
-        F.lit(0.0).alias("tempMin"),
-        F.lit(0.0).alias("tempMax"),
-        F.lit(0.0).alias("tempAvg"),
-        F.lit(0).cast("long").alias("tempCnt"),
-        F.lit(False).alias("presence"),
-        F.lit(0).alias("presenceCnt"),
-    )
+    Every data row leaves a mark that its slot has data. A task reduces its
+    marks to one per slot before they meet the slot's placeholder, so the
+    statistics are computed once, and neither a slot's locations nor its marks
+    ever come together in one task.
+    """
+    columns, keys = data_rows.columns, slots.columns
+    blank = {c: F.lit((placeholder or {}).get(c)).cast(data_rows.schema[c].dataType) for c in columns if c not in keys}
+    empty = [blank[c].alias(c) if c in blank else F.col(c) for c in columns]
+    own, filled = F.lit(True), F.lit(True)
+    row = F.struct(*columns, own.alias("_own"), filled.alias("_filled"))
+    mark = F.struct(*empty, (~own).alias("_own"), filled.alias("_filled"))
+    marked = data_rows.select(F.inline(F.array(row, mark)))
+    candidates = slots.select(*empty, (~own).alias("_own"), (~filled).alias("_filled"))
+    reduced = marked.unionByName(candidates).groupBy(*columns, "_own").agg(F.max("_filled").alias("_filled"))
+    return reduced.where(F.col("_own") | ~F.col("_filled")).select(*columns)

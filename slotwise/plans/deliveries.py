@@ -70,10 +70,7 @@ class DeliveredReports:
         merged = parts.groupBy("hour", "timeSlotStart", "location").agg(
             F.min("_min").alias("_min"), F.max("_max").alias("_max"), *[F.sum(c).alias(c) for c in ("_sum", "_cnt", "_rows")]
         )
-        empty = spine.select(
-            "hour", "timeSlotStart", *[F.lit(None).cast(merged.schema[c].dataType).alias(c) for c in ("location", *STATE)]
-        )
-        slots = gap_fill(merged.withColumn("has_data", F.lit(True)), empty.withColumn("has_data", F.lit(False)), ["timeSlotStart"])
+        slots = gap_fill(merged.withColumn("has_data", F.lit(True)), spine.select("hour", "timeSlotStart"), {"has_data": False})
         target = f"{self.path}/slots/version={version}"
         slots.write.mode("overwrite").parquet(target)
         hourly = merge_slots(printed_report(self.spark.read.schema(slots.schema).parquet(target)), HOUR_SECONDS)

@@ -127,9 +127,8 @@ class SlotReportTable:
             .withColumn("has_data", F.lit(True))
             .withColumn("batch", F.lit(None).cast("string"))
         )
-        empty = self._empty_rows(self._spine().join(days, "day", "left_semi"))
-        # Both sides mark placeholders apart by location; the fill is decided per day and slot.
-        filled = gap_fill(merged, empty, ["day", "timeSlotStart"])
+        spine = self._spine().join(days, "day", "left_semi").select("day", "timeSlotStart")
+        filled = gap_fill(merged, spine, {"has_data": False})
         filled = filled.unionByName(stored.where("batch IS NOT NULL"))
         if batch_id is not None:
             merged_now = days.select("day", F.lit(batch_id).alias("batch"), F.lit(False).alias("has_data"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.timeutil import SLOT_SECONDS, check_bounds, parse_instant
-from slotwise.operators.aggregates import located_partials, slot_stats_columns
-from slotwise.operators.spine import empty_slot_rows, gap_fill
+from slotwise.operators.aggregates import counted_readings, located_partials, slot_stats_columns
+from slotwise.operators.joins import KEYS, small_enough_to_broadcast
+from slotwise.operators.spine import EMPTY_SLOT, gap_fill, time_spine
 from slotwise.plans import period
 from slotwise.sources import tables
 
@@ -62,7 +63,7 @@ def report_from_stats(
     """The gap-filled report from slot statistics (as :func:`compute_slot_stats` gives them)."""
     data_rows = stats.select(
         "timeSlotStart",
-        F.coalesce(F.col("location"), F.lit("")).alias("location"),
+        "location",
         F.coalesce(F.col("tempMin"), F.lit(0.0)).alias("tempMin"),
         "tempMax",
         "tempAvg",
@@ -70,8 +71,9 @@ def report_from_stats(
         F.lit(True).alias("presence"),
         F.lit(1).alias("presenceCnt"),
     )
-    empty = empty_slot_rows(spark, start_us, end_us, seconds)
-    return gap_fill(data_rows, empty, ["timeSlotStart"], REPORT_ORDER if ordered else None)
+    filled = gap_fill(data_rows, time_spine(spark, start_us, end_us, seconds), EMPTY_SLOT)
+    report = filled.withColumn("location", F.coalesce(F.col("location"), F.lit("")))
+    return report.orderBy(*REPORT_ORDER) if ordered else report
 
 
 def slot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,37 +137,38 @@ GROUP BY 1, 2
 HOURLY_SLOT_REPORT_SQL = SLOT_REPORT_SQL.replace("INTERVAL 15 MINUTE", "INTERVAL 1 HOUR")
 
 
-def spanned_spine(readings: DataFrame, start, end, seconds: int = SLOT_SECONDS) -> DataFrame:
-    """The slots from the first to the last reading strictly inside the bounds.
+def slot_coverage(readings: DataFrame, registry: DataFrame, start, end, seconds: int = SLOT_SECONDS) -> DataFrame:
+    """Every slot from the one holding ``start`` through the one holding ``end``, and whether it has data.
 
-    The first and last times come from one distributed aggregate; the spine
-    between their slots is then generated with ``range``.
+    A slot has data if a reading strictly inside the bounds matches a registry
+    row. Readings shrink to one row per slot in each task before they are shuffled.
     """
-    from slotwise.operators.filters import time_range_filter
-    from slotwise.operators.spine import time_spine
-
     start_us, end_us = _bounds(start, end)
-    span = time_range_filter(readings, start_us, end_us).agg(
-        F.min(F.unix_micros("date")).alias("lo"), F.max(F.unix_micros("date")).alias("hi")
-    ).first()
-    spark = readings.sparkSession
-    if span["lo"] is None:
-        return spark.range(0).select(F.timestamp_micros("id").alias("timeSlotStart"))
-    return time_spine(spark, span["lo"], span["hi"], seconds)
-
-
-def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-minute slots spanned by the readings of the standard period."""
-    return spanned_spine(tables.readings(spark, data_dir), period.START_US, period.END_US)
-
-
-# DuckDB statement of the slots spanned by the readings of the standard period.
-TIME_SPINE_SQL = """
-WITH r AS (
-  SELECT min(timezone('UTC', date)) AS lo, max(timezone('UTC', date)) AS hi FROM readings
-  WHERE date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+    rows = counted_readings(readings, start_us, end_us, seconds)
+    keys = registry.select(*KEYS).distinct()
+    if small_enough_to_broadcast(registry):
+        keys = F.broadcast(keys)
+    else:
+        rows = rows.select(*KEYS, "slot").distinct()
+    filled = rows.join(keys, KEYS, "left_semi").select(F.col("slot").alias("timeSlotStart"), F.lit(True).alias("has_data")).distinct()
+    slots = gap_fill(filled, time_spine(readings.sparkSession, start_us, end_us, seconds), {"has_data": False})
+    return slots.orderBy("timeSlotStart")
+
+
+def slots_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15-minute slots of the standard period, and which of them have data."""
+    return slot_coverage(tables.readings(spark, data_dir), tables.registry(spark, data_dir), period.START_US, period.END_US)
+
+
+# DuckDB statement of the slots of the standard period.
+SLOTS_OF_PERIOD_SQL = """
+WITH filled AS (
+  SELECT DISTINCT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', r.date)) AS slot
+  FROM readings r JOIN sensor_registry g ON r.sensor_id = g.sensor_id AND r.channel_id = g.channel_id
+  WHERE r.date > TIMESTAMPTZ '2026-03-01 00:00:00+00' AND r.date < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 )
-SELECT s AS timeSlotStart
-FROM r, generate_series(time_bucket(INTERVAL 15 MINUTE, r.lo), time_bucket(INTERVAL 15 MINUTE, r.hi),
-                        INTERVAL 15 MINUTE) AS g(s)
+SELECT g.slot AS timeSlotStart, filled.slot IS NOT NULL AS has_data
+FROM generate_series(TIMESTAMP '2026-03-01', TIMESTAMP '2026-04-01', INTERVAL 15 MINUTE) AS g(slot)
+LEFT JOIN filled ON g.slot = filled.slot
+ORDER BY 1
 """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeutil import SLOT_SECONDS, floor_to, instant, spine_size
 from slotwise.operators.aggregates import located_partials, mean, slot_stats_columns
 from slotwise.operators.filters import keyed, time_range_filter
-from slotwise.operators.spine import empty_slot_rows, gap_fill
+from slotwise.operators.spine import EMPTY_SLOT, gap_fill, time_spine
 from slotwise.plans import period
 from slotwise.plans.slot_report import _bounds, compute_slot_report
 from slotwise.sources import tables
@@ -43,7 +43,7 @@ def per_channel_report(readings: DataFrame, registry: DataFrame, start, end, sec
     )
     stats = parts.select(
         F.col("slot").alias("timeSlotStart"),
-        F.coalesce(F.col("location"), F.lit("")).alias("location"),
+        "location",
         F.col("_min").alias("tempMin"),
         F.col("_max").alias("tempMax"),
         mean().alias("tempAvg"),
@@ -51,8 +51,8 @@ def per_channel_report(readings: DataFrame, registry: DataFrame, start, end, sec
         (F.col("_occupied") > 0).alias("presence"),
         F.col("_occupied").cast("int").alias("presenceCnt"),
     )
-    empty = empty_slot_rows(readings.sparkSession, start_us, end_us, seconds)
-    return gap_fill(stats, empty, ["timeSlotStart"], ["timeSlotStart", "location"])
+    filled = gap_fill(stats, time_spine(readings.sparkSession, start_us, end_us, seconds), EMPTY_SLOT)
+    return filled.withColumn("location", F.coalesce(F.col("location"), F.lit(""))).orderBy("timeSlotStart", "location")
 
 
 def _registry_locations(registry: DataFrame) -> DataFrame:

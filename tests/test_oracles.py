@@ -6,14 +6,15 @@ import os
 
 import pytest
 
-from slotwise.plans import corrections, feed_health, location_reports, reading_reports, registry_audit, rollups, slot_report, slot_variants
+from slotwise.plans import corrections, feed_health, location_reports, reading_reports, registry_audit, rollups, room_climate
+from slotwise.plans import sensor_lookalikes, sensor_series, slot_report, slot_variants
 from tests.compare import assert_matches
 
 CASES = [
     (slot_report.slot_report, slot_report.SLOT_REPORT_SQL),
     (slot_report.slot_stats, slot_report.SLOT_STATS_SQL),
     (slot_report.hourly_slot_report, slot_report.HOURLY_SLOT_REPORT_SQL),
-    (slot_report.time_spine, slot_report.TIME_SPINE_SQL),
+    (slot_report.slots_of_period, slot_report.SLOTS_OF_PERIOD_SQL),
     (rollups.hourly_rollup, rollups.HOURLY_ROLLUP_SQL),
     (rollups.hourly_rollup_weighted_mean, rollups.HOURLY_ROLLUP_WEIGHTED_MEAN_SQL),
     (rollups.daily_rollup, rollups.DAILY_ROLLUP_SQL),
@@ -39,6 +40,11 @@ CASES = [
     (location_reports.occupancy_periods, location_reports.OCCUPANCY_PERIODS_SQL),
     (location_reports.sensor_drift_check, location_reports.SENSOR_DRIFT_CHECK_SQL),
     (corrections.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
+    (sensor_series.time_weighted_daily_mean, sensor_series.TIME_WEIGHTED_DAILY_MEAN_SQL),
+    (sensor_series.battery_at_reading, sensor_series.BATTERY_AT_READING_SQL),
+    (sensor_series.sensor_level_shift, sensor_series.SENSOR_LEVEL_SHIFT_SQL),
+    (room_climate.unusual_hours, room_climate.UNUSUAL_HOURS_SQL),
+    (sensor_lookalikes.sensor_lookalikes, sensor_lookalikes.SENSOR_LOOKALIKES_SQL),
 ]
 
 
