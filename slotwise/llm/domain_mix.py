@@ -1,18 +1,23 @@
 """Sampling rates that bring a corpus to target domain shares.
 
-A naive Bayes classifier learned from a labelled table gives every document a
-posterior over domains, so a document can belong to several in part. Rates are
+A classifier learned from a labelled table gives every document a posterior over
+domains, so a document can belong to several in part. Rates are
 then fitted by projected-gradient least squares: non-negative, as close to 1 as
 the targets allow, and such that the expected tokens of each domain meet its
 target. One gradient step is one aggregation over the documents; the driver
-only sees sums per domain. All work is done by built-in column functions.
+only sees sums per domain. Every document is scored within its own row, by
+Spark's vectorizer and logistic regression and built-in column functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import warnings
+from collections.abc import Callable, Mapping
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,62 +27,68 @@ from slotwise.llm.storage import documents, stored
 TARGETS = {"clean": 0.93, "low_quality": 0.04, "toxic": 0.03}
 #: Labelled texts that the classifier is learned from, at most.
 TRAINING_ROWS = 10_000
-#: Word beginnings that the classifier keeps at most, and the standard deviations
-#: by which a term's count in some domain must differ from the expected one.
-VOCABULARY, MIN_EXCESS = 20_000, 6.0
-TERM_LETTERS = 5
-#: Texts with the usual domain frequencies that are added to every term's, so that rare terms tell little.
-PSEUDO_TEXTS = 10.0
-#: Divides the classifier's evidence, which counts related words as independent.
-TEMPERATURE = 2.0
+#: Standard deviations by which a word's count in some domain must differ from the
+#: expected one for the classifier to use the word.
+MIN_EXCESS = 4.0
+PUNCTUATION = ".,;:!?\"()¡¿«»“”"
+#: Characters whose shares of a text tell about its style.
+STYLES = {"capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbols": "#$%&*|<>{}[]=~^_@/", "exclamations": "!?"}
+PENALTY, FITTING_STEPS = 0.003, 30
 #: Gradient steps stop at this relative gap to the targets, or after ``MAX_STEPS``.
 TOLERANCE, MAX_STEPS = 1e-4, 30
 
 
-def _terms(text: str) -> tuple[Column, Column]:
-    """Number of words of a text, and its distinct word beginnings with an empty one that every text has."""
-    words = F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t\\n\\x0B\\f\\r]+")
-    filled = F.size(words) - (F.get(words, F.lit(0)) == "").cast("int") - ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
-    starts = F.transform(words, lambda word: F.substring(word, 1, TERM_LETTERS))
-    return filled, F.array_distinct(F.concat(F.array(F.lit("")), starts))
+def _described(docs: DataFrame, *names: str) -> DataFrame:
+    """``names``, ``n_tokens`` (words), the distinct ``words`` without case and punctuation, and figures of the text's style."""
+    space = "[ \\t\\n\\x0B\\f\\r]+"
+    text = F.coalesce("text", F.lit(""))
+    split = docs.select(*names, text.alias("text"), F.split(text, space).alias("raw"), F.split(F.translate(F.lower(text), PUNCTUATION, ""), space).alias("words"))
+    first_empty = (F.get("raw", F.lit(0)) == "").cast("int")
+    last_empty = ((F.size("raw") > 1) & (F.element_at("raw", -1) == "")).cast("int")
+    counted = split.select(*names, "text", (F.size("raw") - first_empty - last_empty).cast("long").alias("n_tokens"), F.array_distinct("words").alias("words"))
+    length = F.greatest(F.length("text"), F.lit(1))
+    shares = [((F.length("text") - F.length(F.translate("text", letters, ""))) / length).alias(name) for name, letters in STYLES.items()]
+    n_tokens = F.greatest("n_tokens", F.lit(1))
+    return counted.select(
+        *names, "n_tokens", "words", *shares, (F.size("words") / n_tokens).alias("variety"), F.log1p(length / n_tokens).alias("word_length"), F.log1p("n_tokens").alias("text_length")
+    )
+
+
+def _telling_words(sample: DataFrame, sizes: list[int]) -> list[str]:
+    """The words of the training texts that some domain has clearly more or less often than the others."""
+    own = [F.sum((F.col("label") == k).cast("double")).alias(f"n{k}") for k in range(len(sizes))]
+    counts = sample.select("label", F.explode("words").alias("word")).filter("word <> ''").groupBy("word").agg(F.count("*").alias("texts"), *own)
+    usual = [size / sum(sizes) for size in sizes]
+    excess = [F.abs(F.col(f"n{k}") - F.col("texts") * u) / F.sqrt(F.col("texts") * u * (1 - u) + 1) for k, u in enumerate(usual)]
+    return [row["word"] for row in counts.filter(F.greatest(*excess, F.lit(0.0)) >= MIN_EXCESS).select("word").orderBy("word").collect()]
 
 
-def learn_vocabulary(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """``term, w0, w1, ...``: each term's evidence for each domain.
+def learn_domains(docs: DataFrame, labelled: DataFrame, targets: list[str]) -> tuple[list[str], Callable[[DataFrame], DataFrame]]:
+    """The domains that labelled documents have, and a function that adds their posterior to described documents as ``posterior``.
 
-    The empty term carries the domains' frequencies, equal ones if no text is labelled.
+    Without any labelled document all of ``targets`` are as likely.
     """
-    chosen = labelled.filter(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    count = [F.sum((F.col("domain") == d).cast("double")).alias(f"n{k}") for k, d in enumerate(domains)]
-    terms = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", F.explode(_terms("text")[1]).alias("term"))
-    counted = stored(terms.groupBy("term").agg(*count, F.count("*").alias("texts")), "mix-terms")
-    totals = counted.filter("term = ''").first()
-    if not totals:
-        counted = docs.sparkSession.range(1).select(F.lit("").alias("term"), *[F.lit(0.0).alias(f"n{k}") for k in range(len(domains))], F.lit(0).alias("texts"))
-    sizes = [max(totals[f"n{k}"], 0.5) if totals else 1.0 for k in range(len(domains))]
-    usual = [size / sum(sizes) for size in sizes]
-    logs = [F.log((F.col(f"n{k}") + PSEUDO_TEXTS * u) / ((F.col("texts") + PSEUDO_TEXTS) * u)) for k, u in enumerate(usual)]
-    weights = [F.when(F.col("term") == "", F.lit(float(np.log(u)))).otherwise(log / TEMPERATURE).alias(f"w{k}") for k, (u, log) in enumerate(zip(usual, logs))]
-    excess = [F.abs(F.col(f"n{k}") - F.col("texts") * u) / F.sqrt(F.col("texts") * u * (1 - u) + 1e-9) for k, u in enumerate(usual)]
-    telling = F.when(F.col("term") == "", F.lit(float("inf"))).otherwise(F.greatest(*excess, F.lit(0.0)))
-    return counted.filter(telling >= MIN_EXCESS).orderBy(F.desc(telling), "term").limit(VOCABULARY).select("term", *weights)
-
-
-def memberships(docs: DataFrame, vocabulary: DataFrame, domains: list[str]) -> DataFrame:
-    """``doc_id, n_tokens, p0, p1, ...``: the words of each document and its posterior over ``domains``."""
-    n_words, terms = _terms("text")
-    evidence = (
-        docs.select("doc_id", n_words.alias("n_words"), terms.alias("terms"))
-        .select("doc_id", "n_words", F.explode("terms").alias("term")).join(F.broadcast(vocabulary), "term")
-        .groupBy("doc_id").agg(
-            F.max("n_words").cast("long").alias("n_tokens"), F.sum((F.col("term") == "").cast("int")).alias("copies"),
-            *[F.sum(f"w{k}").alias(f"s{k}") for k in range(len(domains))],
-        )
+    chosen = labelled.filter(F.col("domain").isin(targets)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    sample = stored(_described(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "domain"), "mix-sample")
+    counts = {row["domain"]: row["count"] for row in sample.groupBy("domain").count().collect()}
+    domains = [d for d in targets if d in counts] or targets
+    if len(counts) < 2:
+        return domains, lambda described: described.withColumn("posterior", F.array(*[F.lit(1.0 / len(domains))] * len(domains)))
+
+    label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    sample = sample.withColumn("label", label.cast("double"))
+    words = CountVectorizerModel.from_vocabulary(_telling_words(sample, [counts[d] for d in domains]) or [""], inputCol="words", outputCol="known")
+    figures = [*STYLES, "variety", "word_length", "text_length"]
+    features = VectorAssembler(inputCols=["known", *figures], outputCol="features")
+    fitted = LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=FITTING_STEPS).fit(
+        # The sample is bounded, so one task can hold it, and each fitting step is then short.
+        features.transform(words.transform(sample)).select("label", "features").coalesce(1)
     )
-    scores = [F.col(f"s{k}") / F.col("copies") for k in range(len(domains))]
-    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    odds = [F.exp(score - top) for score in scores]
-    return evidence.select("doc_id", "n_tokens", *[(odd / sum(odds[1:], odds[0])).alias(f"p{k}") for k, odd in enumerate(odds)])
+
+    def score(described: DataFrame) -> DataFrame:
+        return fitted.transform(features.transform(words.transform(described))).withColumn("posterior", vector_to_array("probability"))
+
+    return domains, score
 
 
 def _rate(steps: list[list[float]], k: int) -> Column:
@@ -103,7 +114,7 @@ def fit_rates(members: DataFrame, shares: list[float]) -> Column:
     pairs = [(a, b) for a in range(k) for b in range(a, k)]
     total = float(members.agg(F.sum("n_tokens")).first()[0] or 0)
     steps: list[list[float]] = []
-    while total and len(steps) < MAX_STEPS:
+    while total:
         mass = lambda d: F.col("n_tokens") * F.col(f"p{d}")
         now = members.withColumn("rate", _rate(steps, k)).agg(
             *[F.sum(mass(d) * F.col("rate")).alias(f"t{d}") for d in range(k)],
@@ -112,6 +123,9 @@ def fit_rates(members: DataFrame, shares: list[float]) -> Column:
         gap = np.array([now[f"t{d}"] / total - shares[d] for d in range(k)])
         if np.abs(gap).max() <= TOLERANCE:
             break
+        if len(steps) == MAX_STEPS:
+            warnings.warn(f"the expected domain shares miss their targets by {gap.round(4).tolist()}", stacklevel=2)
+            break
         overlap = np.zeros((k, k))
         for a, b in pairs:
             overlap[a, b] += now[f"g{a}_{b}"] / total
@@ -119,6 +133,7 @@ def fit_rates(members: DataFrame, shares: list[float]) -> Column:
         # Where documents do not differ between domains no step can help, and the least-squares step is zero.
         step = np.linalg.lstsq(overlap, gap, rcond=1e-9)[0]
         if np.abs(step).max() <= 1e-9:
+            warnings.warn(f"no rates reach the targets; the expected domain shares miss them by {gap.round(4).tolist()}", stacklevel=2)
             break
         steps.append(step.tolist())
     return _rate(steps, k)
@@ -133,14 +148,13 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     no labelled document has are left out and the others keep their ratio;
     without any labelled document every domain is as likely and all rates are 1.
     Repeated rows of an id are one document; null and empty texts have no
-    tokens and the domains' frequencies as posterior.
+    tokens. Texts of any length are read whole. A warning says by how much the
+    targets are missed if no rates can meet them.
     """
-    pairs = docs.select("doc_id").join(labelled.select("doc_id", "domain").dropDuplicates(["doc_id"]), "doc_id")
-    present = {row["domain"] for row in pairs.filter(F.col("domain").isin(list(targets))).select("domain").distinct().collect()}
-    domains = [d for d in targets if d in present] or list(targets)
+    domains, score = learn_domains(docs, labelled.select("doc_id", "domain").dropDuplicates(["doc_id"]), list(targets))
     whole = sum(targets[d] for d in domains)
-    vocabulary = stored(learn_vocabulary(docs, pairs.distinct(), domains), "mix-vocabulary")
-    members = stored(memberships(docs, vocabulary, domains), "mix-members")
+    scored = score(_described(docs, "doc_id")).select("doc_id", "n_tokens", *[F.col("posterior")[k].alias(f"p{k}") for k in range(len(domains))])
+    members = stored(scored.dropDuplicates(["doc_id"]), "mix-members")
     rate = fit_rates(members, [targets[d] / whole for d in domains])
     posterior = F.create_map(*[part for k, d in enumerate(domains) for part in (F.lit(d), F.col(f"p{k}"))])
     return members.select("doc_id", "n_tokens", posterior.alias("domains"), rate.alias("rate"))

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
 from slotwise.llm import domain_mix, html_text, ngram_join, personal_data, quality_outliers, secret_scan, site_templates, toxicity, url_rules, words
 
@@ -177,3 +178,36 @@ def test_longest_rule_wins(spark):
     rows = [(1, "http://www.Example.com/en/x"), (2, "http://m.example.com/en/x?y"), (3, "http://a.net/es/"), (4, "http://a.net/es"), (5, "http://b.com")]
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_rules.SITE_RULES).collect()
     assert {r.page_id: r.rule for r in found} == {1: "www.example.com/en/", 2: "example.com/en/", 3: "net/es/", 4: None, 5: None}
+
+
+def _domain_texts() -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+    """Texts of three domains made up here, each with a few words of its own; every second one is labelled."""
+    draw = random.Random(9)
+    own = {"clean": ["river", "stone"], "low_quality": ["click###", "buy$$$"], "toxic": ["blockhead", "nitwit"]}
+    rows, labels = [], []
+    for k in range(600):
+        domain = draw.choices(list(own), [8, 1, 1])[0]
+        words = [f"w{draw.randrange(400)}" for _ in range(draw.randint(10, 60))] + draw.choices(own[domain], k=2)
+        rows.append((k, " ".join(draw.sample(words, len(words)))))
+        if k % 2:
+            labels.append((k, domain))
+    return rows, labels
+
+
+def test_rates_meet_the_targets(spark):
+    rows, labels = _domain_texts()
+    docs, labelled = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, domain string")
+    rates = domain_mix.mix_to_targets(docs, labelled).collect()
+    assert len(rates) == len(rows) and all(r.rate >= 0 for r in rates)
+    total = sum(r.n_tokens for r in rates)
+    assert total == sum(len(text.split()) for _, text in rows)
+    for domain, target in domain_mix.TARGETS.items():
+        assert abs(sum(r.n_tokens * r.rate * r.domains[domain] for r in rates) / total - target) < 1e-3
+    known = dict(labels)
+    assert sum(max(r.domains, key=r.domains.get) == known[r.doc_id] for r in rates if r.doc_id in known) >= 0.97 * len(known)
+
+
+def test_missed_targets_are_told(spark):
+    members = spark.createDataFrame([(k, 10, 0.5, 0.5) for k in range(5)], "doc_id long, n_tokens long, p0 double, p1 double")
+    with pytest.warns(UserWarning, match="miss"):
+        domain_mix.fit_rates(members, [0.9, 0.1])
