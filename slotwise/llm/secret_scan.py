@@ -81,7 +81,8 @@ def _tail(z: Column) -> Column:
 def _wordless(text: Column) -> Column:
     """Bound on the chance that random letters hold as many common pairs as the text does (Chernoff's); 1 for hexadecimal digits."""
     usual = len(set(COMMON_PAIRS.split())) / 26**2
-    pairs = F.filter(F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda k: F.lower(F.substring(text, k, F.lit(2)))), lambda p: p.rlike("^[a-z]{2}$"))
+    letters = F.split(F.lower(text), "")
+    pairs = F.filter(F.zip_with(letters, F.slice(letters, 2, F.length(text)), lambda a, b: F.concat(a, b)), lambda p: p.rlike("^[a-z]{2}$"))
     n = F.size(pairs).cast("double")
     share = F.size(F.filter(pairs, lambda p: F.position(p, F.lit(COMMON_PAIRS)) > 0)) / F.greatest(n, F.lit(1.0))
     rest = F.greatest(1 - share, F.lit(1e-12))
@@ -89,10 +90,17 @@ def _wordless(text: Column) -> Column:
     return F.when((share > usual) & ~text.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), bound).otherwise(1.0)
 
 
-def randomness(token: str) -> Column:
-    """p-value of the column ``token`` being uniform random in its encoding: the smallest of four tests, corrected for their number."""
-    symbols, text = F.rtrim(F.col(token), F.lit("=")), F.col(token)
-    alphabet = reduce(lambda rest, e: F.when(text.rlike(f"^(?:{e[0]})$"), F.lit(e[1])).otherwise(rest), reversed(ENCODINGS), F.lit(ENCODINGS[-1][1]))
+def alphabet_of(token: Column) -> Column:
+    """The alphabet of the narrowest encoding that the token fits."""
+    return reduce(lambda rest, e: F.when(token.rlike(f"^(?:{e[0]})$"), F.lit(e[1])).otherwise(rest), reversed(ENCODINGS), F.lit(ENCODINGS[-1][1]))
+
+
+def randomness(text: Column, alphabet: Column) -> Column:
+    """p-value of a token being uniform random in its alphabet: the smallest of four tests, corrected for their number.
+
+    The tests read ``alphabet`` for every character, so it must be a stored column.
+    """
+    symbols = F.rtrim(text, F.lit("="))
     size, n = F.length(alphabet).cast("double"), F.length(symbols).cast("double")
 
     counts = F.transform(F.split(alphabet, ""), lambda c: (F.length(symbols) - F.length(F.replace(symbols, c, F.lit("")))).cast("double"))
@@ -153,8 +161,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = stored(
         found.select("doc_id", *[_marked(kind, k).alias(kind) for k, kind in enumerate(KINDS[:3])], "tokens"), "secret-spans"
     )
-    tested = found.select(F.explode(F.array_distinct("tokens.hit")).alias("token")).distinct()
-    tested = stored(tested.select("token", _band(F.length("token")).alias("band"), randomness("token").alias("p")), "secret-tokens")
+    tokens = found.select(F.explode(F.array_distinct("tokens.hit")).alias("token")).distinct()
+    tokens = stored(tokens.select("token", _band(F.length("token")).alias("band"), alphabet_of(F.col("token")).alias("alphabet")), "secret-tokens")
+    tested = stored(tokens.select("token", "band", randomness(F.col("token"), F.col("alphabet")).alias("p")), "secret-tests")
     limits = dismissal_limits(tested)
     limit = reduce(lambda rest, b: F.when(F.col("band") == b, limits[b]).otherwise(rest), limits, F.lit(0.0))
     random = tested.filter(F.col("p") > limit).select("token")
