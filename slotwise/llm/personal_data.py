@@ -26,8 +26,6 @@ from slotwise.llm.storage import documents
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 6
-#: Longest token, in characters, that can be part of an entity.
-MAX_TOKEN_CHARS = 320
 #: Least advantage over plain text for a span that the model adds.
 MARGIN = 4.0
 
@@ -38,7 +36,8 @@ _IP = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile("[0-9@]")
-_SPACE = re.compile(r"\s")
+#: Characters that end a token; only white space joins tokens to one entity.
+_BREAK = re.compile(r"""[\s,:;"'<>\[\]{}=/|]""")
 _TOKEN = re.compile(r"\S+")
 
 Span = tuple[int, int, int]
@@ -209,25 +208,22 @@ def _runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     at, run, end = 0, [], -1
     while mark := _MARK.search(text, at):
         begin = mark.start()
-        low = max(begin - MAX_TOKEN_CHARS, at)
-        while begin > low and not text[begin - 1].isspace():
+        while begin > at and not _BREAK.match(text, begin - 1):
             begin -= 1
-        space = _SPACE.search(text, mark.end())
-        stop = at = space.start() if space else len(text)
-        if run and begin != end + 1:
+        after = _BREAK.search(text, mark.end())
+        stop = after.start() if after else len(text)
+        if run and not (begin == end + 1 and text[end].isspace()):
             yield _word_before(text, run[0][0]), run
             run = []
-        end = stop
-        if stop - begin <= MAX_TOKEN_CHARS:
-            piece = text[begin:stop]
-            left = len(piece) - len(piece.lstrip("\"'<[{,;:"))
-            run.append((begin + left, begin + max(left + 1, len(piece.rstrip("\"'>]},;:.!?")))))
+        at = end = stop
+        piece = text[begin:stop]
+        run.append((begin, begin + max(1, len(piece.rstrip("!?." if "(" in piece else ")!?.")))))
     if run:
         yield _word_before(text, run[0][0]), run
 
 
 def _word_before(text: str, at: int) -> str:
-    words = text[max(0, at - 40) : at].split()
+    words = re.findall(r"[^\s,:;\"'<>\[\]{}=/|]+", text[max(0, at - 40) : at])
     return words[-1] if words else ""
 
 
