@@ -37,11 +37,26 @@ def _words(text: str) -> Column:
     return F.filter(_pieces(text), lambda word: word != "")
 
 
-def _shingles(words: str, make) -> Column:
-    """``make`` applied to every run of ``SHINGLE_WORDS`` words; no run in a shorter text."""
-    places = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    run = F.transform(places, lambda i: make(*[F.get(F.col(words), i + k) for k in range(SHINGLE_WORDS)]))
-    return F.when(F.size(words) >= SHINGLE_WORDS, run)
+def _shingles(words: str, make, size: int = SHINGLE_WORDS) -> Column:
+    """``make`` applied to every run of ``size`` words; no run in a shorter text."""
+    places = F.sequence(F.lit(0), F.size(words) - size)
+    run = F.transform(places, lambda i: make(*[F.get(F.col(words), i + k) for k in range(size)]))
+    return F.when(F.size(words) >= size, run)
+
+
+def _item_shingles(make) -> Column:
+    """The shingles of an item; one of fewer words is a shingle as a whole."""
+    short = [F.when(F.size("words") == size, _shingles("words", make, size)) for size in range(1, SHINGLE_WORDS)]
+    return F.array_distinct(F.coalesce(_shingles("words", make), *short))
+
+
+def _all_shingles(make, short: list[int]) -> Column:
+    """The shingles of a document, and its runs of as many words as the ``short`` items have."""
+    whole = _shingles("words", make)
+    if not short:
+        return whole
+    none = F.array().cast("array<bigint>" if make is F.xxhash64 else "array<string>")
+    return F.concat(*[F.coalesce(runs, none) for runs in (whole, *[_shingles("words", make, size) for size in short])])
 
 
 def _spelled(*words: Column) -> Column:
@@ -55,7 +70,7 @@ def _small(frame: DataFrame) -> DataFrame:
 
 def item_sketches(items: DataFrame) -> DataFrame:
     """``item_id, value``: the smallest shingle hashes of each item, as many as its size class asks for."""
-    hashed = items.select("item_id", F.array_sort(F.array_distinct(_shingles("words", F.xxhash64))).alias("values"))
+    hashed = items.select("item_id", F.array_sort(_item_shingles(F.xxhash64)).alias("values"))
     length = F.lit(SIZE_CLASSES[-1][1])
     for largest, sketch in reversed(SIZE_CLASSES[:-1]):
         length = F.when(F.size("values") <= largest, sketch).otherwise(length)
@@ -65,25 +80,27 @@ def item_sketches(items: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, item_shingles, found, containment`` for every document that holds a test item.
 
-    Texts are compared by lower-case words without punctuation. Null texts and
-    texts under five words hold nothing, and items under five words are too
-    short to tell a leak. Repeated documents and items are each reported once
+    Texts are compared by lower-case words without punctuation, however long they
+    are. An item under five words is held by every text that has its words in a
+    row. Null texts hold nothing, and items without words are never held. Repeated documents and items are each reported once
     per pair of ids.
     """
     items = stored(
         benchmark.select("item_id", _words("text").alias("words"))
-        .select("item_id", "words", F.array_distinct(_shingles("words", _spelled)).alias("shingles")).filter("shingles is not null"),
+        .select("item_id", "words", _item_shingles(_spelled).alias("shingles")).filter("shingles is not null"),
         "benchmark-items",
     )
+    sizes = items.filter(F.size("words") < SHINGLE_WORDS).select(F.size("words").alias("size")).distinct().collect()
+    short = sorted(row["size"] for row in sizes)
     # An empty piece only adds a value that no item has.
-    values = docs.select("doc_id", _pieces("text").alias("words")).select("doc_id", F.explode(_shingles("words", F.xxhash64)).alias("value"))
+    values = docs.select("doc_id", _pieces("text").alias("words")).select("doc_id", F.explode(_all_shingles(F.xxhash64, short)).alias("value"))
     candidates = stored(
         values.join(_small(item_sketches(items)), "value").groupBy("doc_id", "item_id").agg(F.count("*").alias("hits")), "leak-candidates"
     )
     suspects = _small(candidates.select("doc_id").distinct())
     held = (
         docs.select("doc_id", "text").join(suspects, "doc_id", "left_semi").select("doc_id", _words("text").alias("words"))
-        .select("doc_id", F.array_distinct(_shingles("words", _spelled)).alias("held"))
+        .select("doc_id", F.array_distinct(_all_shingles(_spelled, short)).alias("held"))
     )
     found = F.size(F.array_intersect("shingles", "held"))
     return (
