@@ -37,15 +37,16 @@ DEFAULT_VERDICT = "allow"
 def write_digest_file(spark: SparkSession, rules: list[tuple[str, str]]) -> str:
     """Write the rules' digest file to the shared folder and hand it to all executors; returns its name.
 
-    Layout: rule count and number of distinct path lengths (int64), those
-    lengths, the sorted keys (uint64), string ends (int64), verdicts (int8; 1
+    Layout: rule count, number of distinct path lengths and most labels of a
+    rule's host (int64), those lengths, the sorted keys (uint64), string ends (int64), verdicts (int8; 1
     blocks) and the strings.
     """
     ordered = sorted({rule: verdict for verdict, rule in rules}.items(), key=lambda r: xxhash.xxh64_intdigest(r[0].encode()))
     texts = [rule.encode() for rule, _ in ordered]
     lengths = sorted({len(text) - text.index(b"/") for text in texts})
+    labels = max((text[: text.index(b"/")].count(b".") + 1 for text in texts), default=0)
     content = b"".join([
-        np.array([len(texts), len(lengths), *lengths], np.int64).tobytes(),
+        np.array([len(texts), len(lengths), labels, *lengths], np.int64).tobytes(),
         np.array([xxhash.xxh64_intdigest(text) for text in texts], np.uint64).tobytes(),
         np.cumsum([len(text) for text in texts], dtype=np.int64).tobytes(),
         np.array([verdict == "block" for _, verdict in ordered], np.int8).tobytes(),
@@ -65,9 +66,9 @@ class DigestFile:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        n, kinds = data[:16].view(np.int64)
-        at = 16 + 8 * kinds
-        self.path_lengths = data[16:at].view(np.int64).tolist()
+        n, kinds, self.most_labels = data[:24].view(np.int64).tolist()
+        at = 24 + 8 * kinds
+        self.path_lengths = data[24:at].view(np.int64).tolist()
         self.keys = data[at : at + 8 * n].view(np.uint64)
         self.ends = data[at + 8 * n : at + 16 * n].view(np.int64)
         self.blocks = data[at + 16 * n : at + 17 * n]
@@ -103,7 +104,7 @@ def _best_rules(index: DigestFile, hosts: list[str], paths: list[str]) -> np.nda
     for k, (host, path) in enumerate(zip(hosts, paths)):
         path_bytes, labels = path.encode(), host.encode().split(b".")
         starts = [path_bytes[:n] for n in index.path_lengths if n <= len(path_bytes)]
-        for depth in range(len(labels)):
+        for depth in range(max(0, len(labels) - index.most_labels), len(labels)):
             parent = b".".join(labels[depth:])
             candidates += [parent + start for start in starts]
             owner += [k] * len(starts)
