@@ -8,6 +8,7 @@ boundaries go.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -40,7 +41,7 @@ ASIDE_NAMES = frozenset(
 #: ``has-sidebar`` or ``content-with-sidebar``, can belong to the content as well.
 NAME_PARTS = frozenset(
     "area article articles bar block bottom box button buttons container form inner item items left links list main post posts primary right "
-    "secondary section site slot top unit wrap wrapper".split()
+    "secondary section site slot top unit user users v wrap wrapper".split()
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARK, _BASE = (1 << 64) - 1, 0x9E3779B97F4A7C15
@@ -114,12 +115,14 @@ def read_page(html: str) -> Page:
     wanted = re.search(r"<(?:article|main)\b", html, re.I) is not None
     stack: list[tuple[str, bool, bool, int, int, int]] = []  # tag, aside, article, first block, tokens before, their hash
     asides = articles = tokens = state = position = 0
+    open_tags: Counter[str] = Counter()
     found = False
 
     def close(to: int) -> None:
         nonlocal asides, articles
         while len(stack) > to:
             tag, aside, article, first, before, old = stack.pop()
+            open_tags[tag] -= 1
             asides -= aside
             articles -= article
             if tag in CONTAINERS:
@@ -144,7 +147,8 @@ def read_page(html: str) -> Page:
         if is_block:
             _add_block(page.blocks, parts)
         if match["end"]:
-            for depth in range(len(stack) - 1, -1, -1):
+            # An end tag without its start closes nothing, and isn't looked for.
+            for depth in range(len(stack) - 1, -1, -1) if open_tags[tag] else ():
                 if stack[depth][0] == tag:
                     close(depth)
                     break
@@ -159,6 +163,7 @@ def read_page(html: str) -> Page:
                 found = not asides
             if (aside or article or tag in CONTAINERS) and tag not in VOID:
                 stack.append((tag, aside, article, len(page.blocks), tokens, state))
+                open_tags[tag] += 1
                 asides += aside
                 articles += article
         tokens, state = tokens + 1, (state * _BASE + xxhash.xxh64_intdigest(match[0])) & _MARK
