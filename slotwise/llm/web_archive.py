@@ -8,7 +8,6 @@ id, so a repeated run writes the same records.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
 import uuid
@@ -54,19 +53,39 @@ def _dechunked(body: bytes) -> bytes:
     return b"".join([*parts, body[at:]])
 
 
+def _inflated(body: bytes, window_bits: int) -> bytes:
+    """What can be read of a compressed body, which may be cut off, damaged or in several members."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window_bits)
+        try:
+            for at in range(0, len(body), 1 << 14):
+                parts.append(member.decompress(body[at : at + (1 << 14)]))
+                if member.eof:
+                    break
+        except zlib.error:
+            if window_bits < 0:  # Without a header, any bytes may look compressed for a while.
+                return b""
+            break
+        body = member.unused_data + body[at + (1 << 14) :] if member.eof else b""
+    return b"".join(parts)
+
+
 def _decoded(body: bytes, http: dict[str, str]) -> bytes:
-    """The body without transfer and content encoding; an undecodable one is kept as it is."""
+    """The body without transfer and content encoding; empty if its encoding can't be read.
+
+    Some archives store bodies decoded but keep the header, so a body that begins with a tag is taken as it is.
+    """
     if "chunked" in http.get("transfer-encoding", "").lower():
         body = _dechunked(body)
-    coding = http.get("content-encoding", "").lower()
-    try:
-        if "gzip" in coding:
-            return gzip.decompress(body)
-        if "deflate" in coding:
-            return zlib.decompress(body)
-    except (OSError, EOFError, zlib.error):
-        pass
-    return body
+    coding = http.get("content-encoding", "").strip().lower()
+    if coding in ("", "identity", "none") or body.lstrip()[:1] == b"<":
+        return body
+    if coding in ("gzip", "x-gzip"):
+        return _inflated(body, zlib.MAX_WBITS | 16)
+    if coding == "deflate":
+        return _inflated(body, zlib.MAX_WBITS) or _inflated(body, -zlib.MAX_WBITS)
+    return b""
 
 
 def _text(body: bytes, content_type: str) -> str:
