@@ -1,7 +1,7 @@
 """From raw documents to a sampled training corpus, in five stages.
 
 Every stage takes the documents that the one before kept and is written as
-Parquet, so a stopped run can go on from the last finished stage. All but the
+Parquet. A run with a name that was stopped goes on after its last finished stage. All but the
 last return the columns of ``documents``; the last adds sampling rates.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from slotwise.llm import benchmark_leaks, domain_mix, ngram_join, personal_data, quality_outliers
 from slotwise.llm.storage import documents, shared_folder, without_ids
+from slotwise.session import shared_dir
+from slotwise.sources.sinks import is_committed
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table, each written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table, each written to the shared folder and read again.
+
+    Give a run a ``name`` to be able to continue it: a later call with the same
+    name and input reads the stages that are finished and computes the others.
+    """
     docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        folder = shared_folder(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(folder)
+    for stage_name, stage in STAGES:
+        step = stage_name.replace(" ", "-")
+        folder = f"{shared_dir(spark)}/corpus-{name}/{step}" if name else shared_folder(spark, step)
+        if not (name and is_committed(spark, folder)):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
