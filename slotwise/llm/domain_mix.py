@@ -30,28 +30,25 @@ TRAINING_ROWS = 10_000
 #: Standard deviations by which a word's count in some domain must differ from the
 #: expected one for the classifier to use the word.
 MIN_EXCESS = 4.0
-PUNCTUATION = ".,;:!?\"()¡¿«»“”"
-#: Characters whose shares of a text tell about its style.
-STYLES = {"capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "symbols": "#$%&*|<>{}[]=~^_@/", "exclamations": "!?"}
+#: What parts the words of a text. Other signs stay in words, as they tell much about a text.
+BETWEEN_WORDS = "[ \\t\\n\\x0B\\f\\r.,;:\"()]+"
+FIGURES = ["variety", "word_length", "text_length"]
 PENALTY, FITTING_STEPS = 0.003, 30
 #: Gradient steps stop at this relative gap to the targets, or after ``MAX_STEPS``.
 TOLERANCE, MAX_STEPS = 1e-4, 30
 
 
 def _described(docs: DataFrame, *names: str) -> DataFrame:
-    """``names``, ``n_tokens`` (words), the distinct ``words`` without case and punctuation, and figures of the text's style."""
-    space = "[ \\t\\n\\x0B\\f\\r]+"
+    """``names``, ``n_tokens`` (words), the distinct lower-case ``words``, and ``FIGURES`` of the text's style."""
     text = F.coalesce("text", F.lit(""))
-    split = docs.select(*names, text.alias("text"), F.split(text, space).alias("raw"), F.split(F.translate(F.lower(text), PUNCTUATION, ""), space).alias("words"))
-    first_empty = (F.get("raw", F.lit(0)) == "").cast("int")
-    last_empty = ((F.size("raw") > 1) & (F.element_at("raw", -1) == "")).cast("int")
-    counted = split.select(*names, "text", (F.size("raw") - first_empty - last_empty).cast("long").alias("n_tokens"), F.array_distinct("words").alias("words"))
-    length = F.greatest(F.length("text"), F.lit(1))
-    shares = [((F.length("text") - F.length(F.translate("text", letters, ""))) / length).alias(name) for name, letters in STYLES.items()]
+    split = docs.select(*names, F.length(text).alias("length"), F.split(F.lower(text), BETWEEN_WORDS).alias("all"))
+    first_empty = (F.get("all", F.lit(0)) == "").cast("int")
+    last_empty = ((F.size("all") > 1) & (F.element_at("all", -1) == "")).cast("int")
+    n_words = (F.size("all") - first_empty - last_empty).cast("long")
+    counted = split.select(*names, "length", n_words.alias("n_tokens"), F.array_distinct("all").alias("words"))
     n_tokens = F.greatest("n_tokens", F.lit(1))
-    return counted.select(
-        *names, "n_tokens", "words", *shares, (F.size("words") / n_tokens).alias("variety"), F.log1p(length / n_tokens).alias("word_length"), F.log1p("n_tokens").alias("text_length")
-    )
+    figures = [F.size("words") / n_tokens, F.log1p(F.col("length") / n_tokens), F.log1p("n_tokens")]
+    return counted.select(*names, "n_tokens", "words", *[figure.alias(name) for name, figure in zip(FIGURES, figures)])
 
 
 def _telling_words(sample: DataFrame, sizes: list[int]) -> list[str]:
@@ -78,8 +75,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, targets: list[str]) -> t
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     sample = sample.withColumn("label", label.cast("double"))
     words = CountVectorizerModel.from_vocabulary(_telling_words(sample, [counts[d] for d in domains]) or [""], inputCol="words", outputCol="known")
-    figures = [*STYLES, "variety", "word_length", "text_length"]
-    features = VectorAssembler(inputCols=["known", *figures], outputCol="features")
+    features = VectorAssembler(inputCols=["known", *FIGURES], outputCol="features")
     fitted = LogisticRegression(family="multinomial", regParam=PENALTY, maxIter=FITTING_STEPS).fit(
         # The sample is bounded, so one task can hold it, and each fitting step is then short.
         features.transform(words.transform(sample)).select("label", "features").coalesce(1)
