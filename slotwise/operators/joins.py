@@ -6,8 +6,8 @@ therefore folded into a multiplicity before any join: the registry becomes
 ``(sensor_id, channel_id, location, m)``, so a block of copies in the registry
 can neither blow up the join nor skew one of its tasks.
 
-Broadcasting is used only after the registry's row count has been checked
-against a bound; above it the plan pre-aggregates readings per sensor, channel
+Broadcasting is used only after the registry's rows and bytes have been checked
+against their bounds; above them the plan pre-aggregates readings per sensor, channel
 and slot (map-side combine) and uses a shuffle join, whose inputs are then
 bounded per key by the number of slots and locations.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # with the setting below.
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_ROWS_SETTING = "slotwise.registry.broadcastMaxRows"
+# Largest text of such a registry, since locations are free text of any length.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 KEYS = ["sensor_id", "channel_id"]
 
@@ -44,12 +46,17 @@ def small_enough_to_broadcast(registry: DataFrame, max_rows: int | None = None)
     """Whether the registry passes the size check for a broadcast join.
 
     The bound is ``max_rows`` when given, else the session setting
-    ``slotwise.registry.broadcastMaxRows``, else 500,000 rows.
+    ``slotwise.registry.broadcastMaxRows``, else 500,000 rows. The ids,
+    channel types and locations of these rows may take 128 MiB together.
     """
     if max_rows is None:
         setting = registry.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, None)
         max_rows = int(setting) if setting else BROADCAST_MAX_ROWS
-    return has_at_most(registry.select(*KEYS), max_rows)
+    texts = [c for c in (*KEYS, "channel_type", "location") if c in registry.columns]
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0).cast("long"))
+    # Sizes are taken before the limit, so that no text is shuffled to count it.
+    found = registry.select(size.alias("size")).limit(max_rows + 1).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= BROADCAST_MAX_BYTES
 
 
 def join_weights(readings: DataFrame, weights: DataFrame, broadcast: bool) -> DataFrame:

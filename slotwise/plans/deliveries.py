@@ -5,6 +5,11 @@ they touch, whole, as a new version of the slot and the hourly report. The list
 of loaded files is written last and makes the version valid. Readers take each
 hour from its newest valid version, so they never see half a delivery, and a
 delivery that was stopped is simply run again.
+
+A small table lists the hours that every version wrote. Each ``WHOLE_EVERY``-th
+version holds all hours, and nothing reads the versions before the last such
+one, so the cost of a delivery doesn't grow with the number of earlier ones.
+Versions before it can be deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.timeutil import HOUR_SECONDS, SLOT_SECONDS, bucket_start
+from slotwise.functions.timeutil import HOUR_SECONDS, SLOT_SECONDS, bucket_start, wallclock_text
 from slotwise.operators.aggregates import located_partials
 from slotwise.operators.rollup import merge_slots
 from slotwise.operators.spine import gap_fill, time_spine
@@ -21,14 +26,19 @@ from slotwise.plans.incremental import STATE, printed_report
 from slotwise.plans.slot_report import _bounds
 
 
+#: Versions from one that holds all hours to the next.
+WHOLE_EVERY = 30
+
+
 class DeliveredReports:
     """Slot and hourly reports under ``path`` for fixed bounds and registry."""
 
-    def __init__(self, spark: SparkSession, registry: DataFrame, start, end, path: str):
+    def __init__(self, spark: SparkSession, registry: DataFrame, start, end, path: str, whole_every: int = WHOLE_EVERY):
         self.spark = spark
         self.registry = registry
         self.start_us, self.end_us = _bounds(start, end)
         self.path = path.rstrip("/")
+        self.whole_every = whole_every
 
     def loaded_files(self) -> DataFrame:
         """``file_name, version`` of every file loaded so far."""
@@ -41,11 +51,16 @@ class DeliveredReports:
     def _version(self) -> int:
         return self.loaded_files().agg(F.max("version")).first()[0] or 0
 
-    def _newest(self, report: str, hour: str) -> DataFrame:
+    def _newest(self, report: str, hour: str, printed: bool = False) -> DataFrame:
         """Rows of a report, each hour from its newest valid version."""
-        rows = self.spark.read.parquet(f"{self.path}/{report}").where(F.col("version") <= self._version())
+        last = self._version()
+        written = self.spark.read.parquet(f"{self.path}/written")
+        first = written.where(F.col("whole") & (F.col("version") <= last)).agg(F.max("version")).first()[0]
+        current = F.col("version").between(first, last)
+        name = wallclock_text(F.unix_micros("hour"), seconds=False) if printed else F.col("hour")
         # One row per hour of the report's bounds, so it is small enough to broadcast.
-        newest = rows.groupBy(hour).agg(F.max("version").alias("version"))
+        newest = written.where(current).groupBy(name.alias(hour)).agg(F.max("version").alias("version"))
+        rows = self.spark.read.parquet(f"{self.path}/{report}").where(current)
         return rows.join(F.broadcast(newest), [hour, "version"]).drop("version")
 
     def deliver(self, readings: DataFrame) -> bool:
@@ -62,8 +77,10 @@ class DeliveredReports:
         parts = located_partials(fresh, self.registry, self.start_us, self.end_us, SLOT_SECONDS)
         parts = with_hour(parts.select(F.col("slot").alias("timeSlotStart"), "location", *STATE)).checkpoint()
         spine = with_hour(time_spine(self.spark, self.start_us, self.end_us, SLOT_SECONDS))
+        whole = (version - 1) % self.whole_every == 0
+        hours = (spine if whole else parts).select("hour").distinct()
         if version > 1:
-            touched = F.broadcast(parts.select("hour").distinct())
+            touched = F.broadcast(hours)
             spine = spine.join(touched, "hour", "left_semi")
             stored = self._newest("slots", "hour").where("has_data").join(touched, "hour", "left_semi")
             parts = parts.unionByName(stored.drop("has_data"))
@@ -75,6 +92,7 @@ class DeliveredReports:
         slots.write.mode("overwrite").parquet(target)
         hourly = merge_slots(printed_report(self.spark.read.schema(slots.schema).parquet(target)), HOUR_SECONDS)
         hourly.write.mode("overwrite").parquet(f"{self.path}/hours/version={version}")
+        hours.withColumn("whole", F.lit(whole)).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/written/version={version}")
         files.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{self.path}/files")
         return True
 
@@ -84,5 +102,5 @@ class DeliveredReports:
 
     def hourly_report(self) -> DataFrame:
         """The stored hourly report, ordered by hour, then location."""
-        rows = self._newest("hours", "timeSlotStart")
+        rows = self._newest("hours", "timeSlotStart", printed=True)
         return rows.orderBy("timeSlotStart", "location")

@@ -204,15 +204,20 @@ def late_arrivals(readings: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
     Arrival order is the table's own order: files by path, rows by their
     position in the file. Rows are taken in fixed blocks of positions, so the
     result does not depend on how Spark splits the files. The latest earlier
-    time is the maximum over all earlier blocks (a running maximum over one row
-    per block) and over the earlier rows of the same block.
+    time is the maximum over earlier files (a running maximum over one row per
+    file), over earlier blocks of the same file (one over the file's blocks) and
+    over the earlier rows of the same block.
     """
     tagged = readings.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     ).withColumn("_block", F.floor(F.col("_row") / BLOCK_ROWS))
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = tagged.groupBy("_file", "_block").agg(F.max("date").alias("_max")).select(
-        "_file", "_block", F.max("_max").over(order).alias("_earlier_max")
+    blocks = tagged.groupBy("_file", "_block").agg(F.max("date").alias("_max")).checkpoint()
+    files = blocks.groupBy("_file").agg(F.max("_max").alias("_max")).select(
+        "_file", F.max("_max").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)).alias("_files_max")
+    )
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = blocks.withColumn("_blocks_max", F.max("_max").over(in_file)).join(files, "_file").select(
+        "_file", "_block", F.greatest("_blocks_max", "_files_max").alias("_earlier_max")
     )
     within = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     joined = tagged.withColumn("_local_before", F.max("date").over(within)).join(earlier, ["_file", "_block"])

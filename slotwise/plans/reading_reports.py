@@ -108,20 +108,21 @@ def approx_quantiles_per_hour(
     """Approximate median and 95th percentile of counted values per UTC hour and location.
 
     NaN and null values are not values. Each reading counts once per
-    matching registry row. Readings are first reduced to counts per sensor,
-    channel, hour and value (a map-side combine that collapses a hot sensor's
-    repeated values), joined to the registry weights, and only then repeated
-    by count times multiplicity -- inside the task that feeds the mergeable
-    quantile sketch, so the repeated rows are never shuffled.
+    matching registry row. With a registry small enough to broadcast, readings
+    feed the mergeable quantile sketches where they are read, and only sketches
+    are shuffled. With a larger one, readings are first reduced to counts per
+    sensor, channel, hour and value (a map-side combine that collapses a hot
+    sensor's repeated values) and joined to the registry weights. Either way
+    rows are repeated by their count only inside the task that feeds a sketch.
     """
     rows, weights = _hourly_matches(readings, registry, start_us, end_us)
     v = F.col("temperature")
-    counted = (
-        rows.where(v.isNotNull() & ~F.isnan(v))
-        .groupBy(*KEYS, F.col("slot").alias("hour"), v.alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    joined = join_weights(counted, weights, broadcast=small_enough_to_broadcast(registry))
+    values = rows.where(v.isNotNull() & ~F.isnan(v)).select(*KEYS, F.col("slot").alias("hour"), v.alias("v"))
+    if small_enough_to_broadcast(registry):
+        joined = join_weights(values.withColumn("c", F.lit(1)), weights, broadcast=True)
+    else:
+        counted = values.groupBy(*KEYS, "hour", "v").agg(F.count(F.lit(1)).alias("c"))
+        joined = join_weights(counted, weights, broadcast=False)
     expanded = joined.select(
         "hour", "location", "v", F.explode(F.sequence(F.lit(1).cast("long"), F.col("c") * F.col("m"))).alias("_i")
     )

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from slotwise.operators import joins
 from slotwise.plans import feed_health, reading_reports, rollups, slot_report, slot_variants
 
 
@@ -74,3 +75,16 @@ def test_rollups_never_shuffle_by_bucket_alone(spark, sf001, query):
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", formatted_plan(query(spark, sf001)))
     columns = [re.findall(r"(\w+)#\d+", k) for k in keys]
     assert ["_bucket", "location"] in columns and ["_bucket"] not in columns
+
+
+def test_quantile_sketches_are_filled_where_readings_are_read(spark, sf001):
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", formatted_plan(reading_reports.approx_hourly_quantiles(spark, sf001)))
+    assert {tuple(re.findall(r"(\w+)#\d+", k)) for k in keys} == {("sensor_id", "channel_id", "location"), ("hour", "location")}
+
+
+def test_registries_of_long_texts_are_not_broadcast(spark, monkeypatch):
+    registry = spark.createDataFrame([("A", "100", "Hall" * 50)] * 3, "sensor_id string, channel_id string, location string")
+    assert joins.small_enough_to_broadcast(registry)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 500)
+    assert not joins.small_enough_to_broadcast(registry)
+    assert joins.small_enough_to_broadcast(registry.limit(0))

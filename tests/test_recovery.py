@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.csvline import field_count
@@ -15,6 +18,7 @@ from slotwise.plans.slot_report import compute_slot_report, compute_slot_stats
 from slotwise.sources import slot_json
 from slotwise.streaming import slot_stats as stream
 from tests.compare import assert_same_rows
+from tests.test_plans import formatted_plan
 
 START, END = "2026-03-01T00:00:00", "2026-03-02T00:00:00"
 
@@ -119,3 +123,18 @@ def test_deliveries_count_each_file_once(spark, scratch_dir):
     assert_same_rows(reports.hourly_report(), hourly_rollup_of(expected))
     refreshed = spark.read.parquet(scratch_dir + "/reports/slots/version=2")
     assert {r[0] for r in refreshed.select(F.hour("hour")).collect()} == {3, 9}
+
+
+def test_versions_before_a_whole_one_are_not_read(spark, scratch_dir):
+    hours = [1, 5, 3, 5, 9]
+    registry, _ = _tables(spark, hours)
+    reports = DeliveredReports(spark, registry, START, END, scratch_dir + "/reports", whole_every=3)
+    parts = [_tables(spark, [hour])[1].withColumn("file_name", F.lit(f"{k}.csv")) for k, hour in enumerate(hours)]
+    for part in parts:
+        assert reports.deliver(part)
+    expected = compute_slot_report(reduce(DataFrame.unionByName, parts).drop("file_name"), registry, START, END)
+    assert_same_rows(reports.slot_report(), expected)
+    assert_same_rows(reports.hourly_report(), hourly_rollup_of(expected))
+    written = spark.read.parquet(scratch_dir + "/reports/written").groupBy("version").count().collect()
+    assert {r.version: r["count"] for r in written} == {1: 25, 2: 1, 3: 1, 4: 25, 5: 1}
+    assert re.search(r"PartitionFilters: .*version#\d+ >= 4", formatted_plan(reports.slot_report()))
