@@ -1,12 +1,13 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Insult stems are learned from labelled texts. Where a text holds a stem or a
-threat, its clause is read by small transducers for negation, reported speech,
-targets and threats, composed into one automaton. The path through the clause
-gives the match a context (such as ``negated``). How reliable each context is
-for stems of each strength was learned from the labelled texts too. A text's
-score joins the evidence of its matched clauses; words outside such clauses
-never count.
+Insult and threat stems are learned from labelled texts; a few threats are known
+beforehand. Where a text holds a stem, its whole clause is read by small
+transducers for insults, threats, targets, negation and reported speech,
+composed into one automaton. The state at the end of the clause names its
+context (such as ``negated insult`` or ``targeted intended threat``). How
+reliable each context is for stems of each strength was learned from the
+labelled texts too. A text's score joins the evidence of its matched clauses;
+words outside such clauses never count.
 """
 
 from __future__ import annotations
@@ -36,71 +37,92 @@ MIN_TEXTS, MIN_ODDS = 6, 1.5
 #: Different words before a stem in toxic texts, so that the vocabulary of a
 #: much-copied toxic text does not pass for insults.
 MIN_CONTEXTS = 6
-MAX_STEMS = 5_000
+#: A learned stem is a threat if this share of its uses is aimed at the person named next, as in "kill you".
+AIMED_SHARE = 0.5
 
 CLASSES = {
     "negation": "not no never neither nor isn't aren't wasn't nicht kein keine keiner nie pas jamais aucun ni nunca tampoco ningún",
     "report": "said says say told called calls wrote writes quoted claimed sagte sagt nannte schrieb dit disait appelé écrit dijo dice llamó escribió",
     "target": "you your you're he she they them him her du dich ihr euch sie tu toi vous il elle ils tú te usted ustedes él ella ellos",
-    "threat": "kill hurt destroy beat shoot stab töten umbringen schlagen tuer frapper détruire matar golpear destruir",
+    "intent": "will i'll we'll gonna going shall werde werden wird vais va allons voy vamos",
 }
 _CLASS_OF = {word: kind for kind, listed in CLASSES.items() for word in listed.split()}
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
+#: Beginnings of threatening verbs, for labelled texts that hold too few threats to learn them.
+THREATS = "kill murder strangl stab shoot hurt destroy töte umbring ermord erstech tuer étrangl assassin matar matart asesin golpea".split()
+#: Weight of such a verb by itself.
+THREAT_WEIGHT = 0.5
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """Arcs ``(state, word class) -> (next state, weight)``; other words keep the state at weight 1."""
+    """Arcs ``(state, word class) -> next state`` (other words keep the state), and a label and weight of each state at the end."""
 
-    arcs: dict[tuple, tuple]
-    start: tuple = ("",)
+    arcs: dict[tuple, object]
+    ends: dict[object, tuple[str, float]]
+    start: object = ""
 
-    def step(self, state: tuple, kind: str) -> tuple[tuple, float]:
-        return self.arcs.get((state, kind), (state, 1.0))
+    def step(self, state: object, kind: str) -> object:
+        return self.arcs.get((state, kind), state)
+
+    def end(self, state: object) -> tuple[str, float]:
+        return self.ends.get(state, ("", 1.0))
 
     def __matmul__(self, other: Transducer) -> Transducer:
-        """The composition: both read each word, states are paired and weights multiplied."""
-        arcs, pending, seen = {}, [self.start + other.start], set()
+        """The composition: both read each word; states are paired, labels joined and weights multiplied."""
+        arcs, ends, pending = {}, {}, [(self.start, other.start)]
         while pending:
-            state = pending.pop()
-            if state in seen:
+            state = mine, others = pending.pop()
+            if state in ends:
                 continue
-            seen.add(state)
-            mine, others = state[: len(self.start)], state[len(self.start) :]
-            for kind in (*CLASSES, "insult"):
-                (a, x), (b, y) = self.step(mine, kind), other.step(others, kind)
-                arcs[state, kind] = (a + b, x * y)
-                pending.append(a + b)
-        return Transducer(arcs, self.start + other.start)
-
-
-#: A negation holds until the clause's first insult or threat after it.
-NEGATION = Transducer({(("",), "negation"): (("negated",), 1.0), (("negated",), "insult"): (("negated",), 0.5), (("negated",), "threat"): (("negated",), 0.3)})
-REPORTED = Transducer({(("",), "report"): (("reported",), 1.0), (("reported",), "insult"): (("reported",), 0.6), (("reported",), "threat"): (("reported",), 0.5)})
-TARGETED = Transducer({(("",), "target"): (("targeted",), 1.0), (("targeted",), "insult"): (("targeted",), 1.2), (("targeted",), "threat"): (("targeted",), 1.5)})
-GRAMMAR = NEGATION @ REPORTED @ TARGETED
+            (a, x), (b, y) = self.end(mine), other.end(others)
+            ends[state] = f"{a} {b}".strip(), x * y
+            for kind in (*CLASSES, "insult", "threat"):
+                arcs[state, kind] = self.step(mine, kind), other.step(others, kind)
+                pending.append(arcs[state, kind])
+        return Transducer(arcs, ends, (self.start, other.start))
+
+
+#: A negation counts if the clause's first insult or threat comes after it.
+NEGATION = Transducer(
+    {("", "negation"): "open", ("", "insult"): "plain", ("", "threat"): "plain", ("open", "insult"): "negated", ("open", "threat"): "negated"},
+    {"negated": ("negated", 0.5)},
+)
+#: Who speaks and who is meant may be said before or after the insult or threat.
+REPORTED = Transducer({("", "report"): "reported"}, {"reported": ("reported", 0.6)})
+TARGETED = Transducer({("", "target"): "targeted"}, {"targeted": ("targeted", 1.3)})
+INSULT = Transducer({("", "insult"): "insult"}, {"insult": ("insult", 1.0)})
+#: A verb such as "kill" threatens where somebody means to do it; elsewhere it mostly tells what happened.
+THREAT = Transducer(
+    {("", "intent"): "meant", ("", "threat"): "threat", ("meant", "threat"): "intended"},
+    {"threat": ("threat", 0.5), "intended": ("intended threat", 1.3)},
+)
+GRAMMAR = NEGATION @ REPORTED @ TARGETED @ THREAT @ INSULT
 
 
 def read_clause(kinds: list[tuple[str, float]]) -> tuple[str, float]:
-    """Context and weight of the strongest insult or threat in a clause given as word classes with weights."""
-    state, best = GRAMMAR.start, ("", 0.0)
+    """Context and weight of a clause given as word classes with weights; nothing for a clause without insult or threat."""
+    state, strongest = GRAMMAR.start, 0.0
     for kind, weight in kinds:
-        state, factor = GRAMMAR.step(state, kind)
-        if kind in ("insult", "threat") and weight * factor > best[1]:
-            best = (" ".join(part for part in (*state, kind) if part), weight * factor)
-    return best
+        state = GRAMMAR.step(state, kind)
+        if kind in ("insult", "threat"):
+            strongest = max(strongest, weight)
+    context, factor = GRAMMAR.end(state)
+    return (context, strongest * factor) if strongest else ("", 0.0)
 
 
 @dataclass
 class Stems:
-    """Insult stems with their weights, and their hashes by length in bytes and whether they must be whole words."""
+    """Stems with their weights, which of them are threats, and their hashes by length in bytes and whether they must be whole words."""
 
     weights: dict[str, float]
+    threats: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
+        self.threats = self.threats | {stem for stem in THREATS if stem not in self.weights}
+        self.weights = dict.fromkeys(THREATS, THREAT_WEIGHT) | self.weights
         by_length: dict[tuple[int, bool], list[bytes]] = {}
-        for stem in [*self.weights, *CLASSES["threat"].split()]:
+        for stem in self.weights:
             by_length.setdefault((len(stem.encode()), len(stem) <= SHORT_WORD), []).append(stem.encode())
         self.hashes = {}
         for (length, whole), stems in by_length.items():
@@ -109,8 +131,13 @@ class Stems:
             self.hashes[length, whole] = np.sort(texts.span_hashes(ends[:-1], ends[1:], True))
         self.lengths = sorted({len(stem) for stem in self.weights})
 
-    def weight(self, word: str) -> float:
-        return max((self.weights.get(word[:n], 0.0) for n in self.lengths if n == len(word) or SHORT_WORD < n < len(word)), default=0.0)
+    def read(self, word: str) -> tuple[str, float] | None:
+        """Whether the word is an insult or a threat, and the weight of its strongest stem."""
+        held = [word[:n] for n in self.lengths if (n == len(word) or SHORT_WORD < n < len(word)) and word[:n] in self.weights]
+        if not held:
+            return None
+        stem = max(held, key=self.weights.get)
+        return "threat" if stem in self.threats else "insult", self.weights[stem]
 
     def matches(self, texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Text number and byte position of each word that begins with a stem."""
@@ -153,13 +180,12 @@ def _not_letters(data: np.ndarray) -> np.ndarray:
 
 def _read_word(word: str, stems: Stems) -> Iterator[tuple[str, float]]:
     """Classes and weights of a lower-case word; what an apostrophe joins counts as words of their own, unless listed as one."""
-    if word in _CLASS_OF and not stems.weight(word):
-        yield _CLASS_OF[word], 0.6
-        return
-    for part in word.split("'"):
-        weight = stems.weight(part)
-        if weight or part in _CLASS_OF:
-            yield ("insult", weight) if weight else (_CLASS_OF[part], 0.6)
+    for part in [word] if word in _CLASS_OF else word.split("'"):
+        match = stems.read(part)
+        if match:
+            yield match
+        elif part in _CLASS_OF:
+            yield _CLASS_OF[part], 0.0
 
 
 def clause_matches(texts: w.Texts, stems: Stems) -> dict[int, list[tuple[str, float]]]:
@@ -199,7 +225,7 @@ def held_out(doc_id: str):
 
 
 def learn_stems(training: DataFrame) -> Stems:
-    """Word beginnings that mark toxic texts."""
+    """Word beginnings that mark toxic texts, as insults or threats."""
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     each = F.explode(F.array_distinct(F.split(lowered, r"[^\p{L}]+"))).alias("word")
     stems = F.explode(F.array(*[F.substring("word", 1, n) for n in STEM_LENGTHS])).alias("stem")
@@ -211,19 +237,26 @@ def learn_stems(training: DataFrame) -> Stems:
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
         .withColumn("precision", (F.col("toxic") + 0.2) / (F.col("texts") + 1))
         .filter((F.col("toxic") >= MIN_TEXTS) & (F.col("precision") - 2 * error >= odds / (1 + odds)))
-        .orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS)
     )
+    # The training rows are limited, and so are the stems that enough of them hold.
     weights = {row["stem"]: row["precision"] for row in counts.collect()}
     if not weights:
         return Stems({})
-    before = F.regexp_extract_all(lowered, F.lit(r"(\p{L}+)[^\p{L}]+(?=(\p{L}+))"), F.lit(1))
-    after = F.regexp_extract_all(lowered, F.lit(r"(\p{L}+)[^\p{L}]+(?=(\p{L}+))"), F.lit(2))
-    pairs = training.filter("toxic = 1").select(F.explode(F.arrays_zip(before.alias("before"), after.alias("word"))).alias("pair")).select("pair.*")
+    padded = F.concat(F.array(F.lit("")), F.filter(F.split(lowered, r"[^\p{L}]+"), lambda word: word != ""), F.array(F.lit("")))
+    part = lambda k: F.slice("words", k, F.size("words") - 2)
+    uses = training.filter("toxic = 1").select(padded.alias("words")).filter(F.size("words") > 2).select(
+        F.inline(F.arrays_zip(part(1).alias("before"), part(2).alias("word"), part(3).alias("after")))
+    )
+    known = training.sparkSession.createDataFrame([(stem,) for stem in weights], "stem string")
     varied = (
-        pairs.select("before", stems).join(F.broadcast(counts.select("stem")), "stem").groupBy("stem").agg(F.countDistinct("before").alias("contexts"))
-        .filter(F.col("contexts") >= MIN_CONTEXTS)
+        uses.select("before", "after", stems).join(F.broadcast(known), "stem")
+        .groupBy("stem").agg(
+            F.countDistinct(F.when(F.col("before") != "", F.col("before"))).alias("contexts"),
+            F.avg(F.col("after").isin(CLASSES["target"].split()).cast("int")).alias("aimed"),
+        )
+        .filter(F.col("contexts") >= MIN_CONTEXTS).collect()
     )
-    return Stems({row["stem"]: weights[row["stem"]] for row in varied.collect() if row["stem"] in weights})
+    return Stems({row["stem"]: weights[row["stem"]] for row in varied}, frozenset(row["stem"] for row in varied if row["aimed"] >= AIMED_SHARE))
 
 
 def _kind(context: str, weight: float) -> str:

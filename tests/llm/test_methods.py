@@ -96,6 +96,30 @@ def test_clause_contexts():
     assert toxicity.read_clause([("target", 0.6), ("report", 0.6)]) == ("", 0.0)
 
 
+@pytest.mark.parametrize(("clause", "context"), [
+    # Clauses made up for the test.
+    ("kill you", "targeted threat"),
+    ("you get killed", "targeted threat"),
+    ("I will kill you", "targeted intended threat"),
+    ("I'll never hurt you", "negated targeted intended threat"),
+    ("idiot, he said", "reported targeted insult"),
+    ("an idiot, not a friend", "insult"),
+    ("not an idiot", "negated insult"),
+    ("a skilled friend", None),
+])
+def test_clauses_are_read_to_their_end(clause, context):
+    part = next(words.slices(pa.array([f"Fine words. {clause}. More of them"])))
+    found = toxicity.clause_matches(part, toxicity.Stems({"idiot": 0.9}))
+    assert [name for name, _ in found.get(0, [])] == ([context] if context else [])
+
+
+def test_threats_are_learned_from_labelled_texts(spark):
+    texts, labels = _insulting_texts("gronk you")
+    training = spark.createDataFrame([(k, text, dict(labels)[k]) for k, text in texts], "doc_id long, text string, toxic int")
+    stems = toxicity.learn_stems(training)
+    assert stems.read("gronking")[0] == "threat" and stems.read("bridge") is None
+
+
 def _insulting_texts(insult: str) -> tuple[list[tuple[int, str]], list[tuple[int, int]]]:
     """Texts and toxic labels made up for the tests: 160 insults, 4 denials and 600 harmless texts."""
     draw = random.Random(4)
