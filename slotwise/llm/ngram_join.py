@@ -7,6 +7,10 @@ on a pair of texts is the sum of independent work on its fragments:
    stands for it.
 2. Every fragment counts, for each class, the n-grams that some other class
    has too. Classes whose summed count is too small for any link are done.
+   N-grams seen in several classes of a sample are known to be shared, so each
+   text counts them itself: a phrase that a third of all texts have never
+   meets in one fragment. The sample decides where n-grams are counted, not
+   the result.
 3. For the others, n-grams are ordered by how many classes share them, rarest
    first. Two linked classes must share an n-gram in the first few of both
    (the prefix filter).
@@ -35,6 +39,8 @@ from slotwise.llm.storage import documents, stored, with_ids
 FRAGMENT_NGRAMS = 4_000_000
 #: Fragments at least, so that small inputs are spread too.
 LEAST_FRAGMENTS = 32
+#: One text in this many is sampled for very common n-grams, and such an n-gram is in at least this share of the sample.
+SAMPLE_EVERY, COMMON_SHARE = 100, 0.001
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
 
@@ -55,26 +61,74 @@ def _fingerprint(doc: np.ndarray, gram: np.ndarray, n: int) -> tuple[np.ndarray,
     return np.diff(bounds), *prints
 
 
-def _fingerprints(size: int) -> Callable:
+def _sampled_ngrams(size: int) -> Callable:
+    """Every n-gram of each text beside the text's fingerprint."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_fingerprint(doc, gram, len(texts)) for texts, doc, gram in _sets(batch.column("text"), size)]
+            for texts, doc, gram in _sets(batch.column("text"), size):
+                _, prints, _ = _fingerprint(doc, gram, len(texts))
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(prints[doc])], ["gram", "print"])
+
+    return run
+
+
+def common_ngrams(docs: DataFrame, size: int, every: int) -> np.ndarray:
+    """Hashes, in order, of n-grams that are very common in a sample and that different texts have.
+
+    At most ``1 / COMMON_SHARE`` times as many as a text has on average.
+    """
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    least = max(2, int(COMMON_SHARE * sample.count()))
+    found = (
+        sample.mapInArrow(_sampled_ngrams(size), "gram long, print long")
+        .groupBy("gram").agg(F.count("*").alias("texts"), F.min("print").alias("low"), F.max("print").alias("high"))
+        .filter((F.col("texts") >= least) & (F.col("low") < F.col("high"))).select("gram").toArrow()
+    )
+    return np.sort(found["gram"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _among(gram: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(gram), bool)
+    return common[np.minimum(np.searchsorted(common, gram), len(common) - 1)] == gram
+
+
+def _fingerprints(size: int, common: np.ndarray) -> Callable:
+    """Each text's set size, fingerprints and number of ``common`` n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [
+                (*_fingerprint(doc, gram, len(texts)), np.bincount(doc[_among(gram, common)], minlength=len(texts)))
+                for texts, doc, gram in _sets(batch.column("text"), size)
+            ]
             if parts:
                 values = [pa.array(np.concatenate(column), pa.int64()) for column in zip(*parts)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *values], ["doc_id", "n", "print", "check"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *values], ["doc_id", "n", "print", "check", "common"])
 
     return run
 
 
-def _spread(size: int, fragments: int) -> Callable:
-    """Each batch's n-grams, dealt to fragments as packed arrays: prints, set sizes and 32-bit positions."""
+def _spread(size: int, fragments: int, common: np.ndarray) -> Callable:
+    """The n-grams that aren't ``common``, dealt to fragments as packed arrays: prints, set sizes and 32-bit positions.
+
+    Of texts with the same set, a task deals one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dealt: set[int] = set()
         for batch in batches:
             for texts, doc, gram in _sets(batch.column("text"), size):
+                _, prints, _ = _fingerprint(doc, gram, len(texts))
+                new = np.zeros(len(texts), bool)
+                for k, value in enumerate(prints.tolist()):
+                    new[k] = value not in dealt
+                    dealt.add(value)
+                rest = new[doc] & ~_among(gram, common)
+                doc, gram = doc[rest], gram[rest]
                 if not len(gram):
                     continue
-                _, prints, _ = _fingerprint(doc, gram, len(texts))
                 fragment = ((gram >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
                 order = np.argsort(fragment.astype(np.uint16 if fragments < 1 << 16 else np.int64), kind="stable")
                 bounds = np.searchsorted(fragment[order], np.arange(fragments + 1, dtype=np.uint64))
@@ -166,19 +220,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    prints = stored(docs.mapInArrow(_fingerprints(size), f"doc_id {id_type}, n long, print long, check long"), "ngram-prints")
+    common = common_ngrams(docs, size, SAMPLE_EVERY)
+    prints = stored(docs.mapInArrow(_fingerprints(size, common), f"doc_id {id_type}, n long, print long, check long, common long"), "ngram-prints")
     same = ["n", "print", "check"]
-    classes = prints.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
+    classes = prints.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.max("common").alias("common"))
 
     total = prints.agg(F.sum("n")).first()[0] or 0
     fragments = max(LEAST_FRAGMENTS, total // FRAGMENT_NGRAMS)
     shared = (
-        docs.mapInArrow(_spread(size, fragments), "fragment long, prints binary, counts binary, grams binary")
+        docs.mapInArrow(_spread(size, fragments, common), "fragment long, prints binary, counts binary, grams binary")
         .groupBy("fragment").applyInArrow(_shared, "print long, shared long")
         .groupBy("print").agg(F.sum("shared").alias("shared"))
     )
     alive = stored(
-        classes.join(shared, "print").filter(100 * F.col("shared") >= percent * F.col("n")).select(F.col("class_id").alias("doc_id"), "n"),
+        classes.join(shared, "print", "left").filter(100 * (F.coalesce("shared", F.lit(0)) + F.col("common")) >= percent * F.col("n"))
+        .select(F.col("class_id").alias("doc_id"), "n"),
         "ngram-alive",
     )
     segments = stored(

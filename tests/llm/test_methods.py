@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -25,8 +26,10 @@ def _texts(count: int, seed: int) -> list[str]:
     return texts
 
 
-def test_join_equals_all_pairs(spark):
-    texts = _texts(250, 3)
+@pytest.mark.parametrize("every", [100, 2])
+def test_join_equals_all_pairs(spark, monkeypatch, every):
+    monkeypatch.setattr(ngram_join, "SAMPLE_EVERY", every)
+    texts = [text + " and so they all lived happily" * (k % 3 == 0) for k, text in enumerate(_texts(250, 3))]
     words = [re.findall(r"\S+", text.lower()) for text in texts]
     sets = [{tuple(x[k : k + 4]) for k in range(max(1, len(x) - 3))} for x in words]
     label = list(range(len(texts)))
@@ -39,6 +42,16 @@ def test_join_equals_all_pairs(spark):
     assert found == {k: (len(sets[k]), label[k]) for k in range(len(texts))}
 
 
+def test_phrases_of_many_texts_reach_no_fragment(spark):
+    phrase = "all rights reserved by the owner"
+    docs = spark.createDataFrame([(k, f"{phrase} w{k} x{k} y{k} z{k}") for k in range(400)], "doc_id long, text string")
+    common = ngram_join.common_ngrams(docs, 4, every=4)
+    assert len(common) == 3
+    dealt = docs.coalesce(1).mapInArrow(ngram_join._spread(4, 1, common), "fragment long, prints binary, counts binary, grams binary").collect()
+    grams = np.concatenate([np.frombuffer(row.grams, np.uint32) for row in dealt])
+    assert len(grams) == len(np.unique(grams)) == 400 * 4
+
+
 def test_statistics_equal_plain_counts(spark):
     texts = [*_texts(60, 5), "a b a b a b", "x\nx\n\n y\nx ", "é| #é\n", "A a A a A"]
     docs = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
