@@ -16,6 +16,7 @@ from slotwise.plans.incremental import SlotReportTable
 from slotwise.plans.rollups import hourly_rollup_of
 from slotwise.plans.slot_report import compute_slot_report, compute_slot_stats
 from slotwise.sources import slot_json
+from slotwise.session import state_on_disk
 from slotwise.streaming import slot_stats as stream
 from tests.compare import assert_same_rows
 from tests.test_plans import formatted_plan
@@ -138,3 +139,11 @@ def test_versions_before_a_whole_one_are_not_read(spark, scratch_dir):
     written = spark.read.parquet(scratch_dir + "/reports/written").groupBy("version").count().collect()
     assert {r.version: r["count"] for r in written} == {1: 25, 2: 1, 3: 1, 4: 25, 5: 1}
     assert re.search(r"PartitionFilters: .*version#\d+ >= 4", formatted_plan(reports.slot_report()))
+
+
+def test_streams_keep_state_on_disk_and_leave_the_session_as_it_was(spark):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    with state_on_disk(spark):
+        assert spark.conf.get(name).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(name) == before
