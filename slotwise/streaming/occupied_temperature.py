@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotwise.functions.timeutil import HOUR_SECONDS, MICROS, bucket_micros, instant
 from slotwise.operators.filters import keyed, time_range_filter
 from slotwise.operators.joins import KEYS, small_enough_to_broadcast, spread_join
+from slotwise.session import state_on_disk
 from slotwise.streaming.slot_stats import StreamPaths
 
 TEMPERATURE, PRESENCE = "100", "300"
@@ -31,8 +31,6 @@ REACH_US, WINDOW_SECONDS = 15 * 60 * MICROS, 6 * HOUR_SECONDS
 WINDOW_US = WINDOW_SECONDS * MICROS
 
 PAIRED = "arrival_id long, location string, date timestamp, temperatures long, temperature double"
-#: Times and values of a window's temperatures, ids and times of its presence readings, each as packed 8-byte numbers.
-STATE = "warm_us binary, warm binary, ids binary, seen_us binary"
 
 
 def located_readings(arrivals: DataFrame, registry: DataFrame, start_us: int, end_us: int) -> DataFrame:
@@ -46,57 +44,69 @@ def located_readings(arrivals: DataFrame, registry: DataFrame, start_us: int, en
     return located.select("arrival_id", "location", "date", "temperature", (F.col("channel_id") == PRESENCE).alias("present"))
 
 
-def _windowed(located: DataFrame) -> DataFrame:
-    """Rows with the start of each window that they matter to."""
+def _by_window(located: DataFrame, stream: bool = False) -> DataFrame:
+    """The readings of each location and window, as arrays of times, temperatures and ids.
+
+    A window is named by the last time that matters to it, which is what a stream's watermark has to pass.
+    """
     us = F.unix_micros("date")
     around = F.array_distinct(F.array(*[bucket_micros(us + shift, WINDOW_SECONDS) for shift in (-REACH_US, 0, REACH_US)]))
     own = F.array(bucket_micros(us, WINDOW_SECONDS))
-    return located.select("*", us.alias("us"), F.explode(F.when(F.col("present"), own).otherwise(around)).alias("window_us"))
+    start = F.explode(F.when(F.col("present"), own).otherwise(around))
+    rows = located.select("*", us.alias("us"), start.alias("start")).withColumn("closes", F.timestamp_micros(F.col("start") + WINDOW_US + REACH_US))
+    if stream:
+        # A window closes at most its width and reach after its readings, which must not shorten their allowance.
+        rows = rows.withWatermark("closes", f"{LATENESS_DAYS * 24 + 7} hours")
+    warm = F.when(~F.col("present"), F.struct("us", F.col("temperature").alias("value")))
+    seen = F.when(F.col("present"), F.struct("us", F.col("arrival_id").alias("id")))
+    grouped = rows.groupBy("location", "closes").agg(F.collect_list(warm).alias("warm"), F.collect_list(seen).alias("seen"))
+    return grouped.where(F.size("seen") > 0).select("location", "warm.us", "warm.value", F.col("seen.us").alias("seen_us"), "seen.id")
+
 
+def _joined(arrays: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.asarray(a, dtype=kind) for a in arrays])
 
-def pair_window(location: str, warm_us: np.ndarray, warm: np.ndarray, ids: np.ndarray, seen_us: np.ndarray) -> pd.DataFrame:
-    """Each presence reading with the number and mean of the temperatures at most 15 minutes away."""
-    order = np.argsort(warm_us, kind="stable")
-    warm_us, warm = warm_us[order], warm[order]
-    low, high = np.searchsorted(warm_us, seen_us - REACH_US), np.searchsorted(warm_us, seen_us + REACH_US, side="right")
-    means = [float(warm[a:b].mean()) if b > a else None for a, b in zip(low, high)]
-    return pd.DataFrame({
-        "arrival_id": ids, "location": location, "date": pd.to_datetime(pd.Series(seen_us), unit="us"),
-        "temperatures": high - low, "temperature": pd.Series(means, dtype="object"),
-    })
 
+def pair_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each presence reading with the number and mean of the temperatures at most 15 minutes away.
 
-def _columns(rows: pd.DataFrame) -> list[np.ndarray]:
-    present = rows["present"].to_numpy(dtype=bool)
-    warm, seen = rows[~present], rows[present]
-    return [warm["us"].to_numpy(np.int64), warm["temperature"].to_numpy(np.float64), seen["arrival_id"].to_numpy(np.int64), seen["us"].to_numpy(np.int64)]
+    All windows of a batch are searched at once: each has its own stretch of
+    time, too far from the others' for their readings to meet.
+    """
+    for windows in batches:
+        if windows.empty:
+            continue
+        warm_of, seen_of = (np.repeat(np.arange(len(windows)), windows[c].str.len()) for c in ("us", "seen_us"))
+        warm_us, seen_us = _joined(windows["us"], np.int64), _joined(windows["seen_us"], np.int64)
+        apart = lambda us, of, start: us - start[of] + of * (WINDOW_US + 4 * REACH_US)
+        starts = np.array([times[0] // WINDOW_US * WINDOW_US for times in windows["seen_us"]], dtype=np.int64)
+        warm_at, seen_at = apart(warm_us, warm_of, starts), apart(seen_us, seen_of, starts)
+        by_time, order = np.argsort(warm_at, kind="stable"), np.argsort(seen_at, kind="stable")
+        warm_at, seen_at = warm_at[by_time], seen_at[order]
+        low, high = np.searchsorted(warm_at, seen_at - REACH_US), np.searchsorted(warm_at, seen_at + REACH_US, side="right")
+        # Sums of the values from each low to its high; the added value lets a range end after the last one.
+        values = np.append(_joined(windows["value"], np.float64)[by_time], 0.0)
+        count = high - low
+        sums = np.add.reduceat(values, np.column_stack([low, high]).ravel())[::2]
+        means = pd.array(np.where(count > 0, sums, 0.0) / np.maximum(count, 1), dtype="Float64")
+        means[count == 0] = pd.NA
+        yield pd.DataFrame({
+            "arrival_id": _joined(windows["id"], np.int64)[order], "location": windows["location"].to_numpy()[seen_of[order]],
+            "date": pd.to_datetime(pd.Series(seen_us[order]), unit="us"), "temperatures": count, "temperature": means,
+        })
 
 
 def paired_in_batch(located: DataFrame) -> DataFrame:
     """All presence readings of a table with the temperatures around them."""
-    rows = _windowed(located)
-    return rows.groupBy("location", "window_us").applyInPandas(lambda key, window: pair_window(key[0], *_columns(window)), PAIRED)
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kinds = [np.int64, np.float64, np.int64, np.int64]
-    known = [np.frombuffer(packed, kind) for packed, kind in zip(state.get, kinds)] if state.exists else [np.zeros(0, kind) for kind in kinds]
-    if state.hasTimedOut:
-        state.remove()
-        if len(known[2]):
-            yield pair_window(key[0], *known)
-        return
-    parts = [known, *[_columns(batch) for batch in batches]]
-    state.update(tuple(np.concatenate(column).tobytes() for column in zip(*parts)))
-    state.setTimeoutTimestamp(int(key[1] + WINDOW_US + REACH_US) // 1000)
+    return _by_window(located).mapInPandas(pair_windows, PAIRED)
 
 
 def start_pairing(arrivals: DataFrame, registry: DataFrame, start_us: int, end_us: int, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Start the stream that appends final rows to ``paths.emitted``."""
-    located = located_readings(arrivals, registry, start_us, end_us).withWatermark("date", f"{LATENESS_DAYS} days")
-    paired = _windowed(located).groupBy("location", "window_us").applyInPandasWithState(_follow, PAIRED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    paired = _by_window(located_readings(arrivals, registry, start_us, end_us), stream=True).mapInPandas(pair_windows, PAIRED)
     writer = paired.writeStream.outputMode("append").format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.emitted)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with state_on_disk(arrivals.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def flush_pairs(arrivals: DataFrame, registry: DataFrame, start_us: int, end_us: int, paths: StreamPaths) -> DataFrame:
@@ -112,7 +122,7 @@ def flush_pairs(arrivals: DataFrame, registry: DataFrame, start_us: int, end_us:
     if latest is None:
         return emitted
     # The watermark is the allowance behind the latest reading; windows that end shortly before it may be held too.
-    held_from = latest - LATENESS_DAYS * 86_400 * MICROS - 2 * WINDOW_US
+    held_from = latest - LATENESS_DAYS * 86_400 * MICROS - 3 * WINDOW_US
     recent = located_readings(arrivals.where(F.col("date") >= instant(held_from - REACH_US)), registry, start_us, end_us)
     held = paired_in_batch(recent).where(F.col("date") >= instant(held_from)).join(emitted.select("arrival_id", "location"), ["arrival_id", "location"], "left_anti")
     held.write.mode("overwrite").parquet(paths.tail)

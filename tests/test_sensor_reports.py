@@ -6,6 +6,7 @@ import statistics
 from datetime import date, datetime, timedelta
 
 import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from slotwise.operators.spine import gap_fill
@@ -155,3 +156,16 @@ def test_occupied_temperatures_equal_the_join(spark, sf001):
     located = occupied_temperature.located_readings(arrivals, registry, period.START_US, period.END_US)
     found = [tuple(r) for r in occupied_temperature.paired_in_batch(located).collect()]
     assert rows_equal(found, duckdb_rows(sf001, occupied_temperature.OCCUPIED_TEMPERATURE_SQL)[1]) == (True, "")
+
+
+def test_windows_of_a_batch_are_paired_at_once_and_apart():
+    minute, window = 60_000_000, occupied_temperature.WINDOW_US
+    rows = pd.DataFrame({
+        "location": ["Hall", "Attic", "Cellar"],
+        "us": [[16 * minute, 0, 31 * minute], [window], []], "value": [[20.0, 3e38, 22.0], [9.0], []],
+        "seen_us": [[16 * minute, 47 * minute], [window + 15 * minute], [5 * minute]], "id": [[1, 2], [3], [4]],
+    })
+    (found,) = occupied_temperature.pair_windows(iter([rows]))
+    assert found[["arrival_id", "location", "temperatures"]].values.tolist() == [[1, "Hall", 2], [2, "Hall", 0], [3, "Attic", 1], [4, "Cellar", 0]]
+    assert found["temperature"].isna().tolist() == [False, True, False, True]
+    assert found["temperature"].dropna().tolist() == [21.0, 9.0]
