@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from slotwise.operators.aggregates import (
     true_stats_columns,
 )
 from slotwise.operators.filters import keyed, time_range_filter
-from slotwise.operators.joins import KEYS, enrich, join_weights, registry_weights, small_enough_to_broadcast
+from slotwise.operators.joins import KEYS, dealt, enrich, join_weights, registry_weights, small_enough_to_broadcast
 from slotwise.plans import period
 from slotwise.sources import tables
 
@@ -31,15 +33,18 @@ def per_sensor_slot_stats(
 ) -> DataFrame:
     """Statistics per registered sensor, channel and slot; each reading counts once.
 
-    The aggregate runs first (map-side combine per sensor, channel and slot);
-    the registry only filters the result, through a semi-join on its distinct
-    keys.
+    The registry only filters, through its distinct keys. With a large one,
+    readings are aggregated first, so that a hot sensor's readings never
+    meet in one task of the join.
     """
-    stats = partial_stats(counted_readings(readings, start_us, end_us, seconds), [*KEYS, "slot"])
+    rows, group = counted_readings(readings, start_us, end_us, seconds), [*KEYS, "slot"]
     keys = registry.where(F.col("sensor_id").isNotNull() & F.col("channel_id").isNotNull()).select(*KEYS).distinct()
     if small_enough_to_broadcast(registry):
-        keys = F.broadcast(keys)
-    return stats.join(keys, KEYS, "left_semi").select(
+        stats = partial_stats(rows, group).join(F.broadcast(keys), KEYS, "left_semi")
+    else:
+        # An inner join, since Spark would move a semi-join before the aggregate.
+        stats = join_weights(partial_stats(dealt(rows, *group), group), keys, broadcast=False)
+    return stats.select(
         *KEYS,
         F.col("slot").alias("timeSlotStart"),
         F.col("_rows").alias("rows"),
@@ -90,16 +95,20 @@ def _hourly_matches(readings: DataFrame, registry: DataFrame, start_us: int, end
 def approx_sensors_per_hour(
     readings: DataFrame, registry: DataFrame, start_us: int, end_us: int, rsd: float = 0.02
 ) -> DataFrame:
-    """Approximate distinct reporting sensors per UTC hour and location (HyperLogLog++).
+    """Approximate distinct reporting sensors per UTC hour and location (HyperLogLog sketches).
 
     Readings are first reduced to distinct (sensor, channel, hour), which
-    removes a hot sensor's volume before the join; the sketch is then merged
-    per hour and location.
+    removes a hot sensor's volume before the join; the sketches are then merged
+    per hour and location. A sketch takes only as much room as its sensors
+    need, since most locations have a few. ``rsd`` is the standard error of large counts.
     """
     rows, weights = _hourly_matches(readings, registry, start_us, end_us)
-    pairs = rows.select(*KEYS, F.col("slot").alias("hour")).distinct()
-    joined = join_weights(pairs, weights, broadcast=small_enough_to_broadcast(registry))
-    return joined.groupBy("hour", "location").agg(F.approx_count_distinct("sensor_id", rsd).alias("sensors"))
+    small = small_enough_to_broadcast(registry)
+    pairs = rows.select(*KEYS, F.col("slot").alias("hour"))
+    joined = join_weights((pairs if small else dealt(pairs, *KEYS, "hour")).distinct(), weights, broadcast=small)
+    # Sketches pass over empty texts, which are ids like any other here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "sensor_id"), min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd)))))
+    return joined.groupBy("hour", "location").agg(F.hll_sketch_estimate(sketch).alias("sensors"))
 
 
 def approx_quantiles_per_hour(
@@ -111,8 +120,8 @@ def approx_quantiles_per_hour(
     matching registry row. With a registry small enough to broadcast, readings
     feed the mergeable quantile sketches where they are read, and only sketches
     are shuffled. With a larger one, readings are first reduced to counts per
-    sensor, channel, hour and value (a map-side combine that collapses a hot
-    sensor's repeated values) and joined to the registry weights. Either way
+    sensor, channel, hour and value (which collapses a hot sensor's repeated
+    values) and joined to the registry weights. Either way
     rows are repeated by their count only inside the task that feeds a sketch.
     """
     rows, weights = _hourly_matches(readings, registry, start_us, end_us)
@@ -121,7 +130,7 @@ def approx_quantiles_per_hour(
     if small_enough_to_broadcast(registry):
         joined = join_weights(values.withColumn("c", F.lit(1)), weights, broadcast=True)
     else:
-        counted = values.groupBy(*KEYS, "hour", "v").agg(F.count(F.lit(1)).alias("c"))
+        counted = dealt(values, *KEYS, "hour", "v").groupBy(*KEYS, "hour", "v").agg(F.count(F.lit(1)).alias("c"))
         joined = join_weights(counted, weights, broadcast=False)
     expanded = joined.select(
         "hour", "location", "v", F.explode(F.sequence(F.lit(1).cast("long"), F.col("c") * F.col("m"))).alias("_i")

@@ -88,3 +88,29 @@ def test_registries_of_long_texts_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 500)
     assert not joins.small_enough_to_broadcast(registry)
     assert joins.small_enough_to_broadcast(registry.limit(0))
+
+
+@pytest.fixture
+def large_registry(spark):
+    """Any registry counts as too large for a broadcast."""
+    spark.conf.set(joins.BROADCAST_MAX_ROWS_SETTING, "10")
+    yield
+    spark.conf.unset(joins.BROADCAST_MAX_ROWS_SETTING)
+
+
+LARGE = [slot_report.slot_stats, reading_reports.sensor_slot_stats, reading_reports.approx_distinct_sensors_hourly]
+
+
+@pytest.mark.parametrize("query", LARGE, ids=[q.__name__ for q in LARGE])
+def test_large_registries_meet_dealt_groups(spark, sf0001, large_registry, query):
+    """Small files of many rows are not broadcast, and readings are dealt by sensor, channel and time before they are grouped."""
+    plan = formatted_plan(query(spark, sf0001))
+    assert "BroadcastExchange" not in plan and "SortMergeJoin" in plan
+    dealt = re.findall(r"hashpartitioning\(sensor_id#\d+, channel_id#\d+, (?:slot|hour)#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert dealt
+
+
+def test_streams_do_not_broadcast_large_registries(spark):
+    readings = spark.createDataFrame([], "sensor_id string, channel_id string, date timestamp, temperature double")
+    weights = spark.createDataFrame([("A", "100", "Hall", 1)], "sensor_id string, channel_id string, location string, m long")
+    assert "BroadcastExchange" not in formatted_plan(joins.spread_join(readings, weights))

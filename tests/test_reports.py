@@ -292,3 +292,10 @@ def test_late_arrivals_follow_file_order_however_files_are_split_or_packed(spark
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert sorted(got.behind_seconds.round(3)) == expected
+
+
+def test_an_empty_sensor_id_counts_as_a_sensor(spark):
+    readings = spark.createDataFrame([(s, "100", datetime(2026, 3, 5), 1.0) for s in ("", "A", "A")], "sensor_id string, channel_id string, date timestamp, temperature double")
+    registry = spark.createDataFrame([("", "100", "Hall"), ("A", "100", "Hall")], "sensor_id string, channel_id string, location string")
+    found = reading_reports.approx_sensors_per_hour(readings, registry, 0, 2**60).collect()
+    assert [r.sensors for r in found] == [2]
